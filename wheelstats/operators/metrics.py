@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from wheelstats import schemas
 from wheelstats.functions.dates import week_start, weeks_between
 
-_BY_PACKAGE = Window.partitionBy("package_name")
+
+def _by_package():
+    return Window.partitionBy("package_name")
 
 
 def cumulative_downloads(counts: DataFrame) -> DataFrame:
     """Running total per package (null names together) over its weeks."""
-    running = _BY_PACKAGE.orderBy("package_downloaded_week").rowsBetween(
+    running = _by_package().orderBy("package_downloaded_week").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return counts.withColumn("cumulative_downloads", F.sum("downloads").over(running))
@@ -84,7 +86,7 @@ def weekly_metrics(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     global first week counts packages the catalogue join drops.  Age is the
     calendar distance in weeks from the origin, plus one.
     """
-    running = _BY_PACKAGE.orderBy("package_downloaded_week").rowsBetween(
+    running = _by_package().orderBy("package_downloaded_week").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     windowed = counts.where(F.col("package_name").isNotNull()).select(
@@ -92,7 +94,7 @@ def weekly_metrics(counts: DataFrame, catalog: DataFrame) -> DataFrame:
         "package_downloaded_week",
         "downloads",
         F.sum("downloads").over(running).alias("cumulative_downloads"),
-        F.min("package_downloaded_week").over(_BY_PACKAGE).alias("_package_first"),
+        F.min("package_downloaded_week").over(_by_package()).alias("_package_first"),
     )
     releases = catalog.select(
         "package_name", week_start("first_package_uploaded_at").alias("_release_week")
