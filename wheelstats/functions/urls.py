@@ -10,7 +10,7 @@ are kept, a space becomes ``+`` and every other UTF-8 byte ``%XX``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelstats.functions.dates import DEFAULT_TIME_RANGE, TIME_RANGES
@@ -57,18 +57,14 @@ def _values(items: Column, key: str) -> Column:
     return F.transform(F.filter(items, lambda p: p["key"] == F.lit(key)), lambda p: p["value"])
 
 
-def decode_state(url: Column | str) -> Column:
-    """STRUCT<packages, time_range, show_percentage, error> decoded from a URL.
-
-    ``packages`` keeps order and repeats, each entry stripped and lower-cased.
-    ``time_range`` is the first value (default ``3months``) and
-    ``show_percentage`` the first value or null.  An invalid range or flag
-    gives the default state with an error code, the range checked first.
-    """
-    items = query_items(url)
+def _state_parts(items: Column) -> tuple[Column, Column, Column]:
     packages = F.transform(_values(items, "packages"), normalize_name)
     time_range = F.coalesce(F.get(_values(items, "time_range"), 0), F.lit(DEFAULT_TIME_RANGE))
     show = F.get(_values(items, "show_percentage"), 0)
+    return packages, time_range, show
+
+
+def _state(packages: Column, time_range: Column, show: Column) -> Column:
     error = (
         F.when(~time_range.isin(*TIME_RANGES), F.lit(ERROR_TIME_RANGE))
         .when(show.isNotNull() & (show != F.lit("on")), F.lit(ERROR_SHOW_PERCENTAGE))
@@ -83,6 +79,31 @@ def decode_state(url: Column | str) -> Column:
     )
 
 
+def decode_state(url: Column | str) -> Column:
+    """STRUCT<packages, time_range, show_percentage, error> decoded from a URL.
+
+    ``packages`` keeps order and repeats, each entry stripped and lower-cased.
+    ``time_range`` is the first value (default ``3months``) and
+    ``show_percentage`` the first value or null.  An invalid range or flag
+    gives the default state with an error code, the range checked first.
+    A single column expression; ``with_state`` computes the same struct on a
+    DataFrame in stages, evaluating each part once per row.
+    """
+    return _state(*_state_parts(query_items(url)))
+
+
+def with_state(df: DataFrame, url: str, name: str = "_s") -> DataFrame:
+    """Add the decoded state of column ``url`` as struct column ``name``.
+
+    The query items, the raw values and the final struct are separate
+    projections, so each expensive array expression runs once per row.
+    """
+    staged = df.withColumn("_items", query_items(url))
+    packages, time_range, show = _state_parts(F.col("_items"))
+    staged = staged.withColumns({"_pk": packages, "_tr": time_range, "_sp": show}).drop("_items")
+    return staged.withColumn(name, _state(F.col("_pk"), F.col("_tr"), F.col("_sp"))).drop("_pk", "_tr", "_sp")
+
+
 def encode_state(packages: Column | str, time_range: Column | str, show: Column | str) -> Column:
     """Shareable URL of a chart state: ``/`` when no packages are selected."""
     pk = F.col(packages) if isinstance(packages, str) else packages

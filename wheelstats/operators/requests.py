@@ -22,7 +22,7 @@ from wheelstats.functions.dates import (
     week_start,
 )
 from wheelstats.functions.text import normalize_name
-from wheelstats.functions.urls import ERROR_SHOW_PERCENTAGE, ERROR_TIME_RANGE, decode_state, encode_state
+from wheelstats.functions.urls import ERROR_SHOW_PERCENTAGE, ERROR_TIME_RANGE, encode_state, with_state
 from wheelstats.operators.compare import axis_expr, measure_expr, share_expr
 
 EVENT_NAME = "package_requested"
@@ -32,15 +32,14 @@ EVENT_SOURCE = "server_htmx"
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Decode each logged page URL into packages, range, flag and error."""
-    state = decode_state("current_url")
-    return requests.select(
+    return with_state(requests, "current_url").select(
         "request_id",
         "requested_at",
         "current_url",
-        state["packages"].alias("packages"),
-        state["time_range"].alias("time_range"),
-        state["show_percentage"].alias("show_percentage"),
-        state["error"].alias("error"),
+        "_s.packages",
+        "_s.time_range",
+        "_s.show_percentage",
+        "_s.error",
     )
 
 
@@ -61,7 +60,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     and a single selected package clears it; on ``embed`` only a non-null
     column overrides.  Adds ``packages``, ``range``, ``flag`` and ``error``.
     """
-    state = decode_state("current_url")
+    decoded = with_state(requests, "current_url")
+    state = F.col("_s")
     explicit_tr = F.col("time_range")
     explicit_sp = F.col("show_percentage")
     graph = F.col("route") == F.lit("graph")
@@ -76,13 +76,14 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
     flag = F.when(overridden, explicit_sp).otherwise(state["show_percentage"])
     flag = F.when(graph & (F.size(state["packages"]) == 1), F.lit(None)).otherwise(flag)
-    return requests.select(
-        "*",
-        F.when(error.isNull(), state["packages"]).otherwise(F.array().cast("array<string>"))
+    with_error = decoded.withColumn("_error", error)
+    return with_error.select(
+        *requests.columns,
+        F.when(F.col("_error").isNull(), state["packages"]).otherwise(F.array().cast("array<string>"))
         .alias("_packages"),
-        F.when(error.isNull(), time_range).alias("_range"),
-        F.when(error.isNull(), flag).alias("_flag"),
-        error.alias("_error"),
+        F.when(F.col("_error").isNull(), time_range).alias("_range"),
+        F.when(F.col("_error").isNull(), flag).alias("_flag"),
+        "_error",
     )
 
 
@@ -202,9 +203,8 @@ def nest_properties(flat: DataFrame) -> DataFrame:
 
 def usage_events(requests: DataFrame) -> DataFrame:
     """Events of every decoded request without an error, URL state only."""
-    state = decode_state("current_url")
-    decoded = requests.select(
-        state.alias("_s"), "hx_trigger", "request_id"
+    decoded = with_state(requests, "current_url").select(
+        "_s", "hx_trigger", "request_id"
     ).where(F.col("_s.error").isNull())
     flat = _events(
         decoded,
@@ -251,8 +251,7 @@ def check_packages_exist(edits: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _edit_state(edits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decode each edit's page state and evaluate the edit's outcome."""
-    state = decode_state("current_url")
-    base = edits.select("*", state.alias("_s"))
+    base = with_state(edits, "current_url")
     flagged = _flag_known(base, normalize_name("package_name"), catalog)
     name = F.col("_name")
     action = F.col("action")

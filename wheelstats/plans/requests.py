@@ -8,13 +8,18 @@ from wheelstats import schemas
 from wheelstats.operators import requests as req
 from wheelstats.operators import search
 from wheelstats.plans import base
-from wheelstats.session import new_run_dir
+from wheelstats.session import new_run_dir, spread
 from wheelstats.sources import sinks
 
 
+def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A request log, spread over the cluster's cores for per-row decoding."""
+    return spread(base.table(spark, data_dir, name))
+
+
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packages, range, flag and error decoded from each logged page URL."""
-    return req.decode_requests(base.table(spark, data_dir, "page_requests"))
+    return req.decode_requests(_log(spark, data_dir, "page_requests"))
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +29,7 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usage event per package entry of each decoded request."""
-    return req.usage_events(base.table(spark, data_dir, "page_requests"))
+    return req.usage_events(_log(spark, data_dir, "page_requests"))
 
 
 def package_requested_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -32,7 +37,7 @@ def package_requested_events(spark: SparkSession, data_dir: str, path: str | Non
 
     Returns the flat events read back from the written files.
     """
-    events = req.package_requested_events(base.table(spark, data_dir, "page_requests"))
+    events = req.package_requested_events(_log(spark, data_dir, "page_requests"))
     out = path or new_run_dir(spark, "usage_events")
     sinks.write_json_lines(req.nest_properties(events), out)
     stored = spark.read.schema(schemas.USAGE_EVENT).json(out)
@@ -41,7 +46,7 @@ def package_requested_events(spark: SparkSession, data_dir: str, path: str | Non
 
 def write_usage_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the graph requests' usage events as JSON lines and read them back."""
-    events = req.package_requested_events(base.table(spark, data_dir, "page_requests"))
+    events = req.package_requested_events(_log(spark, data_dir, "page_requests"))
     out = path or new_run_dir(spark, "usage_events")
     sinks.write_json_lines(req.nest_properties(events), out)
     return spark.read.schema(schemas.USAGE_EVENT).json(out)
@@ -50,14 +55,14 @@ def write_usage_events(spark: SparkSession, data_dir: str, path: str | None = No
 def compare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged chart request's series under its own clock."""
     return req.compare_requests(
-        base.table(spark, data_dir, "page_requests"), base.table(spark, data_dir, "served_downloads")
+        _log(spark, data_dir, "page_requests"), base.table(spark, data_dir, "served_downloads")
     )
 
 
 def compare_batch(spark: SparkSession, data_dir: str, as_of: str = "2024-09-04T00:00:00") -> DataFrame:
     """Every valid logged request's comparison at one shared clock."""
     return req.compare_batch(
-        base.table(spark, data_dir, "page_requests"),
+        _log(spark, data_dir, "page_requests"),
         base.table(spark, data_dir, "served_downloads"),
         as_of,
     )
@@ -66,32 +71,32 @@ def compare_batch(spark: SparkSession, data_dir: str, as_of: str = "2024-09-04T0
 def check_packages_exist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each typed package name is in the serving catalogue."""
     return req.check_packages_exist(
-        base.table(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
+        _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )
 
 
 def validate_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.validate_additions(
-        base.table(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
+        _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )
 
 
 def apply_selection_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.apply_selection_edits(
-        base.table(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
+        _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )
 
 
 def package_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.package_list_edits(
-        base.table(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
+        _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )
 
 
 def search_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The first ``k`` serving-catalogue names for each logged search."""
     return search.search_requests(
-        base.table(spark, data_dir, "search_terms"), base.table(spark, data_dir, "served_packages"), k
+        _log(spark, data_dir, "search_terms"), base.table(spark, data_dir, "served_packages"), k
     )
 
 
