@@ -44,6 +44,7 @@ JOBS = {
     "source_freshness_check": reports.source_freshness_check,
     "week_spine": reports.week_spine,
     "check_packages_exist": requests.check_packages_exist,
+    "normalized_name_downloads": reports.normalized_name_downloads,
 }
 
 SLOW = {"weekly_build_replay"}

@@ -155,3 +155,20 @@ def approx_distinct_packages_weekly(spark: SparkSession, data_dir: str) -> DataF
 def approx_weekly_download_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of package weekly downloads, per week."""
     return stats.approx_weekly_download_quantiles(base.counts(spark, data_dir))
+
+
+def scan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw download events read with their declared schema."""
+    return base.events(spark, data_dir)
+
+
+def stage_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download events with staged column names; spellings kept as stored."""
+    from wheelstats.operators.staging import stage_downloads as stage
+
+    return stage(base.events(spark, data_dir))
+
+
+def normalized_name_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads per normalised package name and the share exact matching keeps."""
+    return stats.normalized_name_downloads(base.events(spark, data_dir), base.catalog(spark, data_dir))
