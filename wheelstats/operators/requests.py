@@ -87,16 +87,26 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_row_id(df: DataFrame) -> DataFrame:
-    """Tag each row so repeated rows stay separate after a fan-out."""
-    return df.withColumn("_row", F.monotonically_increasing_id())
+ROW_ID = "_row"
+
+
+def with_row_id(df: DataFrame) -> DataFrame:
+    """Tag each row so repeated rows stay separate after a fan-out.
+
+    The id comes from the row's position in its input split, so it must be
+    assigned straight after the scan, before any shuffle: a recomputed task
+    then gives every row the same id again.
+    """
+    if ROW_ID in df.columns:
+        return df
+    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def _series_for_requests(resolved: DataFrame, metrics: DataFrame, clock: Column,
                          floor: dt.date) -> DataFrame:
     """Join each valid request's distinct packages to the served weeks of
     its window and add the share per request and week."""
-    valid = _with_row_id(resolved.where(F.col("_error").isNull() & (F.size("_packages") > 0)))
+    valid = with_row_id(resolved).where(F.col("_error").isNull() & (F.size("_packages") > 0))
     wanted = valid.select(
         "_row",
         "request_id",
@@ -131,7 +141,7 @@ def compare_requests(requests: DataFrame, metrics: DataFrame,
 
     ``measure`` and ``axis`` name the chart's y and x columns.
     """
-    resolved = resolve_requests(requests)
+    resolved = resolve_requests(with_row_id(requests))
     rows = _series_for_requests(resolved, metrics, F.col("requested_at"), floor)
     return rows.select(
         "request_id",
@@ -151,7 +161,7 @@ def compare_requests(requests: DataFrame, metrics: DataFrame,
 def compare_batch(requests: DataFrame, metrics: DataFrame, as_of,
                   floor: dt.date = ALL_TIME_FLOOR) -> DataFrame:
     """The comparison of every valid logged request at one shared clock."""
-    resolved = resolve_requests(requests)
+    resolved = resolve_requests(with_row_id(requests))
     clock = timestamp_lit(parse_instant(as_of))
     rows = _series_for_requests(resolved, metrics, clock, floor)
     return rows.select(

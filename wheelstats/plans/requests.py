@@ -13,8 +13,11 @@ from wheelstats.sources import sinks
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A request log, spread over the cluster's cores for per-row decoding."""
-    return spread(base.table(spark, data_dir, name))
+    """A request log, spread over the cluster's cores for per-row decoding.
+
+    Each row gets its id at the scan, before the spreading shuffle.
+    """
+    return spread(req.with_row_id(base.table(spark, data_dir, name)))
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
