@@ -31,9 +31,19 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return package_catalog(staged_distributions(spark, data_dir))
 
 
+def stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts over all events, materialised once in the shared folder.
+
+    Weekly metrics read the counts twice (the per-package windows and the
+    earliest week overall); materialising the small counts table means the
+    large event table is scanned once.
+    """
+    return counts(spark, data_dir).checkpoint(eager=True)
+
+
 def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly metrics over the whole history."""
-    return weekly_metrics(counts(spark, data_dir), catalog(spark, data_dir))
+    return weekly_metrics(stored_counts(spark, data_dir), catalog(spark, data_dir))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

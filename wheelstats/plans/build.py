@@ -129,7 +129,7 @@ def weekly_metrics_build(spark: SparkSession, data_dir: str, table: str | None =
     """Flagship build: weekly metrics from the raw events and the catalogue."""
     path = table or new_run_dir(spark, "weekly_metrics")
     with timed("weekly metrics build", spark):
-        metrics = weekly_metrics(base.counts(spark, data_dir), base.catalog(spark, data_dir))
+        metrics = weekly_metrics(base.stored_counts(spark, data_dir), base.catalog(spark, data_dir))
         write_metrics(metrics, path)
     return spark.read.parquet(path).select(*schemas.METRIC_COLUMNS)
 
@@ -159,7 +159,7 @@ def data_tests(catalog: DataFrame, counts: DataFrame, metrics: DataFrame) -> Dat
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data tests on the catalogue, weekly counts and metrics."""
     catalog = base.catalog(spark, data_dir)
-    counts = base.counts(spark, data_dir)
+    counts = base.stored_counts(spark, data_dir)
     return data_tests(catalog, counts, weekly_metrics(counts, catalog))
 
 

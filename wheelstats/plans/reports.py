@@ -69,7 +69,7 @@ def attach_release_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def origin_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return met.origin_week(base.counts(spark, data_dir), base.catalog(spark, data_dir))
+    return met.origin_week(base.stored_counts(spark, data_dir), base.catalog(spark, data_dir))
 
 
 def weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def early_download_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: raw events, counted downloads and downloads kept in metrics."""
     ev = base.events(spark, data_dir)
-    counts = base.counts(spark, data_dir)
+    counts = base.stored_counts(spark, data_dir)
     return stats.weekly_totals_reconcile(ev, counts, met.weekly_metrics(counts, base.catalog(spark, data_dir)))
 
 
