@@ -254,8 +254,11 @@ def _flag_known(df: DataFrame, name: Column, catalog: DataFrame) -> DataFrame:
 
 def check_packages_exist(edits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Whether each typed name, normalised, is a served package name."""
-    return _flag_known(edits, normalize_name("package_name"), catalog).select(
-        "edit_id", F.col("_name").alias("name"), F.col("_found").alias("found")
+    flagged = _flag_known(edits, normalize_name("package_name"), catalog)
+    return flagged.select(
+        "edit_id",
+        F.col("_name").alias("name"),
+        (F.col("_found") & (F.col("_name") != F.lit(""))).alias("found"),
     )
 
 

@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wheelstats import schemas
 from wheelstats.operators import quality
@@ -107,8 +108,16 @@ def package_catalog_build(spark: SparkSession, data_dir: str, table: str | None
     return stored.select(*schemas.CATALOG_COLUMNS)
 
 
+CATALOG_TABLE = T.StructType(
+    [f for f in schemas.SERVING_CATALOG.fields if f.name != "synced_at"]
+    + [T.StructField("first_package_uploaded_at", T.TimestampType()),
+       T.StructField("uploaded_month", T.DateType())]
+)
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The catalogue table with its month partition column."""
+    return spark.read.schema(CATALOG_TABLE).parquet(path)
 
 
 def write_catalog(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
