@@ -51,9 +51,14 @@ def limit_extract(spark: SparkSession, data_dir: str, n: int = 10,
 
 
 def seed_snapshot(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> str:
-    """Copy a serving table of the data folder into a new snapshot store."""
+    """The snapshot store of a serving table, seeded from the data folder.
+
+    A store that already holds a committed snapshot is used as it is; an
+    empty or new one gets a copy of the data folder's serving table.
+    """
     root = root or new_run_dir(spark, name)
-    sinks.write_snapshot(base.table(spark, data_dir, name), root)
+    if not sinks.has_snapshot(spark, root):
+        sinks.write_snapshot(base.table(spark, data_dir, name), root)
     return root
 
 
@@ -175,14 +180,21 @@ def sync_downloads(spark: SparkSession, data_dir: str, start_date: str = "2024-0
     return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
 
 
-def sync(spark: SparkSession, data_dir: str, what: str = "both", **params) -> dict[str, DataFrame]:
-    """Entry point of the sync program: ``packages``, ``downloads`` or ``both``."""
+def sync(spark: SparkSession, data_dir: str, what: str = "both", *, start_date: str,
+         end_date: str, as_of=None, catalog_root: str | None = None,
+         metrics_root: str | None = None) -> dict[str, DataFrame]:
+    """Entry point of the sync program: ``packages``, ``downloads`` or ``both``.
+
+    The roots name the serving snapshot stores; each is seeded from the data
+    folder's serving table the first time.
+    """
+    if what not in ("packages", "downloads", "both"):
+        raise ValueError(f"unknown sync target {what!r}")
     use_utc(spark)
+    clock = parse_instant(as_of)
     out = {}
     if what in ("packages", "both"):
-        out["packages"] = sync_packages(spark, data_dir, **{k: v for k, v in params.items() if k in ("as_of",)})
+        out["packages"] = sync_packages(spark, data_dir, clock, catalog_root)
     if what in ("downloads", "both"):
-        out["downloads"] = sync_downloads(spark, data_dir, **params)
-    if not out:
-        raise ValueError(f"unknown sync target {what!r}")
+        out["downloads"] = sync_downloads(spark, data_dir, start_date, end_date, clock, metrics_root)
     return out

@@ -104,6 +104,11 @@ def write_snapshot(df: DataFrame, root: str, sort_by: str | None = None) -> int:
     return version
 
 
+def has_snapshot(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds at least one committed snapshot."""
+    return bool(_versions(spark, root))
+
+
 def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot of ``root`` (empty if there is none)."""
     versions = _versions(spark, root)
