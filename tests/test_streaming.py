@@ -33,10 +33,25 @@ def _replay(table, source, start):
         start().awaitTermination()
 
 
-def test_weekly_counts_stream(spark, sf001):
-    source, table, ckpt = _dirs("src", "counts", "ckpt")
-    _replay(base.events(spark, sf001), source,
-            lambda: weekly_stream.start_weekly_downloads(spark, source, table, ckpt))
+import pytest
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_weekly_counts_stream(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
+    source, table, deltas, ckpt = _dirs("src", "counts", "deltas", "ckpt")
+    _replay(base.events(spark, data_dir), source,
+            lambda: weekly_stream.start_weekly_downloads(spark, source, table, deltas, ckpt))
+    assert_same(spark_rows(build.read_counts(spark, table)), spark_rows(reports.weekly_downloads(spark, data_dir)))
+
+
+def test_replayed_batch_counts_once(spark, sf001):
+    table, deltas = _dirs("counts", "deltas")
+    events = base.events(spark, sf001)
+    first, second = _halves(events)
+    weekly_stream.merge_batch_counts(first, 0, table, deltas)
+    weekly_stream.merge_batch_counts(second, 1, table, deltas)
+    weekly_stream.merge_batch_counts(second, 1, table, deltas)  # the same batch run again
     assert_same(spark_rows(build.read_counts(spark, table)), spark_rows(reports.weekly_downloads(spark, sf001)))
 
 

@@ -1,81 +1,68 @@
 """Weekly download counts maintained from a stream of download events.
 
-Events are counted in Monday-aligned 7-day event-time windows with a
-watermark, so rows up to ``late`` behind the newest event time still count
-and the state of weeks older than that is dropped.  Each micro-batch emits
-the new totals of the (package, week) keys it changed; the sink replaces
-those weeks' partitions with the stored rows merged with the new totals.
-Replaying a batch after a failure writes the same totals again.
+Rows may arrive any time after their event time, so no row is ever dropped
+as late.  Each micro-batch is counted on its own (a partial, map-side
+combined aggregation) and its counts are written to a delta table under
+(week, batch id); rewriting a batch after a failure replaces exactly its
+own deltas.  The weeks the batch touched are then re-summed from all their
+deltas and replace those weeks' partitions of the counts table, so the
+counts table always equals the weekly counts of every row consumed so far,
+however late, and a restart from the checkpoint neither loses nor
+double-counts a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wheelstats import schemas
+from wheelstats.operators.counts import weekly_downloads
 from wheelstats.session import use_utc
-from wheelstats.sources import files, sinks
+from wheelstats.sources import sinks
 
 WEEK = "package_downloaded_week"
+BATCH = "batch_id"
 
-# Epoch day 0 is a Thursday; starting windows 4 days later aligns them to Mondays.
-MONDAY_OFFSET = "4 days"
+# Delta table: one batch's counts, partitioned by week and batch id.
+DELTAS = T.StructType(list(schemas.WEEKLY_COUNTS.fields) + [T.StructField(BATCH, T.LongType())])
 
 
-def weekly_counts_stream(events: DataFrame, late: str = "35 days") -> DataFrame:
-    """Streaming (package, Monday week) counts with a lateness bound."""
-    return (
-        events.withWatermark("timestamp", late)
-        .groupBy(
-            F.col("project").alias("package_name"),
-            F.window("timestamp", "7 days", "7 days", MONDAY_OFFSET).alias("_w"),
-        )
-        .agg(F.count(F.lit(1)).alias("downloads"))
-        .select("package_name", F.to_date(F.col("_w.start")).alias(WEEK), "downloads")
-    )
-
-
-def merge_week_totals(updates: DataFrame, table: str) -> None:
-    """Merge new (package, week) totals into the week-partitioned table."""
-    spark = updates.sparkSession
-    updates = updates.checkpoint(eager=True)
-    weeks = [r[0] for r in updates.select(WEEK).distinct().collect()]
+def merge_batch_counts(batch: DataFrame, batch_id: int, table: str, deltas: str) -> None:
+    """Record one batch's counts and refresh the weeks it touched."""
+    spark = batch.sparkSession
+    counts = weekly_downloads(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    counts = counts.checkpoint(eager=True)
+    weeks = sorted(r[0] for r in counts.select(WEEK).distinct().collect())
     if not weeks:
         return
-    if files.exists(spark, table):
-        stored = sinks.read_partitioned(spark, table, schemas.WEEKLY_COUNTS).where(
-            F.col(WEEK).isin(weeks)
-        )
-        # A null package name is one group, so keys match null-safely.
-        kept = stored.alias("s").join(
-            updates.select("package_name", WEEK).alias("u"),
-            F.col("s.package_name").eqNullSafe(F.col("u.package_name"))
-            & (F.col(f"s.{WEEK}") == F.col(f"u.{WEEK}")),
-            "left_anti",
-        )
-        merged = kept.select("package_name", WEEK, "downloads").unionByName(
-            updates.select("package_name", WEEK, "downloads")
-        )
-    else:
-        merged = updates.select("package_name", WEEK, "downloads")
-    sinks.overwrite_weeks(merged, table, weeks)
+    (
+        counts.repartition(WEEK).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(WEEK, BATCH).parquet(deltas)
+    )
+    recorded = spark.read.schema(DELTAS).parquet(deltas).where(F.col(WEEK).isin(weeks))
+    totals = recorded.groupBy("package_name", WEEK).agg(
+        F.sum("downloads").cast("bigint").alias("downloads")
+    )
+    sinks.overwrite_weeks(totals, table, weeks)
 
 
-def start_weekly_downloads(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           late: str = "35 days", max_files_per_trigger: int | None = None,
+def start_weekly_downloads(spark: SparkSession, source: str, table: str, deltas: str,
+                           checkpoint: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Start the counting stream over the Parquet files arriving in ``source``."""
     use_utc(spark)
     reader = spark.readStream.schema(schemas.DOWNLOAD_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = weekly_counts_stream(reader.parquet(source), late)
+    events = reader.parquet(source).select("timestamp", "project")
     writer = (
-        counts.writeStream.outputMode("update")
+        events.writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: merge_week_totals(batch, table))
+        .foreachBatch(lambda batch, batch_id: merge_batch_counts(batch, batch_id, table, deltas))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
