@@ -53,7 +53,8 @@ def dedupe_versions(staged: DataFrame, columns: list[str] | None = None) -> Data
     )
 
 
-_CATALOG_INPUT = [
+# Columns the catalogue needs from the staged upload metadata.
+CATALOG_INPUT = [
     "package_name",
     "package_version",
     "package_summary",
@@ -66,7 +67,7 @@ _CATALOG_INPUT = [
 
 def latest_release(versions: DataFrame) -> DataFrame:
     """Version, summary and links of each package's last upload by time."""
-    return _releases(versions).select(
+    return package_releases(versions).select(
         "package_name",
         "latest_package_version",
         "package_summary",
@@ -78,10 +79,15 @@ def latest_release(versions: DataFrame) -> DataFrame:
 
 def first_release(versions: DataFrame) -> DataFrame:
     """Upload time of each package's earliest kept version row."""
-    return _releases(versions).select("package_name", "first_package_uploaded_at")
+    return package_releases(versions).select("package_name", "first_package_uploaded_at")
 
 
-def _releases(versions: DataFrame) -> DataFrame:
+def package_releases(versions: DataFrame) -> DataFrame:
+    """Latest release and first upload of every named package, in one grouping.
+
+    ``versions`` holds the kept file of each (package, version), with at
+    least the ``CATALOG_INPUT`` columns.
+    """
     ts = F.col("package_uploaded_at")
     latest = F.max(
         F.struct(
@@ -116,8 +122,8 @@ def package_catalog(staged: DataFrame) -> DataFrame:
     latest and first release is a single grouped pass with no extra shuffle.
     Null names drop out.
     """
-    versions = dedupe_versions(staged, _CATALOG_INPUT)
-    return _releases(versions).select(*schemas.CATALOG_COLUMNS)
+    versions = dedupe_versions(staged, CATALOG_INPUT)
+    return package_releases(versions).select(*schemas.CATALOG_COLUMNS)
 
 
 def catalog_month(catalog: DataFrame) -> DataFrame:

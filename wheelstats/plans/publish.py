@@ -6,14 +6,12 @@ a ``manifest.parquet`` listing the public URL of every exported file.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wheelstats import schemas
 from wheelstats.functions.dates import parse_date, parse_instant
 from wheelstats.plans import base
 from wheelstats.session import new_run_dir, timed, use_utc

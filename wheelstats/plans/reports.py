@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats import schemas
-from wheelstats.functions.dates import week_start
 from wheelstats.operators import catalog as cat
 from wheelstats.operators import metrics as met
 from wheelstats.operators import quality, stats
@@ -34,12 +32,12 @@ def dedupe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.latest_release(cat.dedupe_versions(base.staged_distributions(spark, data_dir),
-                                                  cat._CATALOG_INPUT))
+                                                  cat.CATALOG_INPUT))
 
 
 def first_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.first_release(cat.dedupe_versions(base.staged_distributions(spark, data_dir),
-                                                 cat._CATALOG_INPUT))
+                                                 cat.CATALOG_INPUT))
 
 
 def package_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

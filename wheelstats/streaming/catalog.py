@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wheelstats import schemas
-from wheelstats.operators.catalog import _CATALOG_INPUT, _releases, dedupe_versions
+from wheelstats.operators.catalog import CATALOG_INPUT, package_releases, dedupe_versions
 from wheelstats.operators.staging import stage_distributions
 from wheelstats.session import use_utc
 from wheelstats.sources import files
@@ -39,7 +39,7 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 def merge_uploads(batch: DataFrame, state_path: str, catalog_path: str) -> None:
     """Fold one batch of raw upload rows into the version state and catalogue."""
     spark = batch.sparkSession
-    fresh = dedupe_versions(stage_distributions(batch), _CATALOG_INPUT).withColumn(
+    fresh = dedupe_versions(stage_distributions(batch), CATALOG_INPUT).withColumn(
         BUCKET, _bucket(F.col("package_name"))
     ).checkpoint(eager=True)
     touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
@@ -49,9 +49,9 @@ def merge_uploads(batch: DataFrame, state_path: str, catalog_path: str) -> None:
     if files.exists(spark, state_path):
         old = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
         rows = old.select(*fresh.columns).unionByName(fresh)
-    state = dedupe_versions(rows, _CATALOG_INPUT + [BUCKET]).checkpoint(eager=True)
+    state = dedupe_versions(rows, CATALOG_INPUT + [BUCKET]).checkpoint(eager=True)
     _write_buckets(state, state_path)
-    catalog = _releases(state).select(
+    catalog = package_releases(state).select(
         *schemas.CATALOG_COLUMNS
     ).withColumn(BUCKET, _bucket(F.col("package_name")))
     _write_buckets(catalog, catalog_path)
