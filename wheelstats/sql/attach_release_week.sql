@@ -22,7 +22,7 @@ kept AS (
 latest AS (
     SELECT package_name, package_version AS latest_package_version, package_summary,
            package_home_page, package_download_url,
-           date_trunc('second', package_uploaded_at) AS package_uploaded_at
+           timezone('UTC', date_trunc('second', package_uploaded_at)) AS package_uploaded_at
     FROM kept
     WHERE package_name IS NOT NULL
     QUALIFY row_number() OVER (
@@ -31,8 +31,8 @@ latest AS (
 ),
 firsts AS (
     SELECT package_name,
-           date_trunc('second', CASE WHEN bool_or(package_uploaded_at IS NULL) THEN NULL
-                                     ELSE min(package_uploaded_at) END) AS first_package_uploaded_at
+           timezone('UTC', date_trunc('second', CASE WHEN bool_or(package_uploaded_at IS NULL) THEN NULL
+                                     ELSE min(package_uploaded_at) END)) AS first_package_uploaded_at
     FROM kept
     WHERE package_name IS NOT NULL
     GROUP BY package_name
@@ -41,5 +41,5 @@ catalog AS (
     SELECT l.*, f.first_package_uploaded_at FROM latest l JOIN firsts f USING (package_name)
 )
 SELECT c.package_name, c.package_downloaded_week, c.downloads,
-       CAST(date_trunc('week', timezone('UTC', k.first_package_uploaded_at)) AS DATE) AS release_week
+       CAST(date_trunc('week', k.first_package_uploaded_at) AS DATE) AS release_week
 FROM counts c JOIN catalog k USING (package_name)

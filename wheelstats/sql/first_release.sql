@@ -14,8 +14,8 @@ kept AS (
 ),
 firsts AS (
     SELECT package_name,
-           date_trunc('second', CASE WHEN bool_or(package_uploaded_at IS NULL) THEN NULL
-                                     ELSE min(package_uploaded_at) END) AS first_package_uploaded_at
+           timezone('UTC', date_trunc('second', CASE WHEN bool_or(package_uploaded_at IS NULL) THEN NULL
+                                     ELSE min(package_uploaded_at) END)) AS first_package_uploaded_at
     FROM kept
     WHERE package_name IS NOT NULL
     GROUP BY package_name

@@ -1,2 +1,2 @@
 -- high_water_mark
-SELECT max(package_uploaded_at) AS last_uploaded_at FROM served_packages
+SELECT timezone('UTC', max(package_uploaded_at)) AS last_uploaded_at FROM served_packages

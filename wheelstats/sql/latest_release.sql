@@ -15,7 +15,7 @@ kept AS (
 latest AS (
     SELECT package_name, package_version AS latest_package_version, package_summary,
            package_home_page, package_download_url,
-           date_trunc('second', package_uploaded_at) AS package_uploaded_at
+           timezone('UTC', date_trunc('second', package_uploaded_at)) AS package_uploaded_at
     FROM kept
     WHERE package_name IS NOT NULL
     QUALIFY row_number() OVER (
