@@ -48,6 +48,8 @@ JOBS = {
     "scan_distributions": reports.scan_distributions,
     "stage_distributions": reports.stage_distributions,
     "dedupe_versions": reports.dedupe_versions,
+    "trending_packages": reports.trending_packages,
+    "country_share_weekly": reports.country_share_weekly,
 }
 
 SLOW = {"weekly_build_replay"}

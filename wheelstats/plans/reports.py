@@ -170,3 +170,13 @@ def stage_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_name_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads per normalised package name and the share exact matching keeps."""
     return stats.normalized_name_downloads(base.events(spark, data_dir), base.catalog(spark, data_dir))
+
+
+def trending_packages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per week, the packages whose downloads grew most over the previous four weeks."""
+    return stats.trending_packages(base.metrics(spark, data_dir), k)
+
+
+def country_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package and week, downloads and share by country code."""
+    return stats.country_share_weekly(base.events(spark, data_dir))
