@@ -191,3 +191,13 @@ def test_url_vectors(spark):
     out = [r[0] for r in enc.select(encode_state("p", "t", "s")).collect()]
     assert out == ["?packages=duckdb&packages=pandas&time_range=3months", "/",
                    "?packages=a+b~%2A%C3%A9&time_range=1year&show_percentage=on"]
+
+
+def test_allow_list_short_and_long(spark):
+    from wheelstats.operators.staging import IN_LIST_LIMIT, filter_allow_list
+
+    ev = _events(spark, [("a", D(2024, 1, 1), 2), ("B", D(2024, 1, 1), 1), (None, D(2024, 1, 1), 1)])
+    assert filter_allow_list(ev, ["a", "b"]).count() == 2
+    long = ["a"] + [f"pkg-{i}" for i in range(IN_LIST_LIMIT + 5)]
+    assert filter_allow_list(ev, long).count() == 2
+    assert filter_allow_list(ev, None).count() == 4
