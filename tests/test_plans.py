@@ -42,3 +42,12 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_catalog_scan_prunes_long_text_columns(spark, sf001):
     plan = _plan(reports.package_catalog(spark, sf001))
     assert "description" not in plan.split("ReadSchema: ")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("job", [requests.encode_requests, requests.usage_events,
+                                 requests.compare_batch, requests.apply_selection_edits])
+def test_url_decoding_is_not_copied_into_filters(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    for line in plan.splitlines():
+        if line.lstrip(" :+-").startswith("Filter"):
+            assert "transform(" not in line

@@ -24,6 +24,7 @@ from wheelstats.functions.dates import (
 from wheelstats.functions.text import normalize_name
 from wheelstats.functions.urls import ERROR_SHOW_PERCENTAGE, ERROR_TIME_RANGE, encode_state, with_state
 from wheelstats.operators.compare import axis_expr, measure_expr, share_expr
+from wheelstats.session import keep_rows
 
 EVENT_NAME = "package_requested"
 EVENT_DISTINCT_ID = "server"
@@ -45,7 +46,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
 def encode_requests(decoded: DataFrame) -> DataFrame:
     """Shareable URL of every decoded state without an error."""
-    return decoded.where(F.col("error").isNull()).select(
+    return keep_rows(decoded, F.col("error").isNull()).select(
         "current_url",
         encode_state("packages", "time_range", "show_percentage").alias("push_url"),
     )
@@ -106,8 +107,8 @@ def _series_for_requests(resolved: DataFrame, metrics: DataFrame, clock: Column,
                          floor: dt.date) -> DataFrame:
     """Join each valid request's distinct packages to the served weeks of
     its window and add the share per request and week."""
-    valid = with_row_id(resolved).where(F.col("_error").isNull() & (F.size("_packages") > 0))
-    wanted = valid.select(
+    # Invalid requests carry an empty list, so the explode drops them.
+    wanted = with_row_id(resolved).select(
         "_row",
         "request_id",
         "requested_at",
@@ -115,7 +116,7 @@ def _series_for_requests(resolved: DataFrame, metrics: DataFrame, clock: Column,
         "_flag",
         week_start(lookback_start("_range", clock, floor)).alias("_start"),
         week_start(clock).alias("_end"),
-        F.explode(F.array_distinct("_packages")).alias("package"),
+        F.explode(F.when(F.col("_error").isNull(), F.array_distinct("_packages"))).alias("package"),
     )
     served = metrics.select(
         F.col("package_name").alias("package"),
@@ -188,7 +189,7 @@ def _events(df: DataFrame, packages: Column, time_range: Column, flag: Column,
         F.coalesce(flag == F.lit("on"), F.lit(False)).alias("_flag"),
         hx_trigger.alias("_trigger"),
         rid.alias("_rid"),
-    ).where(F.size("_entries") > 0)
+    )
     return prepared.select(
         F.lit(EVENT_NAME).alias("event"),
         F.lit(EVENT_DISTINCT_ID).alias("distinct_id"),
@@ -213,9 +214,10 @@ def nest_properties(flat: DataFrame) -> DataFrame:
 
 def usage_events(requests: DataFrame) -> DataFrame:
     """Events of every decoded request without an error, URL state only."""
-    decoded = with_state(requests, "current_url").select(
-        "_s", "hx_trigger", "request_id"
-    ).where(F.col("_s.error").isNull())
+    decoded = keep_rows(
+        with_state(requests, "current_url").select("_s", "hx_trigger", "request_id"),
+        F.col("_s.error").isNull(),
+    )
     flat = _events(
         decoded,
         F.col("_s.packages"),
@@ -229,9 +231,8 @@ def usage_events(requests: DataFrame) -> DataFrame:
 
 def package_requested_events(requests: DataFrame) -> DataFrame:
     """Events of the graph route's requests after explicit overrides."""
-    resolved = resolve_requests(requests).where(
-        (F.col("route") == F.lit("graph")) & F.col("_error").isNull()
-    )
+    graph = requests.where(F.col("route") == F.lit("graph"))
+    resolved = keep_rows(resolve_requests(graph), F.col("_error").isNull())
     return _events(
         resolved,
         F.col("_packages"),
@@ -305,9 +306,10 @@ def validate_additions(edits: DataFrame, catalog: DataFrame) -> DataFrame:
 def apply_selection_edits(edits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Selected-package lists after accepted adds and valid removes."""
     rows = _edit_state(edits.where(F.col("action").isin("add", "remove")), catalog)
-    kept = rows.where(
+    kept = keep_rows(
+        rows,
         ((F.col("action") == "add") & (F.col("_status") == "accepted"))
-        | ((F.col("action") == "remove") & (F.col("_status") != "bad_request"))
+        | ((F.col("action") == "remove") & (F.col("_status") != "bad_request")),
     )
     return kept.select(
         "edit_id",

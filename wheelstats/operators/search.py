@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelstats.functions.text import like_prefix, literal_head, normalize_name
+from wheelstats.session import keep_rows
 
 # Candidate names are found by an equi-join on up to this many leading
 # literal characters of the prefix; the full LIKE then filters exactly.
@@ -41,8 +42,9 @@ def search_requests(searches: DataFrame, catalog: DataFrame, k: int = 10,
     names, then the exact pattern filters them and a per-prefix top-k keeps
     ``k`` names.  The matches are joined back to the searches by prefix.
     """
-    typed = searches.select("search_id", normalize_name("term").alias("prefix")).where(
-        F.col("prefix") != F.lit("")
+    typed = keep_rows(
+        searches.select("search_id", normalize_name("term").alias("prefix")),
+        F.col("prefix") != F.lit(""),
     )
     prefixes = typed.select("prefix").distinct()
     head = F.substring(literal_head("prefix") if not literal else F.col("prefix"), 1, PREFIX_KEY_LENGTH)

@@ -79,3 +79,19 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def keep_rows(df, condition):
+    """Keep the rows of ``df`` meeting ``condition`` on expensive derived columns.
+
+    An ordinary filter is pushed below the projections that compute its
+    columns, with their expressions copied into the predicate, so costly
+    array expressions (URL decoding) would run once for the filter and again
+    for the projection.  Selecting each row through a zero-or-one element
+    explode keeps the test above the projection that computes it.
+    """
+    from pyspark.sql import functions as F
+
+    cols = df.columns
+    kept = df.select(F.explode(F.when(condition, F.array(F.struct(*cols)))).alias("_kept"))
+    return kept.select(*[F.col("_kept").getField(c).alias(c) for c in cols])
