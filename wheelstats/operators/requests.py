@@ -114,7 +114,9 @@ def _series_for_requests(resolved: DataFrame, metrics: DataFrame, clock: Column,
         "requested_at",
         "_range",
         "_flag",
-        week_start(lookback_start("_range", clock, floor)).alias("_start"),
+        # Never null for a valid request; declaring it non-null keeps the join's
+        # inferred null check from being pushed into the URL decoding.
+        F.coalesce(week_start(lookback_start("_range", clock, floor)), F.lit(floor)).alias("_start"),
         week_start(clock).alias("_end"),
         F.explode(F.when(F.col("_error").isNull(), F.array_distinct("_packages"))).alias("package"),
     )
