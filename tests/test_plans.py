@@ -44,10 +44,14 @@ def test_catalog_scan_prunes_long_text_columns(spark, sf001):
     assert "description" not in plan.split("ReadSchema: ")[1].split("\n")[0]
 
 
-@pytest.mark.parametrize("job", [requests.encode_requests, requests.usage_events,
-                                 requests.compare_batch, requests.apply_selection_edits])
+@pytest.mark.parametrize("job", [
+    requests.decode_requests, requests.encode_requests, requests.usage_events,
+    requests.package_requested_events, requests.compare_requests, requests.compare_batch,
+    requests.validate_additions, requests.apply_selection_edits, requests.package_list_edits,
+    requests.search_requests,
+])
 def test_url_decoding_is_not_copied_into_filters(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     for line in plan.splitlines():
         if line.lstrip(" :+-").startswith("Filter"):
-            assert "transform(" not in line
+            assert "transform(" not in line and "UrlCodec" not in line and "regexp_replace" not in line
