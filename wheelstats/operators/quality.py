@@ -83,10 +83,10 @@ class ContractViolation(ValueError):
 
 def enforce_contract(df: DataFrame, keys: Sequence[str], required: Sequence[str]) -> DataFrame:
     """Return ``df`` if it keeps its rules; raise ``ContractViolation`` if not."""
-    verdict = contract_violations(df, keys, required).first()
-    if not verdict["accepted"]:
+    decision = contract_violations(df, keys, required).first()
+    if not decision["accepted"]:
         raise ContractViolation(
-            f"{verdict['null_violations']} rows with nulls, "
-            f"{verdict['key_violations']} repeated keys"
+            f"{decision['null_violations']} rows with nulls, "
+            f"{decision['key_violations']} repeated keys"
         )
     return df

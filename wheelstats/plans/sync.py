@@ -131,7 +131,7 @@ def extract_metrics(spark: SparkSession, data_dir: str, start_date: str = "2024-
 
 def enforce_contract(spark: SparkSession, data_dir: str, start_date: str = "2023-01-02",
                      end_date: str = "2024-12-23", as_of: str = "2025-01-02T06:00:00") -> DataFrame:
-    """Key and not-null verdict of a whole-history serving metrics load."""
+    """Key and not-null decision on a whole-history serving metrics load."""
     load = ops.extract_metrics(base.metrics(spark, data_dir), start_date, end_date, as_of)
     return quality.contract_violations(load, METRIC_KEYS, schemas.SERVING_METRIC_COLUMNS)
 

@@ -39,13 +39,13 @@ changes AS (
            package_uploaded_at, TIMESTAMP '2025-01-02 06:00:00' AS synced_at
     FROM catalog, mark WHERE package_uploaded_at > m
 ),
-verdict AS (
+decision AS (
     SELECT (SELECT count(*) FROM changes
             WHERE package_name IS NULL OR latest_package_version IS NULL OR package_uploaded_at IS NULL) = 0
        AND (SELECT count(*) FROM (SELECT package_name FROM changes GROUP BY 1 HAVING count(*) > 1)) = 0
            AS accepted
 )
-SELECT s.package_name, s.latest_package_version, s.package_summary, s.package_home_page, s.package_download_url, timezone('UTC', s.package_uploaded_at) AS package_uploaded_at, timezone('UTC', s.synced_at) AS synced_at FROM served_packages s, verdict
-WHERE NOT verdict.accepted OR s.package_name NOT IN (SELECT package_name FROM changes)
+SELECT s.package_name, s.latest_package_version, s.package_summary, s.package_home_page, s.package_download_url, timezone('UTC', s.package_uploaded_at) AS package_uploaded_at, timezone('UTC', s.synced_at) AS synced_at FROM served_packages s, decision
+WHERE NOT decision.accepted OR s.package_name NOT IN (SELECT package_name FROM changes)
 UNION ALL
-SELECT c.* FROM changes c, verdict WHERE verdict.accepted
+SELECT c.* FROM changes c, decision WHERE decision.accepted
