@@ -55,7 +55,8 @@ def export_rows(metrics: DataFrame, start_date, end_date, as_of) -> DataFrame:
         "cumulative_downloads",
         "first_distribution_week",
         F.col("weeks_since_first_distribution").cast("int").alias("weeks_since_first_distribution"),
-        F.lit(published).cast("timestamp_ntz").alias("published_at"),
+        # Built from text, so no machine time zone enters the zone-less value.
+        F.lit(published.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("published_at"),
         week.alias("week"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelstats import schemas
-from wheelstats.functions.dates import parse_instant
+from wheelstats.functions.dates import parse_instant, timestamp_lit
 from wheelstats.operators import quality
 from wheelstats.operators import sync as ops
 from wheelstats.operators.catalog import package_catalog
@@ -117,7 +117,7 @@ def catalog_sync_replay(spark: SparkSession, data_dir: str,
     for run in runs:
         clock = parse_instant(run)
         ts = F.col("package_uploaded_at")
-        seen = staged.where(ts.isNull() | (ts < F.lit(clock)))
+        seen = staged.where(ts.isNull() | (ts < timestamp_lit(clock)))
         with timed(f"catalogue sync {run}", spark):
             apply_catalog_sync(spark, package_catalog(seen), root, clock)
     return sinks.read_snapshot(spark, root, schemas.SERVING_CATALOG)
