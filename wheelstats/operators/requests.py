@@ -59,7 +59,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     an error).  On the ``graph`` route a non-null ``show_percentage`` column,
     or the ``show-percentage`` trigger, sets the flag to the column's value
     and a single selected package clears it; on ``embed`` only a non-null
-    column overrides.  Adds ``packages``, ``range``, ``flag`` and ``error``.
+    column overrides.  Adds ``_packages``, ``_range``, ``_flag`` and ``_error``
+    (the state of an invalid request is an empty list and nulls).
     """
     decoded = with_state(requests, "current_url")
     state = F.col("_s")
