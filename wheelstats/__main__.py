@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one scheduled job."""
     from wheelstats.functions.dates import parse_instant
     from wheelstats.operators.metrics import weekly_metrics
     from wheelstats.plans import base, build, publish, sync

@@ -72,6 +72,7 @@ def lookback_start(
 
 
 def monday_of(day: dt.date) -> dt.date:
+    """The Monday on or before a date."""
     return day - dt.timedelta(days=day.weekday())
 
 

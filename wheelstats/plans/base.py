@@ -13,11 +13,13 @@ from wheelstats.sources import tables
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw download events of the data folder (session set to UTC)."""
     use_utc(spark)
     return tables.downloads(spark, data_dir)
 
 
 def staged_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload metadata with staged names and lower-cased package names."""
     use_utc(spark)
     return stage_distributions(tables.distributions(spark, data_dir))
 
@@ -28,6 +30,7 @@ def counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The package catalogue computed from the raw upload metadata."""
     return package_catalog(staged_distributions(spark, data_dir))
 
 
@@ -47,5 +50,6 @@ def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any known table of the data folder, with its declared schema."""
     use_utc(spark)
     return tables.read_table(spark, data_dir, name)

@@ -95,10 +95,12 @@ def manifest_rows(spark: SparkSession, root: str, public_base: str) -> DataFrame
 
 
 def publish_manifest_rows(spark: SparkSession, root: str, public_base: str) -> None:
+    """Rewrite the manifest of all exported files inside the export root."""
     sinks.write_manifest(manifest_rows(spark, root, public_base), root)
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest rows, in week order."""
     return spark.read.parquet(f"{root}/{sinks.MANIFEST}").orderBy("week")
 
 

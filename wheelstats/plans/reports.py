@@ -31,11 +31,13 @@ def dedupe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each package's most recent upload by time: version, summary, links."""
     return cat.latest_release(cat.dedupe_versions(base.staged_distributions(spark, data_dir),
                                                   cat.CATALOG_INPUT))
 
 
 def first_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each package's earliest kept upload time."""
     return cat.first_release(cat.dedupe_versions(base.staged_distributions(spark, data_dir),
                                                  cat.CATALOG_INPUT))
 
@@ -51,22 +53,27 @@ def weekly_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of weekly downloads per package spelling."""
     return met.cumulative_downloads(base.counts(spark, data_dir))
 
 
 def global_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest download week over all events."""
     return met.global_first_week(base.counts(spark, data_dir))
 
 
 def package_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest download week of each package spelling."""
     return met.package_first_week(base.counts(spark, data_dir))
 
 
 def attach_release_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts of catalogued packages with their release week."""
     return met.attach_release_week(base.counts(spark, data_dir), base.catalog(spark, data_dir))
 
 
 def origin_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin week of each catalogued, downloaded package."""
     return met.origin_week(base.stored_counts(spark, data_dir), base.catalog(spark, data_dir))
 
 

@@ -79,18 +79,21 @@ def check_packages_exist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each add or check edit: bad_request, duplicate, not_found or accepted."""
     return req.validate_additions(
         _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )
 
 
 def apply_selection_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected-package lists after accepted adds and valid removes."""
     return req.apply_selection_edits(
         _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )
 
 
 def package_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edit's outcome, the list state afterwards and its shareable URL."""
     return req.package_list_edits(
         _log(spark, data_dir, "package_edits"), base.table(spark, data_dir, "served_packages")
     )

@@ -12,6 +12,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

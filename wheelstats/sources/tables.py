@@ -13,6 +13,7 @@ from wheelstats import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -35,8 +36,10 @@ def scan_distributions(
 
 
 def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw download events of a data folder."""
     return scan_downloads(spark, table_path(data_dir, "download_events"))
 
 
 def distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw upload metadata of a data folder."""
     return scan_distributions(spark, table_path(data_dir, "distributions"))

@@ -58,6 +58,7 @@ def merge_uploads(batch: DataFrame, state_path: str, catalog_path: str) -> None:
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The streamed catalogue table (empty before the first batch)."""
     if not files.exists(spark, catalog_path):
         return spark.createDataFrame([], schemas.SERVING_CATALOG).select(
             *schemas.SERVING_CATALOG_COLUMNS[:-1]
