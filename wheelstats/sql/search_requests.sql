@@ -1,6 +1,6 @@
 -- search_requests
 WITH
-typed AS (SELECT search_id, lower(regexp_replace(term, '^[\s\x{1c}-\x{1f}\x{85}\pZ]+|[\s\x{1c}-\x{1f}\x{85}\pZ]+$', '', 'g')) AS prefix FROM search_terms),
+typed AS (SELECT search_id, lower(regexp_replace(term, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]+$', '', 'g')) AS prefix FROM search_terms),
 matched AS (
     SELECT t.search_id, p.package_name, p.package_summary
     FROM typed t JOIN served_packages p ON p.package_name LIKE t.prefix || '%'
