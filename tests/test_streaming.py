@@ -39,19 +39,23 @@ import pytest
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_weekly_counts_stream(spark, request, scale):
     data_dir = request.getfixturevalue(scale)
-    source, table, deltas, ckpt = _dirs("src", "counts", "deltas", "ckpt")
+    source, table, state, ckpt = _dirs("src", "counts", "state", "ckpt")
     _replay(base.events(spark, data_dir), source,
-            lambda: weekly_stream.start_weekly_downloads(spark, source, table, deltas, ckpt))
+            lambda: weekly_stream.start_weekly_downloads(spark, source, table, state, ckpt))
     assert_same(spark_rows(build.read_counts(spark, table)), spark_rows(reports.weekly_downloads(spark, data_dir)))
 
 
 def test_replayed_batch_counts_once(spark, sf001):
-    table, deltas = _dirs("counts", "deltas")
+    table, state = _dirs("counts", "state")
     events = base.events(spark, sf001)
     first, second = _halves(events)
-    weekly_stream.merge_batch_counts(first, 0, table, deltas)
-    weekly_stream.merge_batch_counts(second, 1, table, deltas)
-    weekly_stream.merge_batch_counts(second, 1, table, deltas)  # the same batch run again
+    weekly_stream.merge_batch_counts(first, 0, table, state)
+    # A run of batch 1 that stopped after its first week: only that week got the batch.
+    first_week = sorted(r[0] for r in second.select(F.trunc(F.to_date("timestamp"), "week")).distinct().collect())[0]
+    weekly_stream.merge_batch_counts(
+        second.where(F.trunc(F.to_date("timestamp"), "week") == F.lit(first_week)), 1, table, state)
+    weekly_stream.merge_batch_counts(second, 1, table, state)  # the same batch run again, whole
+    weekly_stream.merge_batch_counts(second, 1, table, state)
     assert_same(spark_rows(build.read_counts(spark, table)), spark_rows(reports.weekly_downloads(spark, sf001)))
 
 

@@ -2,13 +2,13 @@
 
 Rows may arrive any time after their event time, so no row is ever dropped
 as late.  Each micro-batch is counted on its own (a partial, map-side
-combined aggregation) and its counts are written to a delta table under
-(week, batch id); rewriting a batch after a failure replaces exactly its
-own deltas.  The weeks the batch touched are then re-summed from all their
-deltas and replace those weeks' partitions of the counts table, so the
-counts table always equals the weekly counts of every row consumed so far,
-however late, and a restart from the checkpoint neither loses nor
-double-counts a row.
+combined aggregation) and added to a running-total state table partitioned
+by week.  Every state row of a week carries the id of the last batch added
+to it, so a batch replayed after a failure skips the weeks it already
+updated and adds itself to the rest; a week's totals and its mark are
+replaced together when its partition is rewritten.  The touched weeks of the
+counts table are then copied from the state.  A batch reads one state
+partition per week it touches, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -21,36 +21,47 @@ from pyspark.sql.streaming import StreamingQuery
 from wheelstats import schemas
 from wheelstats.operators.counts import weekly_downloads
 from wheelstats.session import use_utc
-from wheelstats.sources import sinks
+from wheelstats.sources import files, sinks
 
 WEEK = "package_downloaded_week"
-BATCH = "batch_id"
+BATCH = "last_batch"
 
-# Delta table: one batch's counts, partitioned by week and batch id.
-DELTAS = T.StructType(list(schemas.WEEKLY_COUNTS.fields) + [T.StructField(BATCH, T.LongType())])
+# Running totals per (package, week) and the last batch added to the week.
+STATE = T.StructType(list(schemas.WEEKLY_COUNTS.fields) + [T.StructField(BATCH, T.LongType())])
 
 
-def merge_batch_counts(batch: DataFrame, batch_id: int, table: str, deltas: str) -> None:
-    """Record one batch's counts and refresh the weeks it touched."""
+def merge_batch_counts(batch: DataFrame, batch_id: int, table: str, state: str) -> None:
+    """Add one batch's counts to the state and refresh the weeks it touched."""
     spark = batch.sparkSession
-    counts = weekly_downloads(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    counts = counts.checkpoint(eager=True)
+    counts = weekly_downloads(batch).checkpoint(eager=True)
     weeks = sorted(r[0] for r in counts.select(WEEK).distinct().collect())
     if not weeks:
         return
-    (
-        counts.repartition(WEEK).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(WEEK, BATCH).parquet(deltas)
-    )
-    recorded = spark.read.schema(DELTAS).parquet(deltas).where(F.col(WEEK).isin(weeks))
-    totals = recorded.groupBy("package_name", WEEK).agg(
-        F.sum("downloads").cast("bigint").alias("downloads")
-    )
-    sinks.overwrite_weeks(totals, table, weeks)
+    stored = None
+    todo = weeks
+    if files.exists(spark, state):
+        stored = spark.read.schema(STATE).parquet(state).where(F.col(WEEK).isin(weeks))
+        done = {r[0] for r in stored.where(F.col(BATCH) >= F.lit(batch_id)).select(WEEK).distinct().collect()}
+        todo = [w for w in weeks if w not in done]
+    if todo:
+        fresh = counts.where(F.col(WEEK).isin(todo)).select("package_name", WEEK, "downloads")
+        if stored is not None:
+            fresh = fresh.unionByName(
+                stored.where(F.col(WEEK).isin(todo)).select("package_name", WEEK, "downloads")
+            )
+        totals = fresh.groupBy("package_name", WEEK).agg(
+            F.sum("downloads").cast("bigint").alias("downloads")
+        ).withColumn(BATCH, F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+        (
+            totals.repartition(WEEK).sortWithinPartitions(WEEK, "package_name")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(WEEK).parquet(state)
+        )
+    current = spark.read.schema(STATE).parquet(state).where(F.col(WEEK).isin(weeks))
+    sinks.overwrite_weeks(current.select("package_name", WEEK, "downloads"), table, weeks)
 
 
-def start_weekly_downloads(spark: SparkSession, source: str, table: str, deltas: str,
+def start_weekly_downloads(spark: SparkSession, source: str, table: str, state: str,
                            checkpoint: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Start the counting stream over the Parquet files arriving in ``source``."""
@@ -62,7 +73,7 @@ def start_weekly_downloads(spark: SparkSession, source: str, table: str, deltas:
     writer = (
         events.writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_batch_counts(batch, batch_id, table, deltas))
+        .foreachBatch(lambda batch, batch_id: merge_batch_counts(batch, batch_id, table, state))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
