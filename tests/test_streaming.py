@@ -81,18 +81,25 @@ def test_late_rows_follow_the_watermark_rule(spark, sf001):
     from collections import Counter
 
     source, progress, drops, ckpt = _dirs("src", "progress", "drops", "ckpt")
-    halves = _halves(base.events(spark, sf001))
-    for part in halves:
+    events = base.events(spark, sf001).withColumn("_pos", F.monotonically_increasing_id())
+    cuts = events.approxQuantile("_pos", [1 / 3, 2 / 3], 0.0)
+    parts = [events.where(F.col("_pos") <= cuts[0]),
+             events.where((F.col("_pos") > cuts[0]) & (F.col("_pos") <= cuts[1])),
+             events.where(F.col("_pos") > cuts[1])]
+    parts = [p.drop("_pos") for p in parts]
+    for part in parts:
         part.coalesce(1).write.mode("append").parquet(source)
         late_stream.start_late_drop_counts(spark, source, progress, drops, ckpt).awaitTermination()
-    first = halves[0].toPandas()
-    second = halves[1].toPandas()
-    watermark = first["timestamp"].max().to_pydatetime().replace(tzinfo=None) - dt.timedelta(days=7)
     want = Counter()
-    for ts in second["timestamp"]:
-        t = ts.to_pydatetime().replace(tzinfo=None)
-        monday = t.date() - dt.timedelta(days=t.weekday())
-        if dt.datetime.combine(monday + dt.timedelta(days=7), dt.time()) <= watermark:
-            want[(monday,)] += 1
+    newest = None
+    for part in parts:
+        ts = [t.to_pydatetime().replace(tzinfo=None) for t in part.toPandas()["timestamp"]]
+        if newest is not None:
+            watermark = newest - dt.timedelta(days=7)
+            for t in ts:
+                monday = t.date() - dt.timedelta(days=t.weekday())
+                if dt.datetime.combine(monday + dt.timedelta(days=7), dt.time()) <= watermark:
+                    want[(monday,)] += 1
+        newest = max([newest] + ts) if newest is not None else max(ts)
     got = Counter({(r["week"],): r["dropped"] for r in late_stream.read_late_drop_counts(spark, drops).collect()})
     assert got == want
