@@ -129,9 +129,13 @@ def write_catalog(spark: SparkSession, data_dir: str, table: str | None = None)
 
 
 def write_metrics(metrics: DataFrame, path: str) -> None:
-    """Write weekly metrics, clustered by package name."""
-    metrics.repartition("package_name").sortWithinPartitions("package_name", WEEK) \
-        .write.mode("overwrite").parquet(path)
+    """Write weekly metrics, clustered by package name.
+
+    The metrics already come out hash-partitioned by package (their windows
+    and the catalogue join shuffle by it), so sorting within partitions
+    clusters the files without another shuffle.
+    """
+    metrics.sortWithinPartitions("package_name", WEEK).write.mode("overwrite").parquet(path)
 
 
 def weekly_metrics_build(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
