@@ -201,3 +201,28 @@ def test_allow_list_short_and_long(spark):
     long = ["a"] + [f"pkg-{i}" for i in range(IN_LIST_LIMIT + 5)]
     assert filter_allow_list(ev, long).count() == 2
     assert filter_allow_list(ev, None).count() == 4
+
+
+def test_stage_downloads_renames_and_keeps_spelling(spark):
+    from wheelstats.operators.staging import stage_downloads
+
+    ev = _events(spark, [("Mixed_Case", D(2024, 1, 1), 1)])
+    got = stage_downloads(ev)
+    assert got.columns == list(schemas.STAGED_DOWNLOAD_NAMES.values())
+    assert got.first()["package_name"] == "Mixed_Case"
+
+
+def test_week_spine_frame(spark):
+    from wheelstats.operators.counts import week_spine
+
+    got = [r[0] for r in week_spine(spark, "2024-02-28", "2024-03-17").orderBy("week").collect()]
+    assert got == week_list("2024-02-28", "2024-03-17")
+    assert week_spine(spark, "2024-02-28", "2024-02-29", include_end=False).count() == 0
+
+
+def test_weekly_counts_group_null_and_spellings(spark):
+    ev = _events(spark, [("a", D(2024, 1, 1), 2), ("A", D(2024, 1, 2), 1), (None, D(2024, 1, 3), 1),
+                         (None, D(2024, 1, 8), 1)])
+    got = sorted((r[0] or "", r[1], r[2]) for r in weekly_downloads(ev).collect())
+    assert got == [("", dt.date(2024, 1, 1), 1), ("", dt.date(2024, 1, 8), 1),
+                   ("A", dt.date(2024, 1, 1), 1), ("a", dt.date(2024, 1, 1), 2)]
