@@ -62,6 +62,7 @@ JOBS = {
     "validate_additions": requests.validate_additions,
     "apply_selection_edits": requests.apply_selection_edits,
     "package_list_edits": requests.package_list_edits,
+    "python_version_downloads": reports.python_version_downloads,
 }
 
 SLOW = {"weekly_build_replay"}

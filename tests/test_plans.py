@@ -55,3 +55,9 @@ def test_url_decoding_is_not_copied_into_filters(spark, sf001, job):
     for line in plan.splitlines():
         if line.lstrip(" :+-").startswith("Filter"):
             assert "transform(" not in line and "UrlCodec" not in line and "regexp_replace" not in line
+
+
+def test_nested_field_pruned_to_python(spark, sf001):
+    plan = _plan(reports.python_version_downloads(spark, sf001))
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "python:string" in schema and "installer" not in schema and "cpu" not in schema

@@ -187,3 +187,8 @@ def trending_packages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def country_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per package and week, downloads and share by country code."""
     return stats.country_share_weekly(base.events(spark, data_dir))
+
+
+def python_version_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package and week, downloads by Python minor version."""
+    return stats.python_version_downloads(base.events(spark, data_dir))
