@@ -19,19 +19,18 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    checkpoints = tempfile.mkdtemp(prefix="wheelstats-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("wheelstats-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+    # Use the configured checkpoint folder; only an unset one gets a private folder.
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wheelstats-tests-"))
     yield session
     session.stop()
 
