@@ -198,3 +198,15 @@ def test_catalog_table_is_partitioned_by_month(spark, sf001):
     first = spark_rows(got)
     again = build.write_catalog(spark, sf001, table=path)
     assert_same(spark_rows(again), first)
+
+
+def test_weekly_refresh_equals_metrics_before_current_week(spark, sf001):
+    from tests.helpers import duck, duck_rows
+    from wheelstats.sql import oracle_queries
+
+    counts = _fresh("refresh")
+    build.load_counts(base.events(spark, sf001), counts, "2023-01-02", "2024-12-16", "2024-12-31")
+    got = build.weekly_refresh(spark, sf001, counts, "2024-12-31T00:00:00")
+    assert_same(spark_rows(got), duck_rows(duck(sf001), oracle_queries()["weekly_refresh_run"]))
+    weeks = {r[0] for r in build.read_counts(spark, counts).select("package_downloaded_week").distinct().collect()}
+    assert max(weeks) == dt.date(2024, 12, 23)
