@@ -77,3 +77,37 @@ def test_catalog_sync_replay(spark, request, scale):
                          for x in row) for row in py_replay(dist, served))
     got = spark_rows(sync.catalog_sync_replay(spark, data_dir))
     assert_same(got, want)
+
+
+def test_random_uploads_with_ties_match_pandas_catalog(spark):
+    import datetime as dt
+    import random
+
+    from wheelstats import schemas
+    from wheelstats.operators.catalog import package_catalog
+    from wheelstats.operators.staging import stage_distributions
+
+    # Made-up uploads: few names, versions and times, so ties are common.
+    rng = random.Random(5)
+    times = [None] + [dt.datetime(2024, 1, 1, 12, 0, s, us) for s in (0, 1) for us in (0, 500000)]
+    files, data = {}, []
+    for _ in range(400):
+        name = rng.choice(["alpha", "Alpha", "beta", "BETA", None, "gamma"])
+        version = rng.choice(["1.0", "1.1", "2.0"])
+        filename = f"{(name or 'none').lower()}-{version}-{rng.randint(0, 3)}.whl"
+        if filename not in files:
+            rec = {c: None for c in schemas.DISTRIBUTION_COLUMNS}
+            rec.update(name=name, version=version, upload_time=rng.choice(times), filename=filename,
+                       summary=f"s{rng.randint(0, 9)}", home_page=rng.choice([None, "h"]))
+            files[filename] = tuple(rec[c] for c in schemas.DISTRIBUTION_COLUMNS)
+        data.extend([files[filename]] * rng.randint(1, 2))
+    df = spark.createDataFrame(data, schemas.DISTRIBUTIONS)
+    pdf = pd.DataFrame(data, columns=schemas.DISTRIBUTION_COLUMNS)
+    pdf["upload_time"] = pd.to_datetime(pdf["upload_time"])
+    from collections import Counter
+
+    from tests.helpers import _norm
+
+    want = Counter(tuple(_norm(None if (isinstance(x, float) and pd.isna(x)) or x is pd.NaT else x)
+                         for x in row) for row in py_catalog(pdf).itertuples(index=False))
+    assert_same(spark_rows(package_catalog(stage_distributions(df))), want)
