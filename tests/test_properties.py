@@ -1,7 +1,9 @@
-"""Laws of the derived tables on the bundled tables."""
+"""Laws of the derived tables, and weekly metrics on random counts against pandas."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,51 @@ def test_reconcile_law(spark, odd):
     r = reports.weekly_totals_reconcile(spark, odd)
     assert r.where(F.col("events") != F.col("counted")).count() == 0
     assert r.where(F.col("dropped") != F.col("counted") - F.col("in_metrics")).count() == 0
+
+
+def test_random_weekly_metrics_match_pandas(spark):
+    import datetime as dt
+    import random
+
+    import pandas as pd
+
+    from tests.helpers import assert_same, spark_rows
+    from wheelstats import schemas
+    from wheelstats.operators.metrics import weekly_metrics
+
+    # Made-up sparse weekly counts and a catalogue with some null first uploads.
+    rng = random.Random(3)
+    mondays = [dt.date(2023, 1, 2) + dt.timedelta(weeks=i) for i in range(30)]
+    counts = []
+    for name in ["p1", "p2", "p3", "p4", "gone", None]:
+        for w in rng.sample(mondays, rng.randint(1, 8)):
+            counts.append((name, w, rng.randint(1, 50)))
+    catalog = []
+    for name in ["p1", "p2", "p3", "p4", "idle"]:
+        first = rng.choice([None, dt.datetime(2022, 6, 1, 5), dt.datetime(2023, 3, 8, 23, 59),
+                            dt.datetime(2023, 5, 1)])
+        catalog.append((name, "1", None, None, None, dt.datetime(2024, 1, 1), first))
+    cdf = spark.createDataFrame(counts, schemas.WEEKLY_COUNTS)
+    kdf = spark.createDataFrame(catalog, ", ".join(
+        f"{c} {'timestamp' if 'uploaded' in c else 'string'}" for c in schemas.CATALOG_COLUMNS))
+
+    pc = pd.DataFrame(counts, columns=["package_name", "week", "downloads"])
+    global_first = pc["week"].min()
+    first_upload = {n: f for n, *_rest, f in catalog}
+    want = Counter()
+    for name, g in pc.dropna(subset=["package_name"]).groupby("package_name"):
+        if name not in first_upload:
+            continue
+        g = g.sort_values("week")
+        pkg_first = g["week"].min()
+        f = first_upload[name]
+        origin = None
+        if f is not None:
+            release = f.date() - dt.timedelta(days=f.weekday())
+            origin = min(max(release, global_first), pkg_first)
+        total = 0
+        for r in g.itertuples():
+            total += r.downloads
+            age = None if origin is None else (r.week - origin).days // 7 + 1
+            want[(name, r.week, r.downloads, total, origin, age)] += 1
+    assert_same(spark_rows(weekly_metrics(cdf, kdf)), want)
