@@ -37,3 +37,20 @@ def test_load_metrics_sync_publish(spark, sf001):
                  "--public-base", "https://cdn.test/x"]) == 0
     assert os.path.isdir(os.path.join(export, "manifest.parquet"))
     assert build.read_counts(spark, counts).count() > 0
+
+
+def test_catalog_and_refresh_commands(spark, sf001):
+    root = tempfile.mkdtemp(prefix="wheelstats-cli-")
+    catalog = os.path.join(root, "catalog")
+    assert main(["catalog", "--data", sf001, "--catalog", catalog]) == 0
+    assert any(n.startswith("uploaded_month=") for n in os.listdir(catalog))
+    assert_same(spark_rows(build.read_catalog(spark, catalog).drop("uploaded_month")),
+                spark_rows(reports.package_catalog(spark, sf001)))
+    counts = os.path.join(root, "counts")
+    assert main(["load", "--data", sf001, "--counts", counts, "--start-date", "2023-01-02",
+                 "--end-date", "2024-12-16", "--as-of", "2024-12-31T00:00:00"]) == 0
+    metrics = os.path.join(root, "metrics")
+    assert main(["refresh", "--data", sf001, "--counts", counts, "--metrics", metrics,
+                 "--as-of", "2024-12-31T00:00:00"]) == 0
+    weeks = spark.read.parquet(metrics).agg(F.max("package_downloaded_week")).first()[0]
+    assert str(weeks) == "2024-12-23"
