@@ -2,19 +2,17 @@
 
 Jobs need a UTC session, because weeks start on Monday 00:00 UTC.  Jobs that
 write intermediate or output tables put them under the shared folder the
-cluster names in ``spark.checkpoint.dir``; a local session without that
-setting gets a private folder so tests and single-machine runs work.
+cluster names in ``spark.checkpoint.dir``, or in the warehouse if it names none.
 """
 
 from __future__ import annotations
 
 import logging
-import tempfile
 import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("wheelstats")
 
@@ -26,28 +24,32 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder for intermediate data that driver and executors share.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set through
-    ``SparkContext.setCheckpointDir``).  Only a local-mode session without
-    either gets a fresh private folder, which is then registered as its
-    checkpoint directory.
+    This is the session's checkpoint folder (``spark.checkpoint.dir``); where
+    none is set, a folder inside the session's warehouse, which is shared too,
+    becomes it.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by the cluster"
-            )
-        root = tempfile.mkdtemp(prefix="wheelstats-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared folder.
+
+    What later steps read there survives lost executors. Spark removes the
+    files once nothing refers to them, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder name under the shared root that no earlier run used."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
