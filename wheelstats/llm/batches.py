@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,10 @@ _kept: dict[Any, Any] = {}
 
 
 def kept(key: Any, build: Callable[[], Any]) -> Any:
-    """What ``build`` makes, made once per Python worker for each key."""
+    """What ``build`` makes, made once per Python worker for each of the last eight keys."""
     if key not in _kept:
+        while len(_kept) >= 8:
+            del _kept[next(iter(_kept))]
         _kept[key] = build()
     return _kept[key]
 
@@ -30,7 +33,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of rows of about ``limit`` text bytes; a longer text is a run of its own."""
     if not len(column):
         return
-    lengths = pa.compute.fill_null(pa.compute.binary_length(column), 0)
+    lengths = pc.fill_null(pc.binary_length(column), 0)
     ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(column):

@@ -16,6 +16,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -212,7 +213,7 @@ def decode(spark: SparkSession, ids: Column | str, path: str) -> Column:
         names, between = file.load(_names)
         out = []
         for ends, run in _runs(ids):
-            joined = pa.compute.binary_join(pa.ListArray.from_arrays(ends, names.take(run)), between)
+            joined = pc.binary_join(pa.ListArray.from_arrays(ends, names.take(run)), between)
             out += [x.decode("utf-8", "replace") for x in joined.to_pylist()] if between == b"" else joined.to_pylist()
         return pa.array(out, pa.string())
 
@@ -221,7 +222,7 @@ def decode(spark: SparkSession, ids: Column | str, path: str) -> Column:
 
 def _runs(ids: pa.Array, limit: int = 1 << 20):
     """Offsets and values of runs of rows with about ``limit`` ids in all."""
-    sizes = pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
     values, ends, start = ids.flatten(), np.append(0, np.cumsum(sizes, dtype=np.int64)), 0
     while start < len(ids):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm import bpe, token_counts
+from wheelstats.llm import bpe, decontaminate, simhash, token_counts
 from wheelstats.llm.batches import tokenizer_path
 
 
@@ -39,3 +39,22 @@ def count_document_tokens(spark: SparkSession, data_dir: str, limit: int = 512)
         token_counts.count_tokens(spark, "text", tokenizer_path("byte_bpe_50k.json")).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint over three-word shingles and its near-duplicate group."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"), length=3, distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies inside benchmark passages of 13 words, and of which items."""
+    found = decontaminate.find_passages(spark, "text", table(spark, data_dir, "benchmark"), length=13)
+    return table(spark, data_dir, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id",
+        "found.n_words",
+        decontaminate.hit_words(F.col("found")).alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        decontaminate.contaminated(F.col("found")).alias("contaminated"),
+    )
