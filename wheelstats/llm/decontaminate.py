@@ -119,7 +119,7 @@ def find_passages(
     """
     kind = "struct<n_words:bigint,spans:array<struct<first:bigint,end:bigint>>,items:array<string>>"
     found: Column | None = None
-    for number, block in enumerate(windows(benchmark, length, item, text)):
+    for block in windows(benchmark, length, item, text):
         found = _search(spark, F.col(documents) if isinstance(documents, str) else documents, block, kind, found)
     return found
 

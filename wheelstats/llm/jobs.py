@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm import bpe, decontaminate, simhash, token_counts
+from wheelstats.llm import bpe, decontaminate, html, quality, rules, simhash, token_counts, toxicity
 from wheelstats.llm.batches import tokenizer_path
+from wheelstats.llm.linear import in_fold
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,53 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         decontaminate.contaminated(F.col("found")).alias("contaminated"),
     )
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Model:
+    """A quality classifier from the labelled documents outside the held-out third."""
+    marks = labels.filter(~in_fold("doc_id", 3, 1)).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(documents.select("doc_id", "text").join(marks, "doc_id"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A toxicity classifier from all documents and the labels outside the held-out fifth."""
+    marks = labels.filter(~in_fold("doc_id", 5, 0)).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.fit(documents, marks)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out from training."""
+    documents = table(spark, data_dir, "documents")
+    model = quality_model(documents, table(spark, data_dir, "labels"))
+    return documents.select(
+        "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), model.score("text").alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out from training."""
+    documents = table(spark, data_dir, "documents")
+    model = toxicity_model(documents, table(spark, data_dir, "labels"))
+    return documents.select(
+        "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), model.score("text").alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = html.extract(table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure on every document, and their verdict."""
+    documents = table(spark, data_dir, "documents")
+    order = rules.ordered(documents)
+    measured = rules.measures("text")
+    columns = {name: F.col(name) for name in measured}
+    return documents.select("doc_id", *[value.alias(name) for name, value in measured.items()]).select(
+        "doc_id",
+        *measured,
+        rules.any_of(rules.BASE, columns).alias("base_failed"),
+        rules.verdict(order, columns).alias("kept"),
+    )
