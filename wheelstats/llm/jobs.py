@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm import bpe, decontaminate, html, quality, rules, simhash, token_counts, toxicity
+from wheelstats.llm import bpe, chat, decontaminate, html, quality, rules, simhash, token_counts, toxicity
 from wheelstats.llm.batches import tokenizer_path
 from wheelstats.llm.linear import in_fold
 
@@ -109,3 +109,23 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         rules.any_of(rules.BASE, columns).alias("base_failed"),
         rules.verdict(order, columns).alias("kept"),
     )
+
+
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Formatted conversations, read back: their turns and the text that training learns from."""
+    formatted = chat.format_conversations(turns)
+    back = formatted.select(
+        "conv_id",
+        "formatted",
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.read_learnt(F.col("formatted"), F.col("loss_spans")).alias("learnt"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
