@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm import bpe, chat, decontaminate, html, quality, rules, simhash, token_counts, toxicity
+from wheelstats.llm import bpe, chat, decontaminate, html, quality, rules, simhash, token_counts, toxicity, training_order
 from wheelstats.llm.batches import tokenizer_path
 from wheelstats.llm.linear import in_fold
+from wheelstats.session import new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,3 +130,12 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def write_training_order(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All documents as shuffled token shards: each sequence's place, documents and digest as read back."""
+    path = path or new_run_dir(spark, "training_order")
+    documents = table(spark, data_dir, "documents")
+    placed = training_order.write_shards(documents, tokenizer_path("byte_bpe_50k.json"), path, key=20)
+    records = training_order.read_shards(spark, path).select("slot", F.sha2("tokens", 256).alias("tokens_sha256"))
+    return placed.join(records, "slot")
