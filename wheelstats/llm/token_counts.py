@@ -110,7 +110,6 @@ class Transducer:
             while node and len(self.below.setdefault(node, [])) <= FEW:
                 self.below[node].append(token)
                 node = parents[node]
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.alike: dict[tuple[int, int], int | None] = {}
         self.likeness: dict[tuple[int, tuple[bool, ...]], int] = {}
         self._empty()
@@ -127,18 +126,16 @@ class Transducer:
         no pair across their border may come before the merges on either side of it."""
         if a < 0:
             return True
-        if (a, b) not in self.pairs:
-            xs, ys, i, j, apart = self.right[a], self.left[b], 0, 0, True
-            while apart:
-                x = xs[i + 1][1] if i + 1 < len(xs) else NEVER
-                y = ys[j + 1][1] if j + 1 < len(ys) else NEVER
-                rank = self.ranks.get((xs[i][0], ys[j][0]), NEVER)
-                apart = rank == NEVER or rank >= x or rank > y
-                if x == y == NEVER:
-                    break
-                i, j = (i + 1, j) if x <= y else (i, j + 1)
-            self.pairs[a, b] = apart
-        return self.pairs[a, b]
+        xs, ys, i, j = self.right[a], self.left[b], 0, 0
+        while True:
+            x = xs[i + 1][1] if i + 1 < len(xs) else NEVER
+            y = ys[j + 1][1] if j + 1 < len(ys) else NEVER
+            rank = self.ranks.get((xs[i][0], ys[j][0]), NEVER)
+            if rank < x and rank <= y and rank != NEVER:
+                return False
+            if x == y == NEVER:
+                return True
+            i, j = (i + 1, j) if x <= y else (i, j + 1)
 
     def _kind(self, node: int, before: int) -> int | None:
         """One token for all those that allow the same tokens to grow from ``node``; None if none can."""
