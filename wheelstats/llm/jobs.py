@@ -7,6 +7,8 @@ formatted text) are given as digests, which downstream checks compare.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from wheelstats.session import new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table. Python workers on this machine get to import the package from where it lies."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -65,7 +69,7 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Model:
     """A quality classifier from the labelled documents outside the held-out third."""
     marks = labels.filter(~in_fold("doc_id", 3, 1)).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(documents.select("doc_id", "text").join(marks, "doc_id"))
+    return quality.fit(documents, marks)
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:

@@ -100,13 +100,13 @@ class Model:
 
 
 def fit(
-    examples: DataFrame, sample: int = 20_000, smoothing: float = 1.0, blend: float = 0.25, cost: float = 1.0
+    documents: DataFrame, labels: DataFrame, sample: int = 20_000, smoothing: float = 1.0, cost: float = 1.0
 ) -> Model:
-    """Fits the classifier to ``text`` and ``label`` (0 or 1; rows with another label don't count).
+    """Fits the classifier to the ``documents`` (doc_id, text) that ``labels`` (doc_id, label) marks 0 or 1.
 
+    Other labels don't count; a document labelled twice counts twice.
     Class frequencies come from all rows. The linear model sees at most
-    ``sample`` rows, half of either class. ``blend`` moves its weights from their
-    mean size (Naive Bayes) to their own. Without rows of both classes every
+    ``sample`` rows, half of either class. Without rows of both classes every
     text scores the one class that there is, or 0.5.
     """
 
@@ -115,10 +115,13 @@ def fit(
         parts = [pa.array([], pa.list_(pa.int32()))]
         for part in slices(text):
             keys, sizes = features(texts(part))
-            parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(keys, pa.int32())))
+            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            parts.append(pa.ListArray.from_arrays(ends, pa.array(keys, pa.int32())))
         return pa.concat_arrays(parts)
 
-    rows = stored(examples.filter("label in (0, 1)").select(F.col("label").cast("int"), found("text").alias("found")))
+    # Features are far smaller than texts, so they are what the join with the labels moves.
+    marks = labels.filter("label in (0, 1)").select("doc_id", F.col("label").cast("int"))
+    rows = stored(documents.select("doc_id", found("text").alias("found")).join(marks, "doc_id").drop("doc_id"))
     totals = dict(rows.groupBy("label").count().collect())
     if len(totals) < 2:
         return Model(np.zeros(FEATURES), (1.0 if 1 in totals else -1.0) if totals else 0.0)
@@ -133,5 +136,4 @@ def fit(
     own = [np.asarray(x, np.int64) for x in picked["found"]]
     labels = picked["label"].to_numpy() * 2 - 1
     weights, bias = fit_hinge(own, labels, np.full(len(own), cost), ratio)
-    weights = (1 - blend) * np.abs(weights).mean() + blend * weights
-    return Model(weights * ratio, blend * bias)
+    return Model(weights * ratio, bias)
