@@ -134,20 +134,18 @@ def test_week_list_vectors():
 
 
 @pytest.mark.parametrize("time_range,start", [
-    ("1month", dt.date(2023, 12, 15)), ("3months", dt.date(2023, 10, 15)),
-    ("6months", dt.date(2023, 7, 15)), ("1year", dt.date(2023, 1, 15)),
-    ("2years", dt.date(2022, 1, 15)), ("5years", dt.date(2019, 1, 15)),
-    ("allTime", dt.date(2016, 1, 1)), ("allTimeCumulative", dt.date(2016, 1, 1)),
-    ("allTimeCumulativeAlignTimeline", dt.date(2016, 1, 1)),
+    ("1month", dt.date(2023, 7, 31)), ("3months", dt.date(2023, 5, 31)), ("6months", dt.date(2023, 2, 28)),
+    ("1year", dt.date(2022, 8, 31)), ("2years", dt.date(2021, 8, 31)), ("5years", dt.date(2018, 8, 31)),
+    ("allTime", dt.date(2016, 1, 1)),
 ])
-def test_lookback_vectors(spark, time_range, start):
+def test_lookback_from_a_month_end(spark, time_range, start):
     from pyspark.sql import functions as F
 
     from wheelstats.functions.dates import lookback_start
 
-    got = spark.range(1).select(lookback_start(F.lit(time_range), F.lit(dt.date(2024, 1, 15)))).first()[0]
+    got = spark.range(1).select(lookback_start(F.lit(time_range), F.lit(dt.date(2023, 8, 31)))).first()[0]
     assert got == start
-    lo, _ = compare.comparison_window(time_range, "2024-01-15T12:00:00")
+    lo, _ = compare.comparison_window(time_range, "2023-08-31T23:59:59")
     assert lo == start - dt.timedelta(days=start.weekday())
 
 
@@ -167,40 +165,40 @@ def test_invalid_time_range_is_an_error():
     assert compare.comparison_window(None, "2024-01-15T00:00:00")[0] == dt.date(2023, 10, 9)
 
 
-def test_url_vectors(spark):
+def test_url_state_with_repeated_keys_and_bad_escapes(spark):
     from pyspark.sql import functions as F
 
     from wheelstats.functions.urls import decode_state, encode_state
 
-    urls = spark.createDataFrame(
-        [("https://x.test/?packages=duckdb&packages=pandas&time_range=1month",),
-         ("https://x.test/?packages=%zzab&packages=+A%20b%09&packages=&x",),
-         ("https://x.test/?time_range=forever",),
-         ("https://x.test/?show_percentage=yes",),
-         ("https://x.test/",)], "u string")
-    got = [r[0].asDict() for r in urls.select(decode_state("u")).collect()]
-    assert got[0] == {"packages": ["duckdb", "pandas"], "time_range": "1month",
-                      "show_percentage": None, "error": None}
-    assert got[1]["packages"] == ["%zzab", "a b"]
+    # Made-up page URLs.
+    urls = [
+        "https://x.test/?packages=%zzab&packages=+A%20b%09&packages=&x",
+        "https://x.test/?time_range=5years&time_range=1month&packages=Q&packages=q",
+        "https://x.test/?time_range=forever",
+        "https://x.test/?show_percentage=yes",
+        "https://x.test/?",
+    ]
+    frame = spark.createDataFrame([(url,) for url in urls], "u string")
+    got = [row[0] for row in frame.select(decode_state("u")).collect()]
+    assert got[0]["packages"] == ["%zzab", "a b"] and got[0]["error"] is None
+    assert got[1]["time_range"] == "5years" and got[1]["packages"] == ["q", "q"]
     assert got[2]["error"] == "invalid_time_range" and got[2]["packages"] == []
     assert got[3]["error"] == "invalid_show_percentage"
     assert got[4]["packages"] == [] and got[4]["time_range"] == "3months"
-    enc = spark.createDataFrame(
-        [(["duckdb", "pandas"], "3months", None), ([], "3months", None), (["a b~*é"], "1year", "on")],
-        "p array<string>, t string, s string")
-    out = [r[0] for r in enc.select(encode_state("p", "t", "s")).collect()]
-    assert out == ["?packages=duckdb&packages=pandas&time_range=3months", "/",
-                   "?packages=a+b~%2A%C3%A9&time_range=1year&show_percentage=on"]
+    states = [([], "3months", None), (["a b~*é"], "1year", "on")]
+    frame = spark.createDataFrame(states, "p array<string>, t string, s string")
+    out = [row[0] for row in frame.select(encode_state("p", "t", "s")).collect()]
+    assert out == ["/", "?packages=a+b~%2A%C3%A9&time_range=1year&show_percentage=on"]
 
 
-def test_allow_list_short_and_long(spark):
-    from wheelstats.operators.staging import IN_LIST_LIMIT, filter_allow_list
+def test_allow_list(spark):
+    from wheelstats.operators.staging import filter_allow_list
 
     ev = _events(spark, [("a", D(2024, 1, 1), 2), ("B", D(2024, 1, 1), 1), (None, D(2024, 1, 1), 1)])
-    assert filter_allow_list(ev, ["a", "b"]).count() == 2
-    long = ["a"] + [f"pkg-{i}" for i in range(IN_LIST_LIMIT + 5)]
-    assert filter_allow_list(ev, long).count() == 2
-    assert filter_allow_list(ev, None).count() == 4
+    assert filter_allow_list(ev, ["a", "b", None]).count() == 2
+    assert filter_allow_list(ev, ["a"] + [f"pkg-{i}" for i in range(3000)]).count() == 2
+    assert filter_allow_list(ev, []).count() == 0
+    assert filter_allow_list(ev).count() == 4
 
 
 def test_stage_downloads_renames_and_keeps_spelling(spark):

@@ -61,3 +61,56 @@ def test_nested_field_pruned_to_python(spark, sf001):
     plan = _plan(reports.python_version_downloads(spark, sf001))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "python:string" in schema and "installer" not in schema and "cpu" not in schema
+
+
+def test_sync_and_publish_read_the_stored_tables(spark, sf001):
+    """With stored metrics and catalogue tables no plan scans the raw events."""
+    import os
+    import tempfile
+
+    from wheelstats.plans import build
+
+    root = tempfile.mkdtemp(prefix="wheelstats-stored-")
+    metrics, catalog = os.path.join(root, "metrics"), os.path.join(root, "catalog")
+    want = build.weekly_metrics_build(spark, sf001, metrics)
+    build.package_catalog_build(spark, sf001, catalog)
+    assert "download_events" not in _plan(base.metrics(spark, sf001, metrics))
+    assert base.metrics(spark, sf001, metrics).count() == want.count()
+    # A folder without raw tables: only the serving copies to seed from.
+    served = os.path.join(root, "served")
+    for name in ("served_packages", "served_downloads"):
+        base.table(spark, sf001, name).write.parquet(f"{served}/{name}.parquet")
+    out = sync.sync(spark, served, start_date="2024-08-21", end_date="2024-09-15", as_of="2025-01-02T06:00:00",
+                    catalog_table=catalog, metrics_table=metrics)
+    assert out["packages"].count() == sync.sync_packages(spark, sf001).count()
+    assert out["downloads"].count() == sync.sync_downloads(spark, sf001).count()
+    publish.publish(spark, served, os.path.join(root, "export"), "2024-11-06", "2024-12-22", "2025-01-02T06:00:00",
+                    metrics_table=metrics)
+    assert publish.scan_published(spark, os.path.join(root, "export")).count() == publish.publish_downloads(spark, sf001).count()
+
+
+def test_schema_change_filters_at_the_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wheelstats.functions.dates import parse_instant, timestamp_lit
+
+    plan = _plan(weekly_downloads(base.events(spark, sf001).where(F.col("timestamp") < timestamp_lit(parse_instant("2024-01-01")))))
+    assert "LessThan(timestamp" in plan
+
+
+def test_scan_downloads_reads_every_column(spark, sf001):
+    import pyarrow.parquet as pq
+
+    got = reports.scan_downloads(spark, sf001)
+    stored = pq.read_table(f"{sf001}/download_events.parquet")
+    assert got.columns == stored.column_names and got.count() == stored.num_rows
+    countries = {row[0]: row[1] for row in got.groupBy("country_code").count().collect()}
+    assert countries == {x["values"]: x["counts"] for x in stored["country_code"].value_counts().to_pylist()}
+
+
+def test_weekly_loads_give_the_metrics_of_one_load(spark, sf001):
+    """Three weeks loaded one by one, then all at once."""
+    from wheelstats.plans import build
+
+    rows = build.metrics_incremental_equivalence(spark, sf001, "2024-11-04", "2024-11-18").collect()
+    assert rows and all(row["in_a"] and row["in_b"] and row["equal"] for row in rows)

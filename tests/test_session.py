@@ -1,8 +1,8 @@
-"""Session helpers: shared folders, spreading small inputs, filters kept above projections."""
+"""Session helpers: shared folders and filters kept above projections."""
 
 from pyspark.sql import functions as F
 
-from wheelstats.session import keep_rows, new_run_dir, shared_root, spread
+from wheelstats.session import keep_rows, new_run_dir, shared_root
 
 
 def test_shared_root_is_the_checkpoint_folder(spark):
@@ -18,12 +18,3 @@ def test_keep_rows_filters_and_keeps_columns(spark):
     assert got.columns == ["n", "s", "u"]
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a", "A"), (3, "c", "C")]
     assert keep_rows(df, F.lit(False)).count() == 0
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 3)
-    assert spread(wide).rdd.getNumPartitions() == cores + 3
-    assert spread(narrow).count() == 100

@@ -210,3 +210,40 @@ def test_weekly_refresh_equals_metrics_before_current_week(spark, sf001):
     assert_same(spark_rows(got), duck_rows(duck(sf001), oracle_queries()["weekly_refresh_run"]))
     weeks = {r[0] for r in build.read_counts(spark, counts).select("package_downloaded_week").distinct().collect()}
     assert max(weeks) == dt.date(2024, 12, 23)
+
+
+def test_overwrite_leaves_weeks_between_listed_ones(spark):
+    """Weeks 1 and 3 are listed: week 2 keeps its rows, and an empty list changes nothing."""
+    import datetime as dt
+
+    path = os.path.join(tempfile.mkdtemp(prefix="wheelstats-gap-"), "t")
+    weeks = [dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 15)]
+    schema = "package_name string, package_downloaded_week date, downloads bigint"
+
+    def table(n):
+        return spark.createDataFrame([("a", week, n) for week in weeks], schema)
+
+    sinks.overwrite_weeks(table(1), path, weeks)
+    sinks.overwrite_weeks(table(2), path, [weeks[0], weeks[2]])
+    sinks.overwrite_weeks(table(3), path, [])
+    got = dict(spark.read.parquet(path).select("package_downloaded_week", "downloads").collect())
+    assert got == {weeks[0]: 2, weeks[1]: 1, weeks[2]: 2}
+
+
+def test_a_large_week_is_written_by_several_tasks(spark):
+    """The files of one week follow one another by name."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    path = os.path.join(tempfile.mkdtemp(prefix="wheelstats-large-"), "t")
+    rows = spark.range(20_000).select(F.format_string("p%05d", "id").alias("package_name"),
+                                      F.lit(dt.date(2024, 1, 1)).alias("package_downloaded_week"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_partitions(rows, path, "package_downloaded_week")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_name")).agg(F.min("id"), F.max("id")).orderBy("file_name")
+    ranges = [(row[1], row[2]) for row in files.collect()]
+    assert len(ranges) > 1 and ranges == sorted(ranges) and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -40,6 +41,19 @@ def test_approx_distinct_is_within_bounds(spark, request, scale):
             assert abs(got[w] - n) <= 0.05 * n
 
 
+def test_approx_distinct_on_large_weeks(spark):
+    """One week of 40,000 packages and one of 100, each downloaded twice."""
+    from pyspark.sql import functions as F
+
+    from wheelstats.operators.stats import approx_distinct_packages_weekly
+
+    weeks = {dt.datetime(2024, 1, 3): 40_000, dt.datetime(2024, 1, 9): 100}
+    parts = [spark.range(2 * n).select(F.lit(day).alias("timestamp"), (F.col("id") % n).cast("string").alias("project"))
+             for day, n in weeks.items()]
+    got = dict(approx_distinct_packages_weekly(parts[0].union(parts[1])).collect())
+    assert abs(got[dt.date(2024, 1, 1)] - 40_000) <= 2_000 and got[dt.date(2024, 1, 8)] == 100
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_approx_quantiles_rank_tolerance(spark, request, scale):
     data_dir = request.getfixturevalue(scale)
@@ -71,13 +85,14 @@ def test_usage_events_from_url_state(spark, request, scale):
             want[e] += 1
     got = Counter()
     generated = {}
+    logged = set(reqs["request_id"].dropna()) - {""}
     for row in requests.usage_events(spark, data_dir).collect():
         p = row["properties"]
         rid = p["request_id"]
-        if not (r_is_logged := rid in set(reqs["request_id"].dropna())):
+        if rid not in logged:
+            assert len(rid) == 36
             generated.setdefault(rid, set()).add(tuple(p["packages"]))
             rid = None
-        assert r_is_logged or len(rid or "") == 0
         got[(row["event"], row["distinct_id"], p["package"], tuple(p["packages"]), p["time_range"],
              p["show_percentage"], p["hx_trigger"], rid, p["source"])] += 1
     assert_same(got, want)

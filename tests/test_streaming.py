@@ -1,14 +1,17 @@
-"""Streams over arriving files equal the batch jobs, across a restart."""
+"""Streams over arriving files equal the batch jobs, across restarts and stopped writes."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, spark_rows
-from wheelstats.plans import base, build, reports, requests
+from wheelstats import schemas
+from wheelstats.plans import base, reports, requests
 from wheelstats.sources import tables
 from wheelstats.streaming import catalog as catalog_stream
 from wheelstats.streaming import events as events_stream
@@ -21,85 +24,77 @@ def _dirs(*names):
     return [os.path.join(root, n) for n in names]
 
 
-def _halves(df):
-    pos = df.withColumn("_pos", F.monotonically_increasing_id())
-    mid = pos.approxQuantile("_pos", [0.5], 0.0)[0]
-    return [pos.where(F.col("_pos") <= mid).drop("_pos"), pos.where(F.col("_pos") > mid).drop("_pos")]
-
-
-def _replay(table, source, start):
-    for part in _halves(table):
-        part.coalesce(1).write.mode("append").parquet(source)
+def _arrive(table, source, start):
+    """Two lots of three files each; the stream runs after each lot, two files a batch."""
+    parts = table.withColumn("_lot", F.monotonically_increasing_id() % 2)
+    for lot in (0, 1):
+        parts.where(F.col("_lot") == lot).drop("_lot").repartition(3).write.mode("append").parquet(source)
         start().awaitTermination()
 
 
-import pytest
-
-
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_weekly_counts_stream(spark, request, scale):
     data_dir = request.getfixturevalue(scale)
-    source, table, state, ckpt = _dirs("src", "counts", "state", "ckpt")
-    _replay(base.events(spark, data_dir), source,
-            lambda: weekly_stream.start_weekly_downloads(spark, source, table, state, ckpt))
-    assert_same(spark_rows(build.read_counts(spark, table)), spark_rows(reports.weekly_downloads(spark, data_dir)))
-
-
-def test_replayed_batch_counts_once(spark, sf001):
-    table, state = _dirs("counts", "state")
+    source, table, ckpt, compacted = _dirs("src", "counts", "ckpt", "compacted")
+    _arrive(base.events(spark, data_dir), source,
+            lambda: weekly_stream.start_weekly_downloads(spark, source, table, ckpt, 2))
+    want = spark_rows(reports.weekly_downloads(spark, data_dir))
+    assert_same(spark_rows(weekly_stream.read_streamed_counts(spark, table)), want)
+    weekly_stream.compact_counts(spark, table, compacted, 3)
+    assert_same(spark_rows(weekly_stream.read_streamed_counts(spark, compacted)), want)
+
+
+def test_stopped_count_write_loses_nothing(spark, sf001):
+    """A batch whose write was stopped half-way is stored again whole; older batches stay."""
+    (table,) = _dirs("counts")
     events = base.events(spark, sf001)
-    first, second = _halves(events)
-    weekly_stream.merge_batch_counts(first, 0, table, state)
-    # A run of batch 1 that stopped after its first week: only that week got the batch.
-    first_week = sorted(r[0] for r in second.select(F.trunc(F.to_date("timestamp"), "week")).distinct().collect())[0]
-    weekly_stream.merge_batch_counts(
-        second.where(F.trunc(F.to_date("timestamp"), "week") == F.lit(first_week)), 1, table, state)
-    weekly_stream.merge_batch_counts(second, 1, table, state)  # the same batch run again, whole
-    weekly_stream.merge_batch_counts(second, 1, table, state)
-    assert_same(spark_rows(build.read_counts(spark, table)), spark_rows(reports.weekly_downloads(spark, sf001)))
+    early = F.col("timestamp") < F.lit("2024-01-01").cast("timestamp")
+    weekly_stream.add_batch_counts(events.where(early), 0, table)
+    weekly_stream.add_batch_counts(events.where(~early).limit(50), 1, table)  # only part of it was written
+    for _ in range(2):
+        weekly_stream.add_batch_counts(events.where(~early), 1, table)
+    assert_same(spark_rows(weekly_stream.read_streamed_counts(spark, table)),
+                spark_rows(reports.weekly_downloads(spark, sf001)))
 
 
 def test_catalog_stream(spark, odd):
     source, state, cat, ckpt = _dirs("src", "state", "cat", "ckpt")
-    _replay(tables.distributions(spark, odd), source,
-            lambda: catalog_stream.start_package_catalog(spark, source, state, cat, ckpt))
+    _arrive(tables.distributions(spark, odd), source,
+            lambda: catalog_stream.start_package_catalog(spark, source, state, cat, ckpt, 2))
     assert_same(spark_rows(catalog_stream.read_catalog(spark, cat)),
                 spark_rows(reports.package_catalog(spark, odd)))
 
 
+def test_stopped_catalog_write_loses_nothing(spark, sf001):
+    """A batch stopped between its two tables, or within one, gives the same catalogue when run again."""
+    state, cat = _dirs("state", "cat")
+    uploads = tables.distributions(spark, sf001).withColumn("_lot", F.crc32("filename") % 2)
+    first, second = (uploads.where(F.col("_lot") == lot).drop("_lot") for lot in (0, 1))
+    catalog_stream.merge_uploads(first, 0, state, cat)
+    catalog_stream.merge_uploads(second.limit(20), 1, state, cat)
+    catalog_stream.merge_uploads(second, 1, state, cat)
+    assert_same(spark_rows(catalog_stream.read_catalog(spark, cat)),
+                spark_rows(reports.package_catalog(spark, sf001)))
+
+
 def test_usage_event_stream(spark, sf001):
     source, sink, ckpt = _dirs("src", "sink", "ckpt")
-    _replay(base.table(spark, sf001, "page_requests"), source,
-            lambda: events_stream.start_usage_events(spark, source, sink, ckpt))
+    _arrive(base.table(spark, sf001, "page_requests"), source,
+            lambda: events_stream.start_usage_events(spark, source, sink, ckpt, 2))
     got = events_stream.read_usage_events(spark, sink).drop("request_id")
     want = requests.package_requested_events(spark, sf001).drop("request_id")
     assert_same(spark_rows(got), spark_rows(want))
 
 
-def test_late_rows_follow_the_watermark_rule(spark, sf001):
-    import datetime as dt
-    from collections import Counter
-
-    source, progress, drops, ckpt = _dirs("src", "progress", "drops", "ckpt")
-    events = base.events(spark, sf001).withColumn("_pos", F.monotonically_increasing_id())
-    cuts = events.approxQuantile("_pos", [1 / 3, 2 / 3], 0.0)
-    parts = [events.where(F.col("_pos") <= cuts[0]),
-             events.where((F.col("_pos") > cuts[0]) & (F.col("_pos") <= cuts[1])),
-             events.where(F.col("_pos") > cuts[1])]
-    parts = [p.drop("_pos") for p in parts]
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(source)
-        late_stream.start_late_drop_counts(spark, source, progress, drops, ckpt).awaitTermination()
-    want = Counter()
-    newest = None
-    for part in parts:
-        ts = [t.to_pydatetime().replace(tzinfo=None) for t in part.toPandas()["timestamp"]]
-        if newest is not None:
-            watermark = newest - dt.timedelta(days=7)
-            for t in ts:
-                monday = t.date() - dt.timedelta(days=t.weekday())
-                if dt.datetime.combine(monday + dt.timedelta(days=7), dt.time()) <= watermark:
-                    want[(monday,)] += 1
-        newest = max([newest] + ts) if newest is not None else max(ts)
-    got = Counter({(r["week"],): r["dropped"] for r in late_stream.read_late_drop_counts(spark, drops).collect()})
-    assert got == want
+def test_late_rows_are_those_the_engine_drops(spark):
+    """Made-up events in four files, read one a batch: after March, January is closed but the week before is not."""
+    source, counts, ckpt = _dirs("src", "counts", "ckpt")
+    arrivals = [["2024-01-02", "2024-01-03"], ["2024-03-13"], ["2024-01-04", "2024-03-05"], ["2024-01-05", "2024-03-14"]]
+    for days in arrivals:
+        rows = [(dt.datetime.fromisoformat(day),) for day in days]
+        events = spark.createDataFrame(rows, "timestamp timestamp")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DOWNLOAD_EVENTS.fields[1:]]
+        events.select("timestamp", *missing).coalesce(1).write.mode("append").parquet(source)
+        late_stream.start_watermarked_counts(spark, source, counts, ckpt).awaitTermination()
+    got = late_stream.late_drop_counts(spark.read.parquet(source), counts).collect()
+    assert [tuple(row) for row in got] == [(dt.date(2024, 1, 1), 2)]

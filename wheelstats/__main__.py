@@ -55,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     syn.add_argument("--start-date", required=True)
     syn.add_argument("--end-date", required=True)
     syn.add_argument("--as-of")
+    syn.add_argument("--catalog", help="stored catalogue table (built anew without it)")
+    syn.add_argument("--metrics", help="stored weekly metrics table (computed anew without it)")
     syn.add_argument("--catalog-root", required=True, help="serving catalogue snapshot store")
     syn.add_argument("--metrics-root", required=True, help="serving metrics snapshot store")
 
@@ -64,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--start-date", required=True)
     pub.add_argument("--end-date", required=True)
     pub.add_argument("--as-of")
+    pub.add_argument("--metrics", help="stored weekly metrics table (computed anew without it)")
     pub.add_argument("--public-base", required=True)
     return p
 
@@ -91,10 +94,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "sync":
         sync.sync(spark, args.data, args.what, start_date=args.start_date,
                   end_date=args.end_date, as_of=as_of, catalog_root=args.catalog_root,
-                  metrics_root=args.metrics_root)
+                  metrics_root=args.metrics_root, catalog_table=args.catalog,
+                  metrics_table=args.metrics)
     elif args.command == "publish":
         publish.publish(spark, args.data, args.root, args.start_date, args.end_date, as_of,
-                        args.public_base)
+                        args.public_base, args.metrics)
     return 0
 
 

@@ -1,7 +1,7 @@
 """The package catalogue: one row per package from the upload metadata.
 
-Each step is a grouped aggregation rather than a ranking window.  A hash
-aggregate combines rows map-side before the shuffle, so a package with a huge
+Each step is a grouped aggregation rather than a ranking window.  It
+combines rows map-side before the shuffle, so a package with a huge
 number of uploads costs no more than its number of versions, and no task ever
 has to hold a whole package's rows.
 

@@ -24,7 +24,7 @@ from wheelstats.functions.dates import (
 from wheelstats.functions.text import normalize_name
 from wheelstats.functions.urls import ERROR_SHOW_PERCENTAGE, ERROR_TIME_RANGE, encode_state, with_state
 from wheelstats.operators.compare import axis_expr, measure_expr, share_expr
-from wheelstats.session import keep_rows
+from wheelstats.session import keep_rows, stored
 
 EVENT_NAME = "package_requested"
 EVENT_DISTINCT_ID = "server"
@@ -106,20 +106,27 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 def _series_for_requests(resolved: DataFrame, metrics: DataFrame, clock: Column,
                          floor: dt.date) -> DataFrame:
-    """Join each valid request's distinct packages to the served weeks of
-    its window and add the share per request and week."""
-    # Invalid requests carry an empty list, so the explode drops them.
-    wanted = with_row_id(resolved).select(
-        "_row",
-        "request_id",
-        "requested_at",
-        "_range",
-        "_flag",
-        # Never null for a valid request; declaring it non-null keeps the join's
-        # inferred null check from being pushed into the URL decoding.
-        F.coalesce(week_start(lookback_start("_range", clock, floor)), F.lit(floor)).alias("_start"),
-        week_start(clock).alias("_end"),
-        F.explode(F.when(F.col("_error").isNull(), F.array_distinct("_packages"))).alias("package"),
+    """The series of every valid request: its packages' served weeks in its
+    window, with each one's share of the week.
+
+    Requests for the same packages and window share one series, which is
+    worked out once and then joined to all of them.
+    """
+    series_key = ["_set", "_start", "_end"]
+    wanted = stored(
+        keep_rows(
+            resolved.select(
+                "request_id",
+                "requested_at",
+                "_range",
+                "_flag",
+                F.coalesce(week_start(lookback_start("_range", clock, floor)), F.lit(floor)).alias("_start"),
+                week_start(clock).alias("_end"),
+                F.array_sort(F.array_distinct("_packages")).alias("_set"),
+                "_error",
+            ),
+            F.col("_error").isNull(),
+        )
     )
     served = metrics.select(
         F.col("package_name").alias("package"),
@@ -128,15 +135,12 @@ def _series_for_requests(resolved: DataFrame, metrics: DataFrame, clock: Column,
         "cumulative_downloads",
         "weeks_since_first_distribution",
     )
-    joined = wanted.join(
-        served,
-        (wanted["package"] == served["package"])
-        & (served["week"] >= wanted["_start"])
-        & (served["week"] < wanted["_end"]),
-        "inner",
-    ).drop(served["package"])
-    total = F.sum("downloads").over(Window.partitionBy("_row", "week"))
-    return joined.withColumn("percentage_of_total_downloads", share_expr(F.col("downloads"), total))
+    each = wanted.select(series_key).distinct().withColumn("package", F.explode("_set"))
+    inside = (F.col("week") >= F.col("_start")) & (F.col("week") < F.col("_end"))
+    series = each.join(served, "package").where(inside)
+    total = F.sum("downloads").over(Window.partitionBy(*series_key, "week"))
+    series = series.withColumn("percentage_of_total_downloads", share_expr(F.col("downloads"), total))
+    return wanted.join(series, series_key)
 
 
 def compare_requests(requests: DataFrame, metrics: DataFrame,

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from wheelstats.functions.text import like_prefix, literal_head, normalize_name
 from wheelstats.session import keep_rows
 
-# Candidate names are found by an equi-join on up to this many leading
-# literal characters of the prefix; the full LIKE then filters exactly.
-PREFIX_KEY_LENGTH = 3
-
 
 def search_packages(catalog: DataFrame, prefix: str, k: int = 10,
                     literal: bool = False) -> DataFrame:
@@ -32,40 +28,42 @@ def search_packages(catalog: DataFrame, prefix: str, k: int = 10,
 
 
 def search_requests(searches: DataFrame, catalog: DataFrame, k: int = 10,
-                    literal: bool = False) -> DataFrame:
+                    literal: bool = False, parts: int = 16) -> DataFrame:
     """The first ``k`` matching names of every logged search.
 
     Searches are reduced to their distinct normalised prefixes first, so a
     prefix typed by many users is matched once.  Candidates come from an
-    equi-join on the prefix's leading literal characters (up to
-    ``PREFIX_KEY_LENGTH``) against the same-length leading characters of the
-    names, then the exact pattern filters them and a per-prefix top-k keeps
-    ``k`` names.  The matches are joined back to the searches by prefix.
+    equi-join on the whole literal start of the prefix, and the exact pattern
+    filters them.  The catalogue is dealt into ``parts`` by name: each part
+    gives its first ``k`` names, the first ``k`` of these are the result.  So
+    the names that a short or wildcard prefix meets are spread over tasks.
     """
     typed = keep_rows(
         searches.select("search_id", normalize_name("term").alias("prefix")),
         F.col("prefix") != F.lit(""),
     )
-    prefixes = typed.select("prefix").distinct()
-    head = F.substring(literal_head("prefix") if not literal else F.col("prefix"), 1, PREFIX_KEY_LENGTH)
-    prefixes = prefixes.select(
+    head = F.col("prefix") if literal else literal_head("prefix")
+    prefixes = typed.select("prefix").distinct().select(
         "prefix",
         like_prefix("prefix", literal).alias("pattern"),
-        head.alias("key"),
-        F.length(head).alias("key_length"),
+        head.alias("start"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
     )
-    names = catalog.select("package_name", "package_summary").where(F.col("package_name").isNotNull())
-    keyed = names.select(
+    names = catalog.select("package_name").where(F.col("package_name").isNotNull()).distinct()
+    starts = names.select(
         "package_name",
-        "package_summary",
-        F.explode(F.sequence(F.lit(0), F.least(F.length("package_name"), F.lit(PREFIX_KEY_LENGTH))))
-        .alias("key_length"),
-    ).withColumn("key", F.substring("package_name", 1, F.col("key_length")))
-    candidates = prefixes.join(keyed, ["key_length", "key"], "inner").where(
-        F.expr("package_name like pattern")
+        F.pmod(F.xxhash64("package_name"), F.lit(parts)).cast("int").alias("part"),
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), F.length("package_name")), lambda n: F.left(F.col("package_name"), n)
+            )
+        ).alias("start"),
+    )
+    found = prefixes.join(starts, ["start", "part"]).where(F.expr("package_name like pattern"))
+    for group in (["prefix", "part"], ["prefix"]):
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("package_name"))
+        found = found.withColumn("_rank", first).where(F.col("_rank") <= k)
+    matches = found.select("prefix", "package_name").join(
+        catalog.select("package_name", "package_summary"), "package_name"
     )
-    ranked = candidates.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("prefix").orderBy("package_name"))
-    ).where(F.col("_rank") <= k)
-    matches = ranked.select("prefix", "package_name", "package_summary")
-    return typed.join(matches, "prefix", "inner").select("search_id", "package_name", "package_summary")
+    return typed.join(matches, "prefix").select("search_id", "package_name", "package_summary")

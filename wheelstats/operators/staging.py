@@ -31,26 +31,16 @@ def stage_distributions(raw: DataFrame) -> DataFrame:
     return raw.select(cols)
 
 
-# Lists up to this long become an IN predicate that reaches the Parquet scan;
-# longer ones a broadcast semi-join (their size is known before the job runs).
-IN_LIST_LIMIT = 1000
-
-
 def filter_allow_list(events: DataFrame, names: Iterable[str] | None = None,
                       column: str = "project") -> DataFrame:
     """Keep events of the listed packages (exact spelling); ``None`` keeps all.
 
-    A null project never matches.  A short list is an ``IN`` predicate that
-    Parquet uses for row-group skipping; a long one is joined as a broadcast
-    ``left_semi`` relation.
+    A null project never matches.  The list is an ``IN`` predicate, which the
+    Parquet scan uses to skip row groups.
     """
     if names is None:
         return events
-    names = sorted({n for n in names if n is not None})
-    if len(names) <= IN_LIST_LIMIT:
-        return events.where(F.col(column).isin(names))
-    allowed = events.sparkSession.createDataFrame([(n,) for n in names], "_allowed string")
-    return events.join(F.broadcast(allowed), F.col(column) == F.col("_allowed"), "left_semi")
+    return events.where(F.col(column).isin(sorted({n for n in names if n is not None})))
 
 
 def load_weeks(

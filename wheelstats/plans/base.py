@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wheelstats import schemas
 from wheelstats.operators.catalog import package_catalog
 from wheelstats.operators.counts import weekly_downloads
 from wheelstats.operators.metrics import weekly_metrics
 from wheelstats.operators.staging import stage_distributions
-from wheelstats.session import use_utc
+from wheelstats.session import stored, use_utc
 from wheelstats.sources import tables
 
 
@@ -41,11 +42,18 @@ def stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest week overall); materialising the small counts table means the
     large event table is scanned once.
     """
-    return counts(spark, data_dir).checkpoint(eager=True)
+    return stored(counts(spark, data_dir))
 
 
-def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly metrics over the whole history."""
+def metrics(spark: SparkSession, data_dir: str, stored_table: str | None = None) -> DataFrame:
+    """Weekly metrics over the whole history.
+
+    With ``stored_table``, the finished metrics table there is read; otherwise
+    they are computed from the raw tables.
+    """
+    if stored_table:
+        use_utc(spark)
+        return spark.read.parquet(stored_table).select(*schemas.METRIC_COLUMNS)
     return weekly_metrics(stored_counts(spark, data_dir), catalog(spark, data_dir))
 
 

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wheelstats import schemas
+from wheelstats.functions.dates import monday_of, parse_instant, timestamp_lit
 from wheelstats.operators import quality
 from wheelstats.operators.catalog import catalog_month, package_catalog
 from wheelstats.operators.counts import week_list, weekly_downloads
 from wheelstats.operators.metrics import weekly_metrics
 from wheelstats.operators.staging import filter_allow_list, filter_week_range, load_weeks
 from wheelstats.plans import base
-from wheelstats.session import new_run_dir, timed, use_utc
+from wheelstats.session import new_run_dir, stored, timed, use_utc
 from wheelstats.sources import sinks
 
 log = logging.getLogger("wheelstats")
@@ -100,12 +101,12 @@ def package_catalog_build(spark: SparkSession, data_dir: str, table: str | None
     with timed("catalogue build", spark):
         catalog = package_catalog(base.staged_distributions(spark, data_dir))
         sinks.write_catalog(catalog_month(catalog), path)
-    stored = read_catalog(spark, path)
-    failures = quality.check_not_null(stored, ["package_name"]).count() + \
-        quality.check_unique(stored, "package_name").count()
+    written = read_catalog(spark, path)
+    failures = quality.check_not_null(written, ["package_name"]).count() + \
+        quality.check_unique(written, "package_name").count()
     if failures:
         log.warning("catalogue tests failed: %d rows", failures)
-    return stored.select(*schemas.CATALOG_COLUMNS)
+    return written.select(*schemas.CATALOG_COLUMNS)
 
 
 CATALOG_TABLE = T.StructType(
@@ -171,9 +172,9 @@ def data_tests(catalog: DataFrame, counts: DataFrame, metrics: DataFrame) -> Dat
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data tests on the catalogue, weekly counts and metrics."""
-    catalog = base.catalog(spark, data_dir)
+    catalog = stored(base.catalog(spark, data_dir))
     counts = base.stored_counts(spark, data_dir)
-    return data_tests(catalog, counts, weekly_metrics(counts, catalog))
+    return data_tests(catalog, counts, stored(weekly_metrics(counts, catalog)))
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, counts_table: str, as_of: str,
@@ -209,19 +210,18 @@ def evolve_schema(spark: SparkSession, data_dir: str, split_week: str = "2024-01
     """
     path = table or new_run_dir(spark, "weekly_counts_evolved")
     ev = base.events(spark, data_dir)
-    split = dt.date.fromisoformat(split_week)
-    week = F.col(WEEK)
-    first = weekly_downloads(ev).where(week < F.lit(split))
-    second = ev.groupBy(
+    # The split is a bound on the raw time, so that it reaches the scan.
+    split = timestamp_lit(parse_instant(monday_of(dt.date.fromisoformat(split_week) + dt.timedelta(days=6)).isoformat()))
+    first = weekly_downloads(ev.where(F.col("timestamp") < split))
+    second = ev.where(F.col("timestamp") >= split).groupBy(
         F.col("project").alias("package_name"),
         F.trunc(F.to_date("timestamp"), "week").alias(WEEK),
     ).agg(
         F.count(F.lit(1)).alias("downloads"),
         F.count_distinct("country_code").alias("distinct_countries"),
-    ).where(week >= F.lit(split))
+    )
     for rows in (first, second):
-        rows.repartition(WEEK).sortWithinPartitions(WEEK, "package_name").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(WEEK).parquet(path)
+        sinks.write_partitions(rows, path, WEEK)
     merged = sinks.read_partitioned(spark, path, merge_schema=True)
     return merged.select("package_name", WEEK, "downloads",
                          F.col("distinct_countries").cast("bigint").alias("distinct_countries"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from wheelstats.functions.dates import parse_date, parse_instant
 from wheelstats.plans import base
-from wheelstats.session import new_run_dir, timed, use_utc
+from wheelstats.session import new_run_dir, stored, timed, use_utc
 from wheelstats.sources import files, sinks
 
 log = logging.getLogger("wheelstats")
@@ -63,7 +63,7 @@ def export_rows(metrics: DataFrame, start_date, end_date, as_of) -> DataFrame:
 
 def publish_weekly_rows(metrics: DataFrame, root: str, start_date, end_date, as_of) -> bool:
     """Export a date range into ``root``; returns whether rows were written."""
-    rows = export_rows(metrics, start_date, end_date, as_of).checkpoint(eager=True)
+    rows = stored(export_rows(metrics, start_date, end_date, as_of))
     if rows.isEmpty():
         log.info("publish: no rows between %s and %s", start_date, end_date)
         return False
@@ -105,11 +105,15 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, data_dir: str, root: str, start_date, end_date, as_of,
-            public_base: str = PUBLIC_BASE) -> None:
-    """The publish program: export the range, then rewrite the manifest."""
+            public_base: str = PUBLIC_BASE, metrics_table: str | None = None) -> None:
+    """The publish program: export the range, then rewrite the manifest.
+
+    ``metrics_table`` names the stored weekly metrics; without it they are
+    computed from the raw tables.
+    """
     use_utc(spark)
     with timed(f"publish {start_date}..{end_date}", spark):
-        publish_weekly_rows(base.metrics(spark, data_dir), root, start_date, end_date, as_of)
+        publish_weekly_rows(base.metrics(spark, data_dir, metrics_table), root, start_date, end_date, as_of)
     with timed("publish manifest", spark):
         publish_manifest_rows(spark, root, public_base)
 
@@ -174,7 +178,20 @@ def order_export(spark: SparkSession, data_dir: str, start_date: str = "2024-11-
     rows = scan_published(spark, root).select(
         "package_name", "week", "file_path", F.col("_metadata.row_index").alias("_row_index")
     )
-    stored = Window.partitionBy("week").orderBy("file_path", "_row_index")
-    return rows.select(
-        "package_name", "week", F.row_number().over(stored).cast("int").alias("position")
+    # A row's place is its place in its file after the rows of the week's earlier files.
+    earlier = Window.partitionBy("week").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("week", "file_path").count()
+    before = sizes.select("file_path", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(before, "file_path").select(
+        "package_name", "week", (F.col("_before") + F.col("_row_index") + 1).cast("int").alias("position")
     )
+
+
+def publish_stored_metrics(spark: SparkSession, data_dir: str, as_of: str = "2025-01-02T06:00:00",
+                           root: str | None = None) -> DataFrame:
+    """Publish every week of the finished metrics table; returns the export read back."""
+    root = root or new_run_dir(spark, "export")
+    metrics = base.table(spark, data_dir, "served_downloads")
+    publish_weekly_rows(metrics, root, "0001-01-01", "9999-12-31", as_of)
+    publish_manifest_rows(spark, root, PUBLIC_BASE)
+    return scan_published(spark, root).drop("file_path")

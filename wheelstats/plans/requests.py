@@ -8,16 +8,13 @@ from wheelstats import schemas
 from wheelstats.operators import requests as req
 from wheelstats.operators import search
 from wheelstats.plans import base
-from wheelstats.session import new_run_dir, spread
+from wheelstats.session import new_run_dir
 from wheelstats.sources import sinks
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A request log, spread over the cluster's cores for per-row decoding.
-
-    Each row gets its id at the scan, before the spreading shuffle.
-    """
-    return spread(req.with_row_id(base.table(spark, data_dir, name)))
+    """A request log whose rows are numbered at the scan, so that repeated rows stay apart."""
+    return req.with_row_id(base.table(spark, data_dir, name))
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from wheelstats.operators import quality
 from wheelstats.operators import sync as ops
 from wheelstats.operators.catalog import package_catalog
 from wheelstats.plans import base
-from wheelstats.plans.build import package_catalog_build
-from wheelstats.session import new_run_dir, timed, use_utc
+from wheelstats.plans.build import package_catalog_build, read_catalog
+from wheelstats.session import new_run_dir, stored, timed, use_utc
 from wheelstats.sources import sinks
 
 log = logging.getLogger("wheelstats")
@@ -70,7 +70,7 @@ def apply_catalog_sync(spark: SparkSession, catalog: DataFrame, root: str, as_of
     are no changes or the load breaks its key or not-null rules.
     """
     target = sinks.read_snapshot(spark, root, schemas.SERVING_CATALOG)
-    changes = ops.catalog_changes(catalog, target, as_of, inclusive).checkpoint(eager=True)
+    changes = stored(ops.catalog_changes(catalog, target, as_of, inclusive))
     if changes.isEmpty():
         log.info("catalogue sync: no changes")
         return False
@@ -88,18 +88,21 @@ def upsert_catalog(spark: SparkSession, data_dir: str, as_of: str = "2025-01-02T
     """Merge the catalogue changes into a new serving-catalogue snapshot."""
     root = seed_snapshot(spark, data_dir, "served_packages", root)
     target = sinks.read_snapshot(spark, root, schemas.SERVING_CATALOG)
-    changes = ops.catalog_changes(base.catalog(spark, data_dir), target, as_of).checkpoint(eager=True)
+    changes = stored(ops.catalog_changes(base.catalog(spark, data_dir), target, as_of))
     if not changes.isEmpty():
         sinks.write_snapshot(ops.upsert_catalog(target, changes), root, "package_name")
     return sinks.read_snapshot(spark, root, schemas.SERVING_CATALOG)
 
 
 def sync_packages(spark: SparkSession, data_dir: str, as_of: str = "2025-01-02T06:00:00",
-                  root: str | None = None) -> DataFrame:
-    """Sync the serving catalogue from a fresh catalogue build."""
+                  root: str | None = None, catalog_table: str | None = None) -> DataFrame:
+    """Sync the serving catalogue from the stored catalogue table, or a fresh build without one."""
     root = seed_snapshot(spark, data_dir, "served_packages", root)
     with timed("sync packages", spark):
-        catalog = package_catalog_build(spark, data_dir)
+        if catalog_table:
+            catalog = read_catalog(spark, catalog_table).select(*schemas.CATALOG_COLUMNS)
+        else:
+            catalog = package_catalog_build(spark, data_dir)
         apply_catalog_sync(spark, catalog, root, as_of)
     return sinks.read_snapshot(spark, root, schemas.SERVING_CATALOG)
 
@@ -139,7 +142,7 @@ def enforce_contract(spark: SparkSession, data_dir: str, start_date: str = "2023
 def apply_metrics_sync(spark: SparkSession, rows: DataFrame, root: str, start: dt.date,
                        end: dt.date) -> bool:
     """Swap an inclusive week range of the serving metrics for ``rows``."""
-    rows = rows.checkpoint(eager=True)
+    rows = stored(rows)
     if rows.isEmpty():
         log.info("metrics sync: no rows, serving copy unchanged")
         return False
@@ -161,7 +164,7 @@ def replace_week_range(spark: SparkSession, data_dir: str, start_date: str = "20
     start, end = ops.snapped_range(start_date, end_date)
     root = seed_snapshot(spark, data_dir, "served_downloads", root)
     rows = ops.extract_metrics(base.metrics(spark, data_dir), start_date, end_date, as_of)
-    rows = rows.checkpoint(eager=True)
+    rows = stored(rows)
     if not rows.isEmpty():
         target = sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
         sinks.write_snapshot(ops.replace_week_range(target, rows, start, end), root, "package_name")
@@ -170,23 +173,26 @@ def replace_week_range(spark: SparkSession, data_dir: str, start_date: str = "20
 
 def sync_downloads(spark: SparkSession, data_dir: str, start_date: str = "2024-08-21",
                    end_date: str = "2024-09-15", as_of: str = "2025-01-02T06:00:00",
-                   root: str | None = None) -> DataFrame:
-    """Sync the serving metrics: validated range swap with fresh metrics."""
+                   root: str | None = None, metrics_table: str | None = None) -> DataFrame:
+    """Sync the serving metrics: validated range swap with the stored metrics
+    table, or with freshly computed metrics without one."""
     start, end = ops.snapped_range(start_date, end_date)
     root = seed_snapshot(spark, data_dir, "served_downloads", root)
     with timed("sync downloads", spark):
-        rows = ops.extract_metrics(base.metrics(spark, data_dir), start_date, end_date, as_of)
+        rows = ops.extract_metrics(base.metrics(spark, data_dir, metrics_table), start_date, end_date, as_of)
         apply_metrics_sync(spark, rows, root, start, end)
     return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
 
 
 def sync(spark: SparkSession, data_dir: str, what: str = "both", *, start_date: str,
          end_date: str, as_of=None, catalog_root: str | None = None,
-         metrics_root: str | None = None) -> dict[str, DataFrame]:
+         metrics_root: str | None = None, catalog_table: str | None = None,
+         metrics_table: str | None = None) -> dict[str, DataFrame]:
     """Entry point of the sync program: ``packages``, ``downloads`` or ``both``.
 
     The roots name the serving snapshot stores; each is seeded from the data
-    folder's serving table the first time.
+    folder's serving table the first time.  The tables name the stored
+    catalogue and weekly metrics, so that no sync counts events again.
     """
     if what not in ("packages", "downloads", "both"):
         raise ValueError(f"unknown sync target {what!r}")
@@ -194,7 +200,8 @@ def sync(spark: SparkSession, data_dir: str, what: str = "both", *, start_date:
     clock = parse_instant(as_of)
     out = {}
     if what in ("packages", "both"):
-        out["packages"] = sync_packages(spark, data_dir, clock, catalog_root)
+        out["packages"] = sync_packages(spark, data_dir, clock, catalog_root, catalog_table)
     if what in ("downloads", "both"):
-        out["downloads"] = sync_downloads(spark, data_dir, start_date, end_date, clock, metrics_root)
+        out["downloads"] = sync_downloads(spark, data_dir, start_date, end_date, clock, metrics_root,
+                                          metrics_table)
     return out

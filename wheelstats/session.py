@@ -69,20 +69,6 @@ def timed(step: str, spark: SparkSession | None = None):
             spark.sparkContext.setJobDescription(None)
 
 
-def spread(df):
-    """Spread a table read as fewer partitions than the cluster has cores.
-
-    Small request logs arrive as one file; their per-row URL decoding is CPU
-    work worth running on every core.  Inputs already split at least as
-    widely as the cluster's parallelism are returned unchanged, so large
-    scans take no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def keep_rows(df, condition):
     """Keep the rows of ``df`` meeting ``condition`` on expensive derived columns.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wheelstats.session import stored
 from wheelstats.sources import files
 
 WEEK = "package_downloaded_week"
@@ -29,30 +30,41 @@ def _data_schema(df: DataFrame, partition: str) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name != partition])
 
 
-def overwrite_weeks(rows: DataFrame, path: str, weeks: Iterable[dt.date],
-                    partition: str = WEEK) -> None:
-    """Replace the listed week partitions of ``path`` with ``rows``.
+def write_partitions(rows: DataFrame, path: str, partition: str, replace: str = "dynamic") -> None:
+    """Write ``rows`` into one folder per value of ``partition``, in name order.
 
-    Rows are clustered one task per week and sorted by package name, so each
-    week folder holds name-ordered files.  Weeks of the list that get no
-    rows end up empty; weeks outside the list are untouched.
+    Rows are dealt out by ranges of partition and package name, so a large
+    partition is written by several tasks and its files still follow one
+    another by name.  ``dynamic`` replaces the partitions that have rows,
+    ``static`` the whole table.
     """
-    weeks = sorted(set(weeks))
-    lo, hi = weeks[0], weeks[-1]
-    spark = rows.sparkSession
-    # Counts of a load are small next to the events: materialise them once in
-    # the shared checkpoint folder, so the write and the list of weeks it
-    # covers read the same rows without recomputing the aggregation.
-    rows = rows.where(F.col(partition).between(F.lit(lo), F.lit(hi))).checkpoint(eager=True)
-    covered = {r[0] for r in rows.select(partition).distinct().collect()}
     (
-        rows.repartition(partition)
+        rows.repartitionByRange(partition, "package_name")
         .sortWithinPartitions(partition, "package_name")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", replace)
         .partitionBy(partition)
         .parquet(path)
     )
+
+
+def overwrite_weeks(rows: DataFrame, path: str, weeks: Iterable[dt.date],
+                    partition: str = WEEK) -> None:
+    """Replace the listed week partitions of ``path`` with ``rows``.
+
+    Weeks of the list that get no rows end up empty; weeks outside the list
+    are untouched, whether ``rows`` has them or not.  An empty list changes
+    nothing.
+    """
+    weeks = sorted(set(weeks))
+    if not weeks:
+        return
+    spark = rows.sparkSession
+    # Counts of a load are small next to the events: stored once, the write
+    # and the list of weeks it covers read them without counting again.
+    rows = stored(rows.where(F.col(partition).isin(weeks)))
+    covered = {r[0] for r in rows.select(partition).distinct().collect()}
+    write_partitions(rows, path, partition)
     on_disk = set(files.list_dirs(spark, path))
     empty = spark.createDataFrame([], _data_schema(rows, partition))
     for w in weeks:
@@ -73,14 +85,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """Rewrite the catalogue, partitioned by month of latest upload and
     sorted by package name within each month's files."""
-    (
-        catalog.repartition("uploaded_month")
-        .sortWithinPartitions("uploaded_month", "package_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("uploaded_month")
-        .parquet(path)
-    )
+    write_partitions(catalog, path, "uploaded_month", "static")
 
 
 # --- immutable snapshots -------------------------------------------------
@@ -125,15 +130,8 @@ MANIFEST = "manifest.parquet"
 
 def write_export(rows: DataFrame, root: str) -> None:
     """Write export rows into ``week=YYYY-MM-DD`` folders, replacing only
-    the weeks present; each week's file is ordered by package name."""
-    (
-        rows.repartition(EXPORT_PARTITION)
-        .sortWithinPartitions(EXPORT_PARTITION, "package_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EXPORT_PARTITION)
-        .parquet(root)
-    )
+    the weeks present; each week's files are ordered by package name."""
+    write_partitions(rows, root, EXPORT_PARTITION)
 
 
 def scan_published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -1,14 +1,10 @@
 """Weekly download counts maintained from a stream of download events.
 
 Rows may arrive any time after their event time, so no row is ever dropped
-as late.  Each micro-batch is counted on its own (a partial, map-side
-combined aggregation) and added to a running-total state table partitioned
-by week.  Every state row of a week carries the id of the last batch added
-to it, so a batch replayed after a failure skips the weeks it already
-updated and adds itself to the rest; a week's totals and its mark are
-replaced together when its partition is rewritten.  The touched weeks of the
-counts table are then copied from the state.  A batch reads one state
-partition per week it touches, however long the stream has run.
+as late.  Each micro-batch is counted on its own and its counts go into
+folders of their own below the weeks they belong to; the table's totals are
+the sums over all batches.  No stored count is ever changed: a batch that was
+stopped while it wrote is written again whole, and everything older stays.
 """
 
 from __future__ import annotations
@@ -21,48 +17,46 @@ from pyspark.sql.streaming import StreamingQuery
 from wheelstats import schemas
 from wheelstats.operators.counts import weekly_downloads
 from wheelstats.session import use_utc
-from wheelstats.sources import files, sinks
+from wheelstats.sources import files
 
 WEEK = "package_downloaded_week"
-BATCH = "last_batch"
+BATCH = "batch"
 
-# Running totals per (package, week) and the last batch added to the week.
-STATE = T.StructType(list(schemas.WEEKLY_COUNTS.fields) + [T.StructField(BATCH, T.LongType())])
+TABLE = T.StructType(list(schemas.WEEKLY_COUNTS.fields) + [T.StructField(BATCH, T.LongType())])
 
 
-def merge_batch_counts(batch: DataFrame, batch_id: int, table: str, state: str) -> None:
-    """Add one batch's counts to the state and refresh the weeks it touched."""
-    spark = batch.sparkSession
-    counts = weekly_downloads(batch).checkpoint(eager=True)
-    weeks = sorted(r[0] for r in counts.select(WEEK).distinct().collect())
-    if not weeks:
-        return
-    stored = None
-    todo = weeks
-    if files.exists(spark, state):
-        stored = spark.read.schema(STATE).parquet(state).where(F.col(WEEK).isin(weeks))
-        done = {r[0] for r in stored.where(F.col(BATCH) >= F.lit(batch_id)).select(WEEK).distinct().collect()}
-        todo = [w for w in weeks if w not in done]
-    if todo:
-        fresh = counts.where(F.col(WEEK).isin(todo)).select("package_name", WEEK, "downloads")
-        if stored is not None:
-            fresh = fresh.unionByName(
-                stored.where(F.col(WEEK).isin(todo)).select("package_name", WEEK, "downloads")
-            )
-        totals = fresh.groupBy("package_name", WEEK).agg(
-            F.sum("downloads").cast("bigint").alias("downloads")
-        ).withColumn(BATCH, F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-        (
-            totals.repartition(WEEK).sortWithinPartitions(WEEK, "package_name")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(WEEK).parquet(state)
-        )
-    current = spark.read.schema(STATE).parquet(state).where(F.col(WEEK).isin(weeks))
-    sinks.overwrite_weeks(current.select("package_name", WEEK, "downloads"), table, weeks)
+def add_batch_counts(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store one batch's counts; storing it again replaces them."""
+    counts = weekly_downloads(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    (
+        counts.repartitionByRange(WEEK, "package_name").sortWithinPartitions(WEEK, BATCH, "package_name")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(WEEK, BATCH).parquet(table)
+    )
+
+
+def read_streamed_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Downloads per package and week over all batches stored so far."""
+    if not files.exists(spark, table):
+        return spark.createDataFrame([], schemas.WEEKLY_COUNTS)
+    return spark.read.schema(TABLE).parquet(table).groupBy("package_name", WEEK).agg(
+        F.sum("downloads").alias("downloads")
+    )
+
+
+def compact_counts(spark: SparkSession, table: str, target: str, last_batch: int) -> None:
+    """Write a stopped stream's totals to a new table, as one batch.
+
+    A stream of many small batches leaves many small files; restart it on
+    ``target`` with the same progress folder.
+    """
+    totals = read_streamed_counts(spark, table).withColumn(BATCH, F.lit(last_batch).cast("bigint"))
+    totals.repartitionByRange(WEEK, "package_name").sortWithinPartitions(WEEK, BATCH, "package_name").write \
+        .mode("errorifexists").partitionBy(WEEK, BATCH).parquet(target)
 
 
-def start_weekly_downloads(spark: SparkSession, source: str, table: str, state: str,
-                           checkpoint: str, max_files_per_trigger: int | None = None,
+def start_weekly_downloads(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Start the counting stream over the Parquet files arriving in ``source``."""
     use_utc(spark)
@@ -73,7 +67,7 @@ def start_weekly_downloads(spark: SparkSession, source: str, table: str, state:
     writer = (
         events.writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_batch_counts(batch, batch_id, table, state))
+        .foreachBatch(lambda batch, batch_id: add_batch_counts(batch, batch_id, table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
