@@ -192,6 +192,6 @@ def publish_stored_metrics(spark: SparkSession, data_dir: str, as_of: str = "202
     """Publish every week of the finished metrics table; returns the export read back."""
     root = root or new_run_dir(spark, "export")
     metrics = base.table(spark, data_dir, "served_downloads")
-    publish_weekly_rows(metrics, root, "0001-01-01", "9999-12-31", as_of)
+    publish_weekly_rows(metrics, root, "1900-01-01", "9999-12-31", as_of)
     publish_manifest_rows(spark, root, PUBLIC_BASE)
     return scan_published(spark, root).drop("file_path")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheelstats.functions.dates import parse_instant, timestamp_lit
 from wheelstats.operators import catalog as cat
 from wheelstats.operators import metrics as met
-from wheelstats.operators import quality, stats
+from wheelstats.operators import insights, quality, stats
+from wheelstats.operators import counts as cnt
 from wheelstats.operators.counts import week_spine as spine
 from wheelstats.plans import base
 from wheelstats.session import use_utc
@@ -192,3 +196,33 @@ def country_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def python_version_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per package and week, downloads by Python minor version."""
     return stats.python_version_downloads(base.events(spark, data_dir))
+
+
+def growth_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical total downloads by week of life."""
+    counts = base.stored_counts(spark, data_dir)
+    return insights.growth_by_age(met.weekly_metrics(counts, base.catalog(spark, data_dir)), counts)
+
+
+def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly users move to each new release."""
+    return insights.release_adoption(base.events(spark, data_dir), base.table(spark, data_dir, "distributions"))
+
+
+def download_forecast(spark: SparkSession, data_dir: str, first_week: str = "2024-12-02") -> DataFrame:
+    """Weekly downloads of every package expected in the four weeks from ``first_week``."""
+    first = dt.date.fromisoformat(first_week)
+    events = base.events(spark, data_dir).where(F.col("timestamp") < timestamp_lit(parse_instant(first_week)))
+    return insights.download_forecast(cnt.weekly_downloads(events), first)
+
+
+def packages_compared_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which packages visitors compare with each other."""
+    return insights.packages_compared_together(base.table(spark, data_dir, "page_requests"))
+
+
+def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Package names that visitors sought in vain, with the closest served names."""
+    return insights.unknown_name_suggestions(
+        *[base.table(spark, data_dir, name) for name in ("page_requests", "package_edits", "served_packages")]
+    )

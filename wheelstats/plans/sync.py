@@ -18,8 +18,9 @@ from wheelstats.functions.dates import parse_instant, timestamp_lit
 from wheelstats.operators import quality
 from wheelstats.operators import sync as ops
 from wheelstats.operators.catalog import package_catalog
+from wheelstats.operators.metrics import weekly_metrics
 from wheelstats.plans import base
-from wheelstats.plans.build import package_catalog_build, read_catalog
+from wheelstats.plans.build import package_catalog_build, read_catalog, read_counts
 from wheelstats.session import new_run_dir, stored, timed, use_utc
 from wheelstats.sources import sinks
 
@@ -184,6 +185,25 @@ def sync_downloads(spark: SparkSession, data_dir: str, start_date: str = "2024-0
     return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
 
 
+def resync_after_backfill(spark: SparkSession, counts_table: str, catalog: DataFrame, root: str,
+                          first_week: dt.date, as_of) -> DataFrame:
+    """Refresh the serving metrics after weeks from ``first_week`` on were loaded again.
+
+    Running totals depend on every earlier week, so all served weeks from the
+    first reloaded one are replaced, in one snapshot.  If no stored week is
+    earlier, origin weeks may have moved, and every served week is replaced.
+    Rows without an origin week can't be served and are left out.
+    """
+    counts = read_counts(spark, counts_table)
+    first, last = counts.agg(F.min("package_downloaded_week"), F.max("package_downloaded_week")).first()
+    if first_week <= first:
+        first_week = dt.date(1900, 1, 1)
+    rows = weekly_metrics(counts, catalog).where(F.col("first_distribution_week").isNotNull())
+    rows = ops.extract_metrics(rows, first_week, dt.date(9999, 12, 27), as_of)
+    apply_metrics_sync(spark, rows, root, first_week, dt.date(9999, 12, 27))
+    return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
+
+
 def sync(spark: SparkSession, data_dir: str, what: str = "both", *, start_date: str,
          end_date: str, as_of=None, catalog_root: str | None = None,
          metrics_root: str | None = None, catalog_table: str | None = None,
