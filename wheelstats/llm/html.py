@@ -29,6 +29,7 @@ PART = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+CLASS = re.compile(r"\bclass\s*=\s*[\"']?\s*([^\s\"'>]+)", re.IGNORECASE)
 #: Elements that end a block of text; those in the first line also hold blocks.
 HOLDERS = set("html head body div section article main nav header footer aside form table ul ol dl figure details".split())
 BLOCKS = HOLDERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody blockquote pre hr address figcaption caption fieldset summary title option".split())
@@ -91,8 +92,9 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
         names = " ".join(a or b or c for a, b, c in NAMES.findall(part["more"])) if part["more"] else ""
         inside = any(f"/{name}" in path for name in ARTICLES)
         aside = aside or tag in ASIDE or tag in HEADERS and not inside or bool(names and ASIDE_NAMES.search(names))
-        if tag in HOLDERS:
-            name = re.sub(r"\d+", "", names.split()[0]) if names.split() else ""
+        if tag in HOLDERS and tag != "html":
+            name = CLASS.search(part["more"])
+            name = re.sub(r"\d+", "", name[1]) if name else ""
             path = f"{path}/{tag}" + (f".{name}" if name else "")
         if tag not in VOID:
             stack.append((tag, path, aside))

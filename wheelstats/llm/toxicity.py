@@ -164,7 +164,7 @@ def fit(
     chance = posterior(patterns, counts, known)
     # The table has one row for each vote pattern, 2 ** voters at most.
     table = F.create_map(*[F.lit(x) for n, p in zip(numbers.tolist(), chance.tolist(), strict=True) for x in (n, p)])
-    judged = cast.select("at", F.coalesce(table[F.col("votes")], F.lit(0.0)).alias("chance")).distinct()
+    judged = cast.groupBy("at").agg(F.max(F.coalesce("label", table[F.col("votes")])).alias("chance"))
     picked = spread_sample(judged, F.col("at"), F.col("chance") >= 0.5, sample)
 
     @F.arrow_udf("array<string>")

@@ -140,7 +140,7 @@ def write_shards(
     def slot(number: pa.Array) -> pa.Array:
         return pa.array(permute(number.to_numpy(), count, key))
 
-    before = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]) if starts else F.lit(None)
+    before = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]) if starts else F.lit(None).cast("map<bigint,bigint>")
     parts = placed.select(
         "part",
         "doc_id",
