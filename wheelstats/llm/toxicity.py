@@ -1,10 +1,11 @@
 """A toxicity classifier trained by weak supervision.
 
-Lexicons and patterns each cast a vote on a text. A generative model of the
+Lexicons and patterns each cast a vote on a text; some of the lexicons are made
+of the words that tell labelled toxic texts from clean ones. A generative model of the
 votes estimates how often each voter speaks up on toxic and on clean text, and
 which voters go together, from the votes on all texts; known labels count where
 there are any. The votes' posterior then labels texts for a linear
-classifier, which also learns words that no voter knows.
+classifier, which also learns words that keep company with the voters'.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +26,19 @@ from wheelstats.session import stored
 #: Insults by what they attack, in English, German, French and Spanish.
 LEXICONS = {
     "wits": "idiot idiots idiotic moron morons stupid dumb imbecile cretin dimwit halfwit dummkopf blöd trottel imbécile crétin débile estúpido estúpida idiota tonto",
-    "worth": "worthless useless loser losers pathetic failure nobody wertlos versager erbärmlich minable nul inútil fracasado patético",
+    "worth": "worthless useless loser losers pathetic failure nobody wertlos versager erbärmlich minable inútil fracasado patético",
     "filth": "trash garbage scum filth filthy vermin dirt abschaum dreck müll ordure racaille déchet basura escoria asqueroso",
-    "disgust": "disgusting revolting repulsive gross vile nasty ekelhaft widerlich dégoûtant répugnant repugnante",
+    "disgust": "disgusting revolting repulsive nasty ekelhaft widerlich dégoûtant répugnant repugnante",
     "mockery": "clown clowns joke fool fools buffoon freak weirdo narr witzfigur bouffon guignol payaso bufón",
-    "abuse": "bastard bitch slut whore asshole fuck fucking shit crap dick hure arschloch scheiße salope connard merde puta mierda cabrón",
+    "abuse": "bastard bitch slut whore asshole fuck fucking shit crap hure arschloch scheiße salope connard merde puta mierda cabrón",
 }
 PATTERNS = {
     "threat": r"\b(?:kill|hurt|hang|shoot) (?:you|yourself|them all)\b|\b(?:go|hope you) die\b|\bcrève\b|\bstirb\b|\bmuérete\b",
     "contempt": r"\bshut up\b|\bget lost\b|\bi hate you\b|\bhalt die klappe\b|\bta gueule\b|\bcállate\b",
 }
-VOTERS = [*LEXICONS, *PATTERNS]
+#: Lexicons that the words learnt from labels are dealt into.
+LEARNT = 4
+VOTERS = len(LEXICONS) + len(PATTERNS) + LEARNT
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -42,13 +46,14 @@ def words(text: str) -> set[str]:
     return set(WORDS.findall(text.lower()))
 
 
-def votes(text: Column | str) -> Column:
+def votes(text: Column | str, learnt: list[str]) -> Column:
     """The voters that speak up on each whole text, as one bit each."""
+    lexicons = [voter.split() for voter in LEXICONS.values()] + [learnt[k::LEARNT] for k in range(LEARNT)]
 
     @F.arrow_udf("int")
     def ballot(text: pa.Array) -> pa.Array:
-        known = {word: 1 << k for k, voter in enumerate(LEXICONS.values()) for word in voter.split()}
-        patterns = [(re.compile(p), 1 << k) for k, p in enumerate(PATTERNS.values(), len(LEXICONS))]
+        known = {word: 1 << k for k, lexicon in enumerate(lexicons) for word in lexicon}
+        patterns = [(re.compile(p), 1 << k) for k, p in enumerate(PATTERNS.values(), len(lexicons))]
         out = []
         for part in slices(text):
             for one in texts(part):
@@ -70,7 +75,8 @@ def posterior(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, round
     texts have it, ``known`` how many of these are labelled clean and toxic.
     Expectation maximisation starts from "any vote means toxic". Voters whose
     votes still go together within a class are then taken as one voter with
-    joint outcomes, and the estimate starts again.
+    joint outcomes, and the estimate starts again. In the end the labels known
+    for a pattern correct its estimate, which weighs as much as five of them.
     """
     groups = [[voter] for voter in range(patterns.shape[1])]
     free = counts - known.sum(axis=1)
@@ -91,7 +97,7 @@ def posterior(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, round
         sides = np.stack([free * (1 - toxic) + known[:, 0], free * toxic + known[:, 1]])
         linked = correlated(patterns, sides, groups)
         if linked is None:
-            return toxic
+            return (5 * toxic + known[:, 1]) / (5 + known.sum(axis=1))
         a, b = linked
         groups = [group for k, group in enumerate(groups) if k not in linked] + [groups[a] + groups[b]]
 
@@ -137,60 +143,88 @@ class Model:
         return toxicity(text)
 
 
+def found(text: Column | str) -> Column:
+    """The distinct words of each whole text, in order."""
+
+    @F.arrow_udf("array<string>")
+    def distinct_words(text: pa.Array) -> pa.Array:
+        rows = [sorted(words(one)) for part in slices(text) for one in texts(part)]
+        return pa.array(rows, pa.list_(pa.string()))
+
+    return distinct_words(text)
+
+
+def examples(documents: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The words of the ``chosen`` documents (``key``, ``toxic``), one of each group of near copies.
+
+    Near copies nearly always share their three longest words, unrelated texts hardly ever.
+    ``chosen`` is a sample of bounded size, so every task gets all of it.
+    """
+    rows = documents.join(F.broadcast(chosen), key).select("toxic", found("text").alias("words"))
+    by_length = F.transform("words", lambda word: F.struct((-F.length(word)).alias("n"), word.alias("word")))
+    rows = rows.withColumn("longest", F.xxhash64(F.slice(F.sort_array(by_length), 1, 3)))
+    return stored(rows.groupBy("longest").agg(F.min_by(F.struct("toxic", "words"), F.xxhash64("words")).alias("row")).select("row.*"))
+
+
+def telling_words(rows: DataFrame, most: int, evidence: float, purity: float = 0.0) -> list[str]:
+    """At most ``most`` words by how well they tell toxic rows from clean ones.
+
+    ``evidence`` is the least log-likelihood ratio, ``purity`` the least share of a word's rows that are toxic.
+    """
+    totals = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return []
+    counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
+    counts = counts.agg(F.count_if("toxic").cast("double").alias("a"), F.count("*").cast("double").alias("n"))
+    share, clean = totals[True] / (totals[True] + totals[False]), F.col("n") - F.col("a")
+    gain = F.col("a") * F.log((F.col("a") + 1e-9) / (F.col("n") * share)) + clean * F.log(
+        (clean + 1e-9) / (F.col("n") * (1 - share))
+    )
+    telling = counts.withColumn("gain", 2 * gain).filter((F.col("gain") >= evidence) & (F.col("a") >= purity * F.col("n")))
+    return [row["word"] for row in telling.orderBy(F.desc("gain"), "word").limit(most).collect()]
+
+
 def fit(
-    documents: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary: int = 4096, evidence: float = 40.0
+    documents: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary: int = 4096, evidence: float = 25.0
 ) -> Model:
     """Fits the classifier to ``documents`` (doc_id, text), of which ``labels`` (doc_id, label) marks some.
 
-    The votes of all documents count. The linear model sees at most ``sample``
-    documents, half of either posterior class, and the at most ``vocabulary``
-    words that tell these classes apart with a log-likelihood ratio of
-    ``evidence`` or more. Labels other than 0 and 1 and unmatched ones don't
-    count; an id labelled both ways counts as toxic. Without documents of both
-    classes every text scores as clean.
+    The votes of all documents count. Words are learnt from at most ``sample``
+    labelled documents and the linear model from at most ``sample`` documents,
+    half of either class each time; near copies count once. ``vocabulary`` and
+    ``evidence`` bound the words that either step picks. Labels other than 0 and 1
+    and unmatched ones don't count; an id labelled both ways counts as toxic.
+    Without documents of both classes every text scores as clean.
     """
     marks = labels.filter("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    cast = documents.select("doc_id", F.xxhash64("text").alias("at"), votes("text").alias("votes"))
+    marked = spread_sample(marks, F.xxhash64("doc_id"), F.col("label") == 1, sample)
+    marked = examples(documents, marked.select("doc_id", (F.col("label") == 1).alias("toxic")), "doc_id")
+    learnt = telling_words(marked, vocabulary, evidence, purity=0.8)
+    cast = documents.select("doc_id", F.xxhash64("text").alias("at"), votes("text", learnt).alias("votes"))
     cast = stored(cast.join(marks, "doc_id", "left"))
     tally = cast.groupBy("votes", "label").count().toPandas()
     if tally.empty:
         return Model({}, -1.0)
     numbers, place = np.unique(tally["votes"], return_inverse=True)
-    patterns = numbers[:, None] >> np.arange(len(VOTERS)) & 1
+    patterns = numbers[:, None] >> np.arange(VOTERS) & 1
     counts, known = np.zeros(len(numbers)), np.zeros((len(numbers), 2))
     np.add.at(counts, place, tally["count"])
     sure = tally["label"].notna().to_numpy()
     np.add.at(known, (place[sure], tally["label"][sure].astype(int)), tally["count"][sure])
     chance = posterior(patterns, counts, known)
-    # The table has one row for each vote pattern, 2 ** voters at most.
-    table = F.create_map(*[F.lit(x) for n, p in zip(numbers.tolist(), chance.tolist(), strict=True) for x in (n, p)])
-    judged = cast.groupBy("at").agg(F.max(F.coalesce("label", table[F.col("votes")])).alias("chance"))
+    # One row for each vote pattern, 2 ** voters at most.
+    table = pd.DataFrame({"votes": numbers, "chance": chance})
+    table = documents.sparkSession.createDataFrame(table, "votes int, chance double")
+    judged = cast.select("at", "votes").distinct().join(F.broadcast(table), "votes")
     picked = spread_sample(judged, F.col("at"), F.col("chance") >= 0.5, sample)
-
-    @F.arrow_udf("array<string>")
-    def found(text: pa.Array) -> pa.Array:
-        rows = [sorted(words(one)) for part in slices(text) for one in texts(part)]
-        return pa.array(rows, pa.list_(pa.string()))
-
-    seen = documents.select("text", F.xxhash64("text").alias("at")).join(F.broadcast(picked), "at")
-    seen = stored(seen.dropDuplicates(["at"]).select("at", "chance", found("text").alias("words")))
-    rows = seen.groupBy(F.col("chance") >= 0.5).count().collect()
-    totals = {toxic: number for toxic, number in rows}
-    if len(totals) < 2:
-        return Model({}, 1.0 if True in totals else -1.0)
-    counts = seen.select((F.col("chance") >= 0.5).alias("toxic"), F.explode("words").alias("word")).groupBy("word")
-    counts = counts.agg(F.sum(F.col("toxic").cast("double")).alias("a"), F.count("*").cast("double").alias("n"))
-    share = totals[True] / (totals[True] + totals[False])
-    clean = F.col("n") - F.col("a")
-    gain = F.col("a") * F.log((F.col("a") + 1e-9) / (F.col("n") * share)) + clean * F.log(
-        (clean + 1e-9) / (F.col("n") * (1 - share))
-    )
-    telling = counts.withColumn("gain", 2 * gain).filter(F.col("gain") >= evidence)
-    chosen = [row["word"] for row in telling.orderBy(F.desc("gain"), "word").limit(vocabulary).collect()]
+    seen = documents.select("text", F.xxhash64("text").alias("at"))
+    seen = examples(seen, picked.select("at", (F.col("chance") >= 0.5).alias("toxic")), "at")
+    chosen = telling_words(seen, vocabulary, evidence)
     number = {word: k for k, word in enumerate(chosen)}
-    keep = F.array(*[F.lit(word) for word in chosen]) if chosen else F.array().cast("array<string>")
-    picked = seen.select("at", "chance", F.array_intersect("words", keep).alias("words")).orderBy("at").toPandas()
-    rows = [np.array(sorted(number[word] for word in own), np.int64) for own in picked["words"]]
-    chance = picked["chance"].to_numpy()
-    weights, bias = fit_hinge(rows, np.where(chance >= 0.5, 1, -1), np.abs(2 * chance - 1), np.ones(len(chosen)))
-    return Model(dict(zip(chosen, weights.tolist(), strict=True)), float(bias))
+    keep = F.array(*[F.lit(word) for word in chosen]).cast("array<string>")
+    rows = seen.select("toxic", F.array_intersect("words", keep).alias("words")).orderBy(F.xxhash64("words")).toPandas()
+    if rows["toxic"].nunique() < 2:
+        return Model({}, 1.0 if rows["toxic"].any() else -1.0)
+    own = [np.array(sorted(number[word] for word in row), np.int64) for row in rows["words"]]
+    weights, bias = fit_hinge(own, np.where(rows["toxic"], 1, -1), np.ones(len(own)), np.ones(len(chosen)))
+    return Model(dict(zip(chosen, weights.tolist(), strict=True)), bias)
