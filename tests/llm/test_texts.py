@@ -43,7 +43,11 @@ def test_toxicity_on_held_out_rows(spark, frame):
     """Insults are made up for the test; one word is in no lexicon and learnt from labels."""
     chance = random.Random(6)
     insults = ["you idiot", "worthless clown", "such a moron", "grumblewort"]
-    texts = [prose(chance) + (" " + chance.choice(insults) + " " + prose(chance, 9)) * (k % 4 == 0) for k in range(1, 900)]
+    names = ["".join(chance.choices("bdfgklmnprst", k=12)) for _ in range(1800)]  # texts differ in their rare words
+    texts = [
+        " ".join([prose(chance), *names[2 * k : 2 * k + 2], chance.choice(insults) if k % 4 == 3 else "", prose(chance, 9)])
+        for k in range(899)
+    ]
     rows = frame([*texts, None, ""])
     labels = rows.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
     model = toxicity.fit(rows, labels.filter("doc_id % 3 != 0"))
