@@ -100,13 +100,14 @@ class Bpe:
         self.ids.extend(self.special.values())
         self.ends.extend(range(1, len(self.special) + 1))
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all words in one array, and how many each word has."""
-        raw = np.frombuffer(b"".join(words), np.uint8)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def encode_words(self, raw: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in one array, and how many each word has.
+
+        ``raw`` holds the words' bytes one after the other.
+        """
         symbols, ends = self.first[raw], np.cumsum(lengths)
         symbols[ends - 1] = self.last[raw[ends - 1]]
-        word = np.repeat(np.arange(len(words)), lengths)
+        word = np.repeat(np.arange(len(lengths)), lengths)
         rank, done = np.full(len(raw), NO_RANK), []
         stale = np.ones(len(raw), bool)
         while len(symbols):
@@ -130,14 +131,16 @@ class Bpe:
             stale[at], stays[at + 1] = True, False
             word, symbols, rank, stale = (x[stays] for x in (word, symbols, rank, stale))
         if not done:
-            return np.empty(0, np.int64), np.zeros(len(words), np.int64)
+            return np.empty(0, np.int64), np.zeros(len(lengths), np.int64)
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
-        return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+        return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
 
     def _learn(self, pieces: list[str]) -> None:
         """Encodes pieces met for the first time and remembers their ids."""
         words = [[word.encode() for word in self.words(piece)] for piece in pieces]
-        ids, sizes = self.encode_words([word for piece in words for word in piece])
+        every = [word for piece in words for word in piece]
+        lengths = np.fromiter(map(len, every), np.int64, len(every))
+        ids, sizes = self.encode_words(np.frombuffer(b"".join(every), np.uint8), lengths)
         ends = np.append(0, np.cumsum(sizes))[np.cumsum([len(piece) for piece in words], dtype=np.int64)]
         self.ends.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
         self.ids.frombytes(ids.astype(np.int32).tobytes())

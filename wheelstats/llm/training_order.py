@@ -15,6 +15,7 @@ byte ``k * (2 * length + 1)``.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 
 from wheelstats.llm.batches import Shipped, shipped, slices, texts
 from wheelstats.llm.bpe import Bpe
-from wheelstats.llm.token_counts import Transducer
+from wheelstats.llm.token_counts import Transducer, character_classes, word_starts
 from wheelstats.session import stored
 
 ROUNDS = 6
+#: Text bytes handled at once; a worker holds tables for counting and for encoding, so it takes small steps.
+SLICE_BYTES = 1 << 20
 
 
 def _feistel(values: np.ndarray, half: int, key: int, rounds: range) -> np.ndarray:
@@ -55,6 +58,70 @@ def permute(values: np.ndarray, count: int, key: int, inverse: bool = False) ->
     return out.astype(np.int64)
 
 
+class WordEncoder(Bpe):
+    """Byte-level BPE of texts whose words stay bytes in one array.
+
+    A word is known by a 64-bit hash, which prefix sums give for all words at
+    once; only words not met before are encoded.
+    """
+
+    KNOWN = 1 << 20
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, spec: bytes) -> None:
+        super().__init__(spec)
+        self.classes, self.powers = character_classes(), [np.empty(0, np.uint64)] * 2
+        self._start()
+
+    def _start(self) -> None:
+        self.hashes, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.known_ids, self.known_ends = array("H"), array("q", [0])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As in ``Bpe``; texts that hold special tokens take its way."""
+        whole = "".join(texts)
+        if not whole or any(name in whole for name in self.special):
+            return super().encode(texts)
+        if len(self.hashes) > self.KNOWN:
+            self._start()
+        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32).astype(np.int32)
+        raw = np.frombuffer(whole.encode(), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        first = np.zeros(len(codes) + 1, bool)
+        first[np.append(0, ends)] = True
+        places = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+        begins = places[:-1][word_starts(codes, first[:-1], self.classes)]
+        lengths = np.diff(np.append(begins, len(raw)))
+        hashes, one, number = np.unique(self._hashes(raw, begins, lengths), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes)
+        if len(new):
+            size = lengths[one[new]]
+            offsets = np.repeat(begins[one[new]] - np.cumsum(size) + size, size)
+            ids, sizes = self.encode_words(raw[offsets + np.arange(len(offsets))], size)
+            slots = len(self.known_ends) - 1 + np.arange(len(new))
+            self.known_ends.frombytes((np.cumsum(sizes) + len(self.known_ids)).astype(np.int64).tobytes())
+            self.known_ids.frombytes(ids.astype(np.uint16).tobytes())
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.slots = np.insert(self.slots, at[new], slots)
+            at = np.searchsorted(self.hashes, hashes)
+        slot = self.slots[at][number]
+        known_ends, known_ids = np.frombuffer(self.known_ends, np.int64), np.frombuffer(self.known_ids, np.uint16)
+        start, size = known_ends[slot], known_ends[slot + 1] - known_ends[slot]
+        total = np.append(0, np.cumsum(size))
+        ids = known_ids[np.repeat(start - total[:-1], size) + np.arange(total[-1])]
+        return ids, total[np.searchsorted(begins, places[ends])]
+
+    def _hashes(self, raw: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A polynomial of each word's bytes, from sums over the whole array."""
+        if len(self.powers[0]) < len(raw):
+            factors = (self.BASE, pow(self.BASE, -1, 1 << 64))
+            self.powers = [np.multiply.accumulate(np.full(len(raw), x, np.uint64)) for x in factors]
+        power, back = self.powers
+        sums = np.append(np.uint64(0), np.cumsum((raw + np.uint64(1)) * power[: len(raw)]))
+        return (sums[begins + lengths] - sums[begins]) * back[begins]
+
+
 def _counted(documents: DataFrame, file: Shipped) -> DataFrame:
     """Per document its place in the token stream of its input partition; an end token follows each."""
 
@@ -62,7 +129,7 @@ def _counted(documents: DataFrame, file: Shipped) -> DataFrame:
         part, at = TaskContext.get().partitionId(), 0
         transducer = file.load(Transducer)
         for batch in batches:
-            sizes = [transducer.count(texts(run)) + 1 for run in slices(batch.column(1))]
+            sizes = [transducer.count(texts(run)) + 1 for run in slices(batch.column(1), SLICE_BYTES)]
             sizes = np.concatenate(sizes) if sizes else np.empty(0, np.int64)
             ends = at + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
@@ -99,7 +166,7 @@ def write_shards(
         count += -(-tokens // length)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = file.load(Bpe)
+        tokenizer = file.load(WordEncoder)
         end = next(iter(tokenizer.special.values()))
         number, rest = starts.get(TaskContext.get().partitionId(), 0), np.empty(0, np.uint16)
 
@@ -113,7 +180,7 @@ def write_shards(
             return pa.RecordBatch.from_arrays([pa.array(slots), data], ["slot", "tokens"])
 
         for batch in batches:
-            for run in slices(batch.column(1)):
+            for run in slices(batch.column(1), SLICE_BYTES):
                 ids, ends = tokenizer.encode(texts(run))
                 stream = np.concatenate([rest, np.insert(ids, ends, end).astype(np.uint16)])
                 whole = len(stream) // length * length
