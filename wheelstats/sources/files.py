@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,3 +30,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path, as Spark reports file locations."""
     fs, p = _fs(spark, path)
     return str(p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString())
+
+
+def stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of a table as a stream: those arriving in a folder, or a single file."""
+    fs, p = _fs(spark, source)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent().toString()))
+    return reader.parquet(source)

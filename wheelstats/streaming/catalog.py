@@ -59,11 +59,9 @@ def start_package_catalog(spark: SparkSession, source: str, state_path: str, cat
                           checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the catalogue stream over the Parquet files arriving in ``source``."""
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.DISTRIBUTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = files.stream(spark, source, schemas.DISTRIBUTIONS, max_files_per_trigger)
     return (
-        reader.parquet(source).writeStream
+        rows.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: merge_uploads(batch, batch_id, state_path, catalog_path))
         .trigger(availableNow=True)

@@ -13,16 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wheelstats import schemas
 from wheelstats.operators.requests import nest_properties, package_requested_events
 from wheelstats.session import use_utc
+from wheelstats.sources import files
 
 
 def start_usage_events(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the event stream over the request-log files arriving in ``source``."""
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.PAGE_REQUESTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = nest_properties(package_requested_events(reader.parquet(source)))
+    rows = files.stream(spark, source, schemas.PAGE_REQUESTS, max_files_per_trigger)
+    events = nest_properties(package_requested_events(rows))
     return (
         events.writeStream.format("json")
         .option("ignoreNullFields", "false")

@@ -60,10 +60,8 @@ def start_weekly_downloads(spark: SparkSession, source: str, table: str, checkpo
                            available_now: bool = True) -> StreamingQuery:
     """Start the counting stream over the Parquet files arriving in ``source``."""
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.DOWNLOAD_EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source).select("timestamp", "project")
+    rows = files.stream(spark, source, schemas.DOWNLOAD_EVENTS, max_files_per_trigger)
+    events = rows.select("timestamp", "project")
     writer = (
         events.writeStream
         .option("checkpointLocation", checkpoint)
