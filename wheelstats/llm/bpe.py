@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wheelstats.llm.batches import by_slices, shipped
 
 #: Pieces a worker remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Unicode white space; Python's \s also holds four control characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern that byte-level vocabularies use unless they state one.

@@ -27,7 +27,7 @@ FEATURES = 1 << 18
 ORDERS = (1, 2, 3)
 REPEATED = text_hash("repeated word")
 #: Words whose form a worker remembers; beyond it the memory is emptied.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 RUNS = regex.compile(r"(\p{Lu}+)|(\p{L}+)|(\p{N}+)|(.)\4{3,}")
 
 
