@@ -142,7 +142,7 @@ def _counted(documents: DataFrame, file: Shipped) -> DataFrame:
 
 
 def write_shards(
-    documents: DataFrame, tokenizer: str, path: str, key: int = 0, length: int = 2048, per_shard: int = 8192
+    documents: DataFrame, tokenizer: str, path: str, key: int = 0, length: int = 2048, per_shard: int = 2048
 ) -> DataFrame:
     """Writes all ``documents`` (doc_id, text) as token records in training order below ``path``.
 
@@ -225,16 +225,19 @@ def write_shards(
     )
 
 
-def read_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = 8192) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = 2048) -> DataFrame:
     """The records below ``path``: ``slot`` and ``tokens`` (two bytes each)."""
-    stride = 2 * length + 1
-    files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    places = F.sequence(F.lit(0), F.floor(F.col("length") / stride).cast("int") - 1)
-    records = F.transform(
-        places,
-        lambda k: F.struct(
-            (F.col("shard").cast("long") * per_shard + k).alias("slot"),
-            F.substr("content", k * stride + 1, F.lit(2 * length)).alias("tokens"),
-        ),
-    )
-    return files.select(F.explode(records).alias("record")).select("record.*")
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                lines = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, 2 * length + 1)
+                for start in range(0, len(lines), 1024):
+                    part = lines[start : start + 1024, :-1]
+                    slots = shard * per_shard + start + np.arange(len(part))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(slots), pa.array([line.tobytes() for line in part], pa.binary())], ["slot", "tokens"]
+                    )
+
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("shard").cast("long"), "content").mapInArrow(records, "slot long, tokens binary")
