@@ -39,13 +39,14 @@ def test_quality_on_held_out_rows(spark, frame):
     assert quality.fit(rows, labels.limit(0)).score("text") is not None
 
 
-def test_toxicity_on_held_out_rows(spark, frame):
+@pytest.mark.parametrize("own_words", [2, 0])
+def test_toxicity_on_held_out_rows(spark, frame, own_words):
     """Insults are made up for the test; one word is in no lexicon and learnt from labels."""
     chance = random.Random(6)
     insults = ["you idiot", "worthless clown", "such a moron", "grumblewort"]
     names = ["".join(chance.choices("bdfgklmnprst", k=12)) for _ in range(1800)]  # texts differ in their rare words
     texts = [
-        " ".join([prose(chance), *names[2 * k : 2 * k + 2], chance.choice(insults) if k % 4 == 3 else "", prose(chance, 9)])
+        " ".join([prose(chance), *names[2 * k : 2 * k + own_words], chance.choice(insults) if k % 4 == 3 else "", prose(chance, 9)])
         for k in range(899)
     ]
     rows = frame([*texts, None, ""])
@@ -58,6 +59,17 @@ def test_toxicity_on_held_out_rows(spark, frame):
     assert rows.filter(nothing.score("text") >= 0.5).count() == 0
 
 
+def test_only_near_copies_of_one_class_count_once(spark, frame):
+    chance = random.Random(9)
+    footer = " Redistribution notwithstanding merchantability disclaimers"
+    texts = [prose(chance, 200) + footer for _ in range(40)]
+    copies = [text.replace("river", "lake", 2) for text in texts]
+    rows = frame([*texts, *copies, *texts])
+    for toxic, count in ((F.lit(True), 40), (F.col("doc_id") > 80, 80)):
+        chosen = rows.select("doc_id", toxic.alias("toxic"))
+        assert toxicity.examples(rows, chosen, "doc_id").count() == count
+
+
 def plain_measures(text):
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)

@@ -11,6 +11,7 @@ classifier, which also learns words that keep company with the voters'.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelstats.llm.batches import slices, texts
-from wheelstats.llm.linear import fit_hinge, spread_sample, squash
+from wheelstats.llm.linear import fit_hinge, spread_sample, squash, text_hash
 from wheelstats.session import stored
 
 #: Insults by what they attack, in English, German, French and Spanish.
@@ -40,6 +41,8 @@ PATTERNS = {
 LEARNT = 4
 VOTERS = len(LEXICONS) + len(PATTERNS) + LEARNT
 WORDS = re.compile(r"[^\W\d_]+")
+#: Numbers in a sketch of a text.
+BINS = 128
 
 
 def words(text: str) -> set[str]:
@@ -143,27 +146,76 @@ class Model:
         return toxicity(text)
 
 
+def sketch_of(words: list[str]) -> bytes:
+    """The smallest hash in each of ``BINS`` parts of a text's runs of three words; texts share as many as they share runs."""
+    hashes = {word: text_hash(word) for word in set(words)}
+    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    length = min(3, len(own))
+    runs = np.zeros(len(own) - length + 1 if length else 0, np.uint64)
+    for k in range(length):
+        runs = (runs ^ own[k : k + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(32)
+    runs = np.unique(runs * np.uint64(0xD6E8FEB86659FD93))
+    bins, first = np.unique(runs >> np.uint64(32) & np.uint64(BINS - 1), return_index=True)
+    least = np.zeros(BINS, np.uint32)
+    least[bins.astype(np.int64)] = (runs[first] >> np.uint64(32)) | np.uint64(BINS)
+    return least.tobytes()
+
+
 def found(text: Column | str) -> Column:
-    """The distinct words of each whole text, in order."""
+    """The distinct words of each whole text, in order, and a sketch of their sequence."""
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("struct<words:array<string>,sketch:binary>")
     def distinct_words(text: pa.Array) -> pa.Array:
-        rows = [sorted(words(one)) for part in slices(text) for one in texts(part)]
-        return pa.array(rows, pa.list_(pa.string()))
+        rows, sketches = [], []
+        for part in slices(text):
+            for one in texts(part):
+                own = WORDS.findall(one.lower())
+                rows.append(sorted(set(own)))
+                sketches.append(sketch_of(own))
+        return pa.StructArray.from_arrays(
+            [pa.array(rows, pa.list_(pa.string())), pa.array(sketches, pa.binary())], ["words", "sketch"]
+        )
 
     return distinct_words(text)
 
 
+def unlike(sketches: np.ndarray, alike: float = 0.6) -> list[int]:
+    """The sketches that share less than ``alike`` of their runs with every earlier one of the result.
+
+    Only sketches with four equal neighbours are compared, which hardly any two near copies lack.
+    """
+    kept: list[int] = []
+    places: defaultdict[tuple[int, bytes], list[int]] = defaultdict(list)
+    for k, own in enumerate(sketches):
+        bands = own.reshape(-1, 4)
+        keys = [(band, bands[band].tobytes()) for band in np.flatnonzero(bands.any(axis=1)).tolist()]
+        near = np.array(list(set().union(*[places[key] for key in keys if key in places])), np.int64)
+        others = sketches[near]
+        shared = ((others == own) & (own > 0)).sum(axis=1)
+        if (shared < alike * ((others > 0) | (own > 0)).sum(axis=1)).all():
+            kept.append(k)
+            for key in keys:
+                places[key].append(k)
+    return kept
+
+
 def examples(documents: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The words of the ``chosen`` documents (``key``, ``toxic``), one of each group of near copies.
 
-    Near copies nearly always share their three longest words, unrelated texts hardly ever.
-    ``chosen`` is a sample of bounded size, so every task gets all of it.
+    Near copies are texts of one class that share most runs of three words, so neither
+    a common passage nor a small vocabulary makes any. ``chosen`` is a sample of bounded
+    size, so every task gets all of it and its sketches are compared in one place.
     """
-    rows = documents.join(F.broadcast(chosen), key).select("toxic", found("text").alias("words"))
-    by_length = F.transform("words", lambda word: F.struct((-F.length(word)).alias("n"), word.alias("word")))
-    rows = rows.withColumn("longest", F.xxhash64(F.slice(F.sort_array(by_length), 1, 3)))
-    return stored(rows.groupBy("longest").agg(F.min_by(F.struct("toxic", "words"), F.xxhash64("words")).alias("row")).select("row.*"))
+    rows = documents.join(F.broadcast(chosen), key).select("toxic", found("text").alias("found"))
+    rows = stored(rows.groupBy("toxic", "found.sketch").agg(F.min("found.words").alias("words")))
+    sketches = rows.select("toxic", "sketch").orderBy("toxic", "sketch").toPandas()
+    kept = []
+    for toxic, own in sketches.groupby("toxic")["sketch"]:
+        own = own.tolist()
+        kept += [(toxic, own[k]) for k in unlike(np.frombuffer(b"".join(own), np.uint32).reshape(-1, BINS))]
+    kept = documents.sparkSession.createDataFrame(kept, "toxic boolean, sketch binary")
+    return stored(rows.join(F.broadcast(kept), ["toxic", "sketch"]).select("toxic", "words"))
 
 
 def telling_words(rows: DataFrame, most: int, evidence: float, purity: float = 0.0) -> list[str]:
