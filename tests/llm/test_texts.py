@@ -117,6 +117,19 @@ def test_pages_of_a_host_share_their_place(spark):
     assert got == {**{k: TEXT for k in range(4)}, 9: "Hi.", 10: "", 11: "", 12: "", 13: "plain & text"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar"><article><p>{}</article>',
+        '<body><div class="right-sidebar"><p>{}<article></article></div>',
+        '<body><main id="search"><article class="comments-open"><p>{}</article></main>',
+    ],
+)
+def test_names_do_not_set_articles_aside(page):
+    page = page.format("Text.") + '<div class="sidebar"><p>Other</div>'
+    assert [text for _, text, _ in html.blocks(page)] == ["Text."]
+
+
 def test_conversations_are_read_back(spark):
     """Made-up turns with control strings, missing values, ties and repeats."""
     turns = [

@@ -47,17 +47,30 @@ VOID = {"hr"}
 
 
 def blocks(page: str) -> Iterator[tuple[str, str, int]]:
-    """The path, text and number of linked characters of each block outside menus, notices and the like."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, set aside
+    """The path, text and number of linked characters of each block outside menus, notices and the like.
+
+    An element whose name says that it is set aside stays if an article or main element stands in it.
+    """
+    holders: set[int] = set()
+    found = list(all_blocks(page, holders))
+    return ((path, text, linked) for path, text, linked, named in found if holders.issuperset(named))
+
+
+def all_blocks(page: str, holders: set[int]) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+    """Blocks with the places of the elements around them that have a name of ``ASIDE_NAMES``.
+
+    ``holders`` receives those places whose element holds an article or main element.
+    """
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, set aside, named
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
-    def block() -> tuple[str, str, int] | None:
+    def block() -> tuple[str, str, int, tuple[int, ...]] | None:
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
-        return (stack[-1][1], joined, linked) if joined else None
+        return (stack[-1][1], joined, linked, stack[-1][3]) if joined else None
 
     for part in PART.finditer(page):
-        _, path, aside = stack[-1]
+        _, path, aside, named = stack[-1]
         if part.start() > at and not aside:
             piece = page[at : part.start()]
             text.append(piece)
@@ -88,16 +101,20 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
             stack.pop()
         if tag == "body":
             del stack[1 + (len(stack) > 1 and stack[1][0] == "html") :]
-        _, path, aside = stack[-1]
+        _, path, aside, named = stack[-1]
         names = " ".join(a or b or c for a, b, c in NAMES.findall(part["more"])) if part["more"] else ""
         inside = any(f"/{name}" in path for name in ARTICLES)
-        aside = aside or tag in ASIDE or tag in HEADERS and not inside or bool(names and ASIDE_NAMES.search(names))
+        aside = aside or tag in ASIDE or tag in HEADERS and not inside
+        if tag in ARTICLES:
+            holders.update(named)
+        elif names and tag not in ("html", "body") and ASIDE_NAMES.search(names):
+            named = (*named, part.start())
         if tag in HOLDERS and tag != "html":
             name = CLASS.search(part["more"])
             name = re.sub(r"\d+", "", name[1]) if name else ""
             path = f"{path}/{tag}" + (f".{name}" if name else "")
         if tag not in VOID:
-            stack.append((tag, path, aside))
+            stack.append((tag, path, aside, named))
     if not stack[-1][2]:
         text.append(page[at:])
     if found := block():
