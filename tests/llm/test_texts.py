@@ -130,6 +130,16 @@ def test_names_do_not_set_articles_aside(page):
     assert [text for _, text, _ in html.blocks(page)] == ["Text."]
 
 
+def test_an_article_in_two_containers_stays_whole(spark):
+    """Both from the pages of a host together and from a single page."""
+    menu = '<div class="top"><a href="/">' + "Menu " * 30 + "</a></div>"
+    page = f'<body>{menu}<div class="post"><div class="lead"><p>{"l" * 40}</div><div class="text"><p>{"t" * 60}</div></div>'
+    rows = spark.createDataFrame([(k, "https://a.test/", page) for k in range(3)], "page_id int, url string, html string")
+    want = "l" * 40 + "\n\n" + "t" * 60
+    assert [row["text"] for row in html.extract(rows).collect()] == [want] * 3
+    assert html.main_text(page, None) == want
+
+
 def test_conversations_are_read_back(spark):
     """Made-up turns with control strings, missing values, ties and repeats."""
     turns = [

@@ -3,8 +3,8 @@
 Pages of one host share a template, so a host's pages together show where its
 articles stand even if a single page has more menu than text. Every page scores
 its containers; the scores are added up in Spark per host and generalised path
-(tags and class names without numbers); the pages' text is then taken from the
-winning path.
+(tags and class names without numbers). The winning path is widened to hold the
+host's other places with much text, and the pages' text is taken from there.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelstats.llm.batches import slices, texts
-from wheelstats.session import new_run_dir
+from wheelstats.session import new_run_dir, stored
 
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,6 +44,8 @@ ASIDE_NAMES = re.compile(
 #: Headers belong to the page unless they stand inside the article.
 HEADERS, ARTICLES = {"header"}, ("article", "main")
 VOID = {"hr"}
+#: Share of the text outside links from which an article's container widens to hold it.
+RICH = 0.1
 
 
 def blocks(page: str) -> Iterator[tuple[str, str, int]]:
@@ -121,16 +123,44 @@ def all_blocks(page: str, holders: set[int]) -> Iterator[tuple[str, str, int, tu
         yield found
 
 
-def containers(page: str) -> dict[str, float]:
-    """Each container path's share of the page's text outside links; the holders of a container get half, a third, ..."""
+def containers(page: str) -> dict[str, tuple[float, float]]:
+    """Each container path's score, and its own share of the page's text outside links, 0 if most of it is linked.
+
+    The score is a share of that text too; the holders of a container get half, a third, ...
+    """
     points: Counter[str] = Counter()
+    plain: Counter[str] = Counter()
+    links: Counter[str] = Counter()
     for path, text, linked in blocks(page):
         own = max(0, len(text) - linked)
+        plain[path] += own
+        links[path] += linked
         steps = path.split("/")[1:]
         for above in range(min(3, len(steps))):
             points["/" + "/".join(steps[: len(steps) - above])] += own / (above + 1)
-    total = max(points.values(), default=0)
-    return {path: value / total for path, value in points.items() if value} if total else {}
+    most, every = max(points.values(), default=0), plain.total()
+    return {
+        path: (value / most, plain[path] / every if plain[path] > links[path] else 0.0)
+        for path, value in points.items()
+        if value
+    }
+
+
+def holders_of(path: str) -> list[str]:
+    """The paths of all elements around a path and itself, from the outermost."""
+    steps = path.split("/")
+    return ["/".join(steps[: k + 1]) for k in range(len(steps))]
+
+
+def best_place(scores: dict[str, tuple[float, float]]) -> str:
+    """The best container of a single page, widened as ``extract`` does for a host."""
+    best = max(sorted(scores), key=lambda path: scores[path][0])
+    if any(step.split(".")[0] in ARTICLES for step in best.split("/")):
+        return whole_article(best)
+    around, gain = holders_of(best), Counter()
+    for path, (_, text) in scores.items():
+        gain[max(own for own in around if f"{path}/".startswith(f"{own}/"))] += text
+    return next((own for own in around if gain[own] >= RICH), best)
 
 
 def whole_article(path: str) -> str:
@@ -151,7 +181,7 @@ def main_text(page: str, path: str | None) -> str:
 
     if path is None or not (kept := below(path)):
         scores = containers(page)
-        kept = below(whole_article(max(sorted(scores), key=scores.get))) if scores else [text for _, text in found]
+        kept = below(best_place(scores)) if scores else [text for _, text in found]
     return "\n\n".join(kept)
 
 
@@ -163,11 +193,11 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", text: str =
     without a URL share one host.
     """
 
-    @F.arrow_udf("array<struct<path:string,score:double>>")
+    @F.arrow_udf("array<struct<path:string,score:double,text:double>>")
     def scored(page: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())]))
+        kind = pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64()), ("text", pa.float64())]))
         rows = [containers(one) for part in slices(page) for one in texts(part)]
-        return pa.array([[{"path": p, "score": s} for p, s in row.items()] for row in rows], kind)
+        return pa.array([[{"path": p, "score": s, "text": t} for p, (s, t) in row.items()] for row in rows], kind)
 
     @F.arrow_udf("string")
     def extracted(page: pa.Array, path: pa.Array) -> pa.Array:
@@ -177,14 +207,24 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", text: str =
     spark, columns = pages.sparkSession, [name for name in pages.columns if name != text]
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]*:?//([^/?#:]*)", 1), F.lit(""))
     votes = pages.select(host.alias("host"), F.explode(scored(page)).alias("vote")).groupBy("host", "vote.path")
-    votes = votes.agg(F.sum("vote.score").alias("score")).groupBy("host")
+    votes = stored(
+        votes.agg(F.sum("vote.score").alias("score"), F.sum("vote.text").alias("text"), F.count("*").alias("pages"))
+    )
+    best = votes.groupBy("host").agg(F.max_by(F.struct("path", "pages"), F.struct("score", "path")).alias("best"))
+    # Each place counts for the nearest holder of the best one that holds it too; places that few pages have don't count.
+    steps = F.split("best.path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda k: F.array_join(F.slice(steps, 1, k), "/"))
+    inside = F.filter(around, lambda own: F.startswith(F.concat("path", F.lit("/")), F.concat(own, F.lit("/"))))
+    gain = votes.join(best, "host").filter("4 * pages >= best.pages").withColumn("holder", F.array_max(inside))
+    gain = gain.groupBy("host", "best", "holder").agg(F.sum("text").alias("text"))
+    gain = gain.filter((F.col("holder") == F.col("best.path")) | (F.col("text") >= RICH * F.col("best.pages")))
     # Written out, the winners' size is known: Spark sends them to the pages if small and else joins by host.
     table = new_run_dir(spark, "page_paths")
-    votes.agg(F.max_by("path", F.struct("score", "path")).alias("path")).write.parquet(table)
-    winners = spark.read.schema("host string, path string").parquet(table)
+    gain.groupBy("host", "best.path").agg(F.min("holder").alias("holder")).write.parquet(table)
+    winners = spark.read.schema("host string, path string, holder string").parquet(table)
     article = F.regexp_extract("path", r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)", 1)
     winners = winners.select(
-        F.col("host").alias("_host"), F.when(article != "", article).otherwise(F.col("path")).alias("_path")
+        F.col("host").alias("_host"), F.when(article != "", article).otherwise(F.col("holder")).alias("_path")
     )
     joined = pages.withColumn("_host", host).join(winners, "_host", "left")
     return joined.select(*columns, extracted(page, "_path").alias(text))
