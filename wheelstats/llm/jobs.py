@@ -12,7 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm import bpe, chat, decontaminate, html, quality, rules, simhash, token_counts, toxicity, training_order
+from wheelstats.llm import (
+    align,
+    bpe,
+    chat,
+    decontaminate,
+    html,
+    quality,
+    ranked_search,
+    rules,
+    simhash,
+    token_counts,
+    toxicity,
+    training_order,
+    url_filters,
+)
 from wheelstats.llm.batches import tokenizer_path
 from wheelstats.llm.linear import in_fold
 from wheelstats.session import new_run_dir
@@ -143,3 +157,31 @@ def write_training_order(spark: SparkSession, data_dir: str, path: str | None =
     placed = training_order.write_shards(documents, tokenizer_path("byte_bpe_50k.json"), path, key=20)
     records = training_order.read_shards(spark, path).select("slot", F.sha2("tokens", 256).alias("tokens_sha256"))
     return placed.join(records, "slot")
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over one another in every document."""
+    found = align.align(
+        table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+    sizes = [F.size(name).cast("long").alias(f"n_{name}") for name in ("a", "b")]
+    return found.select("doc_id", *sizes, "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), top=20)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+#: Which places a crawl leaves out or takes: host, start of the path, verdict.
+URL_RULES = """
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
+
+
+def judge_urls(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Whether each page's address is blocked or allowed, and by which rule."""
+    rules = rules or spark.sql(f"SELECT * FROM {URL_RULES}")
+    return url_filters.judge(table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
