@@ -145,7 +145,7 @@ def test_alignment_against_both_libraries(spark, frame, tokenizers_dir, pairs):
     best = defaultdict(int)
     for (_, other), times in links.items():
         best[other] = max(best[other], times)
-    found = align.align(frame(texts), *paths, pairs=pairs).drop("groups_sha256").orderBy("doc_id").collect()
+    found = align.align(frame(texts), *paths, pairs=pairs).drop("groups_sha256", "n_a", "n_b").orderBy("doc_id").collect()
     assert [tuple(row) for row in found] == [
         (*row, len(own), sum(links[x] == best[x[1]] for x in own), sum(links[x] for x in own)) for *row, own in want
     ]

@@ -27,16 +27,16 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wheelstats.llm.batches import Shipped, shipped, slices, texts
+from wheelstats.llm.batches import Shipped, forget, shipped, slices, texts
 from wheelstats.llm.bpe import byte_letters
 from wheelstats.llm.training_order import WordEncoder
 from wheelstats.session import new_run_dir
 
 #: Text bytes, and token ends of both kinds, handled at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 PIECE = 1 << 18
 #: Characters of words that a worker remembers; beyond it the memory is emptied.
-REMEMBERED = 8 << 20
+REMEMBERED = 2 << 20
 #: Distinct token pairs whose counts tasks hold at a time.
 PAIRS = 2_000_000
 BLANK = "▁"
@@ -45,6 +45,8 @@ BLANK = "▁"
 class ByteTokens(WordEncoder):
     """A byte-level BPE vocabulary; special tokens inside texts are plain text."""
 
+    KNOWN = 1 << 18
+
     def __init__(self, spec: bytes) -> None:
         super().__init__(spec)
         self.special = {}
@@ -192,6 +194,8 @@ def _aligned(documents: DataFrame, files: tuple[Shipped, Shipped]) -> DataFrame:
                 groups = np.diff(np.searchsorted(last_a, a_ends), prepend=0)
                 columns = [
                     batch.column(0).slice(at, len(run)),
+                    pa.array(np.diff(a_ends, prepend=0)),
+                    pa.array(np.diff(b_ends, prepend=0)),
                     pa.array(groups),
                     pa.array(_digests(a_ids, b_ids, last_a, last_b, a_ends + b_ends, names)),
                     *(
@@ -200,9 +204,10 @@ def _aligned(documents: DataFrame, files: tuple[Shipped, Shipped]) -> DataFrame:
                     ),
                 ]
                 at += len(run)
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_groups", "groups_sha256", "a", "b"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
 
-    return documents.mapInArrow(align, "doc_id long, n_groups long, groups_sha256 string, a array<int>, b array<int>")
+    columns = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
+    return documents.mapInArrow(align, columns)
 
 
 def _links(
@@ -226,6 +231,7 @@ def _summed(rows: DataFrame, pairs: DataFrame, sizes: tuple[np.ndarray, np.ndarr
     shipped = rows.sparkSession.sparkContext.broadcast([x.to_numpy() for x in table.columns])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         pairs, times, best = shipped.value
         for batch in batches:
             totals = np.zeros((3, len(batch)), np.int64)
@@ -246,7 +252,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str, pairs: int = PA
 
     ``byte_file`` is a byte-level BPE tokenizer (A), ``piece_file`` a
     sentencepiece BPE model (B); both see a space before the text. Returns for
-    each document ``a`` and ``b`` (token ids), ``n_groups`` and
+    each document ``a`` and ``b`` (token ids), ``n_a`` and ``n_b`` (how many), ``n_groups`` and
     ``groups_sha256`` (runs of tokens between common ends), ``n_links``
     (overlapping tokens), ``count_sum`` (over links, how often the corpus links
     their two ids) and ``n_best`` (links of the id pair that is the commonest
@@ -266,6 +272,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str, pairs: int = PA
     sizes = files[0].load(_byte_sizes), files[1].load(_piece_sizes)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for *_, keys in _links(*batch.columns, sizes):
                 keys, times = np.unique(keys, return_counts=True)
@@ -281,7 +288,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str, pairs: int = PA
     blocks = max(1, -(-counted.count() // pairs))
     own_block = F.pmod(F.xxhash64("pair"), F.lit(blocks))
     found = reduce(DataFrame.union, [_summed(rows, counted.where(own_block == k), sizes) for k in range(blocks)])
-    kept = ["doc_id", "a", "b", "n_groups", "groups_sha256"]
+    kept = ["doc_id", "a", "b", "n_a", "n_b", "n_groups", "groups_sha256"]
     totals = found.groupBy("row").agg(F.max("n_links").alias("n_links"), F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return rows.join(totals, "row").select(*kept, "n_links", "n_best", "count_sum")
 

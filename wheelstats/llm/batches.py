@@ -29,6 +29,11 @@ def kept(key: Any, build: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def forget() -> None:
+    """Frees what earlier steps left in this worker."""
+    _kept.clear()
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of rows of about ``limit`` text bytes; a longer text is a run of its own."""
     if not len(column):

@@ -164,8 +164,7 @@ def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     found = align.align(
         table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     )
-    sizes = [F.size(name).cast("long").alias(f"n_{name}") for name in ("a", "b")]
-    return found.select("doc_id", *sizes, "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
