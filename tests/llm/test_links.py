@@ -146,7 +146,8 @@ def test_alignment_against_both_libraries(spark, frame, tokenizers_dir, pairs):
     for (_, other), times in links.items():
         best[other] = max(best[other], times)
     found = align.align(frame(texts), *paths, pairs=pairs).drop("groups_sha256", "n_a", "n_b").orderBy("doc_id").collect()
-    assert [tuple(row) for row in found] == [
+    found = [(row[0], *(np.frombuffer(ids, "<u2").tolist() for ids in row[1:3]), *row[3:]) for row in found]
+    assert found == [
         (*row, len(own), sum(links[x] == best[x[1]] for x in own), sum(links[x] for x in own)) for *row, own in want
     ]
     assert want[8][1] == [] and want[10][1] != []

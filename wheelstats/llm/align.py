@@ -178,6 +178,20 @@ def _digests(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarra
     ]
 
 
+def _packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each text's ids as two bytes each."""
+    places = np.append(0, 2 * ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(places), pa.py_buffer(ids.astype("<u2"))])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column, and where those of each row start, with the end."""
+    places = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // 2
+    data = column.buffers()[2]
+    ids = np.frombuffer(data, "<u2", places[-1]) if data else np.empty(0, "<u2")
+    return ids[places[0] :], places - places[0]
+
+
 def _aligned(documents: DataFrame, files: tuple[Shipped, Shipped]) -> DataFrame:
     """Per document its token ids of both kinds, and the number and digest of its groups."""
 
@@ -198,30 +212,30 @@ def _aligned(documents: DataFrame, files: tuple[Shipped, Shipped]) -> DataFrame:
                     pa.array(np.diff(b_ends, prepend=0)),
                     pa.array(groups),
                     pa.array(_digests(a_ids, b_ids, last_a, last_b, a_ends + b_ends, names)),
-                    *(
-                        pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
-                        for ids, ends in ((a_ids, a_ends), (b_ids, b_ends))
-                    ),
+                    _packed(a_ids, a_ends),
+                    _packed(b_ids, b_ends),
                 ]
                 at += len(run)
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
 
-    columns = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
+    columns = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a binary, b binary"
     return documents.mapInArrow(align, columns)
 
 
 def _links(
     a: pa.Array, b: pa.Array, sizes: tuple[np.ndarray, np.ndarray], step: int = 1 << 19
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Of lists of ids of both kinds, piece by piece, the row and the pair of ids of each two overlapping tokens."""
-    lengths = a.value_lengths().to_numpy()
-    before, start = np.append(0, np.cumsum(lengths, dtype=np.int64)), 0
+    """Piece by piece, the row and the pair of ids of each two overlapping tokens."""
+    if not len(a):
+        return
+    (a_ids, a_places), (b_ids, b_places) = _unpacked(a), _unpacked(b)
+    start = 0
     while start < len(a):
-        stop = max(start + 1, int(np.searchsorted(before, before[start] + step, side="right")) - 1)
-        ids = [x.slice(start, stop - start).flatten().to_numpy().astype(np.int64) for x in (a, b)]
-        row = np.repeat(np.arange(start, stop), lengths[start:stop])
-        for in_a, in_b, _, _ in overlaps(*(np.cumsum(size[own]) for size, own in zip(sizes, ids, strict=True))):
-            yield row[in_a], ids[0][in_a] << 32 | ids[1][in_b]
+        stop = max(start + 1, int(np.searchsorted(a_places, a_places[start] + step, side="right")) - 1)
+        own_a, own_b = a_ids[a_places[start] : a_places[stop]], b_ids[b_places[start] : b_places[stop]]
+        row = np.repeat(np.arange(start, stop), np.diff(a_places[start : stop + 1]))
+        for in_a, in_b, _, _ in overlaps(np.cumsum(sizes[0][own_a]), np.cumsum(sizes[1][own_b])):
+            yield row[in_a], own_a[in_a].astype(np.int64) << 32 | own_b[in_b]
         start = stop
 
 
@@ -251,8 +265,8 @@ def align(documents: DataFrame, byte_file: str, piece_file: str, pairs: int = PA
     """Aligns the tokens of ``documents`` (doc_id, text) under two vocabularies.
 
     ``byte_file`` is a byte-level BPE tokenizer (A), ``piece_file`` a
-    sentencepiece BPE model (B); both see a space before the text. Returns for
-    each document ``a`` and ``b`` (token ids), ``n_a`` and ``n_b`` (how many), ``n_groups`` and
+    sentencepiece BPE model (B), both of at most 65,536 ids; both see a space before the text. Returns for
+    each document ``a`` and ``b`` (token ids, two bytes each, little-endian), ``n_a`` and ``n_b`` (how many), ``n_groups`` and
     ``groups_sha256`` (runs of tokens between common ends), ``n_links``
     (overlapping tokens), ``count_sum`` (over links, how often the corpus links
     their two ids) and ``n_best`` (links of the id pair that is the commonest
