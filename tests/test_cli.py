@@ -6,10 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, spark_rows
-from wheelstats import schemas
 from wheelstats.__main__ import main
-from wheelstats.plans import build, reports
-from wheelstats.sources import sinks
+from wheelstats.plans import build, reports, sync
 
 
 def test_load_metrics_sync_publish(spark, sf001):
@@ -19,7 +17,7 @@ def test_load_metrics_sync_publish(spark, sf001):
     assert main(["load", "--data", sf001, "--counts", counts, "--start-date", "2023-01-02",
                  "--end-date", "2024-12-23", "--as-of", "2024-12-31T00:00:00"]) == 0
     assert main(["metrics", "--data", sf001, "--counts", counts, "--metrics", metrics]) == 0
-    stored = spark.read.parquet(metrics).select(*schemas.METRIC_COLUMNS)
+    stored = build.read_metrics(spark, metrics)
     want = reports.weekly_metrics(spark, sf001).where(
         F.col("package_downloaded_week") <= F.lit("2024-12-23").cast("date"))
     # Totals and origins over the loaded weeks equal those over all events up to them.
@@ -28,9 +26,9 @@ def test_load_metrics_sync_publish(spark, sf001):
     args = ["sync", "--data", sf001, "--start-date", "2024-08-21", "--end-date", "2024-09-15",
             "--as-of", "2025-01-02T06:00:00", "--catalog-root", cat_root, "--metrics-root", met_root]
     assert main(args) == 0
-    first = spark_rows(sinks.read_snapshot(spark, met_root, schemas.SERVING_METRICS))
+    first = spark_rows(sync.served_metrics(spark, met_root))
     assert main(args) == 0
-    assert_same(spark_rows(sinks.read_snapshot(spark, met_root, schemas.SERVING_METRICS)), first)
+    assert_same(spark_rows(sync.served_metrics(spark, met_root)), first)
     export = os.path.join(root, "export")
     assert main(["publish", "--data", sf001, "--root", export, "--start-date", "2024-11-06",
                  "--end-date", "2024-12-22", "--as-of", "2025-01-02T06:00:00",
@@ -52,5 +50,5 @@ def test_catalog_and_refresh_commands(spark, sf001):
     metrics = os.path.join(root, "metrics")
     assert main(["refresh", "--data", sf001, "--counts", counts, "--metrics", metrics,
                  "--as-of", "2024-12-31T00:00:00"]) == 0
-    weeks = spark.read.parquet(metrics).agg(F.max("package_downloaded_week")).first()[0]
+    weeks = build.read_metrics(spark, metrics).agg(F.max("package_downloaded_week")).first()[0]
     assert str(weeks) == "2024-12-23"

@@ -15,7 +15,7 @@ from wheelstats import schemas
 from wheelstats.operators import quality
 from wheelstats.operators.counts import week_list
 from wheelstats.plans import base, build, publish, reports, sync
-from wheelstats.sources import sinks
+from wheelstats.sources import sinks, week_tables
 
 
 def _fresh(label: str) -> str:
@@ -40,9 +40,9 @@ def test_overwrite_clears_range_weeks_without_rows(spark, sf001):
     counts = reports.weekly_downloads(spark, sf001)
     path = _fresh("clear")
     weeks = week_list("2024-03-04", "2024-03-18")
-    sinks.overwrite_weeks(counts.withColumn("downloads", F.col("downloads") + 1), path, weeks)
+    week_tables.overwrite_weeks(counts.withColumn("downloads", F.col("downloads") + 1), path, weeks)
     only_first = counts.where(F.col("package_downloaded_week") == F.lit(weeks[0]))
-    sinks.overwrite_weeks(only_first, path, weeks)
+    week_tables.overwrite_weeks(only_first, path, weeks)
     stored = build.read_counts(spark, path)
     assert_same(spark_rows(stored), spark_rows(only_first))
 
@@ -101,13 +101,13 @@ def test_inclusive_mark_takes_same_second(spark):
 
 
 def test_rejected_metrics_load_changes_nothing(spark, sf001):
-    root = sync.seed_snapshot(spark, sf001, "served_downloads", _fresh("reject"))
-    before = spark_rows(sinks.read_snapshot(spark, root, schemas.SERVING_METRICS))
+    root = sync.seed_metrics(spark, sf001, _fresh("reject"))
+    before = spark_rows(sync.served_metrics(spark, root))
     rows = base.table(spark, sf001, "served_downloads").limit(5)
     doubled = rows.unionByName(rows)
     assert not sync.apply_metrics_sync(spark, doubled, root, dt.date(2024, 8, 19), dt.date(2024, 9, 9))
     assert not sync.apply_metrics_sync(spark, rows.limit(0), root, dt.date(2024, 8, 19), dt.date(2024, 9, 9))
-    assert_same(spark_rows(sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)), before)
+    assert_same(spark_rows(sync.served_metrics(spark, root)), before)
 
 
 def test_contract_counts_violations(spark):
@@ -223,10 +223,10 @@ def test_overwrite_leaves_weeks_between_listed_ones(spark):
     def table(n):
         return spark.createDataFrame([("a", week, n) for week in weeks], schema)
 
-    sinks.overwrite_weeks(table(1), path, weeks)
-    sinks.overwrite_weeks(table(2), path, [weeks[0], weeks[2]])
-    sinks.overwrite_weeks(table(3), path, [])
-    got = dict(spark.read.parquet(path).select("package_downloaded_week", "downloads").collect())
+    week_tables.overwrite_weeks(table(1), path, weeks)
+    week_tables.overwrite_weeks(table(2), path, [weeks[0], weeks[2]])
+    week_tables.overwrite_weeks(table(3), path, [])
+    got = dict(build.read_counts(spark, path).select("package_downloaded_week", "downloads").collect())
     assert got == {weeks[0]: 2, weeks[1]: 1, weeks[2]: 2}
 
 

@@ -6,7 +6,7 @@ Commands:
 
 * ``load``     count a week range of events into the weekly counts table
 * ``catalog``  rebuild the catalogue table
-* ``metrics``  rebuild weekly metrics from the stored counts table
+* ``metrics``  bring weekly metrics up to date with the stored counts table
 * ``refresh``  the weekly run: load last week, rebuild catalogue and metrics, test
 * ``sync``     sync the serving catalogue and/or metrics snapshots
 * ``publish``  export a date range of weekly metrics and rewrite the manifest
@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     cat.add_argument("--data", required=True)
     cat.add_argument("--catalog", required=True)
 
-    met = sub.add_parser("metrics", help="rebuild weekly metrics from stored counts")
+    met = sub.add_parser("metrics", help="bring weekly metrics up to date with stored counts")
     met.add_argument("--data", required=True)
     met.add_argument("--counts", required=True)
     met.add_argument("--metrics", required=True)
@@ -74,8 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run one scheduled job."""
     from wheelstats.functions.dates import parse_instant
-    from wheelstats.operators.metrics import weekly_metrics
-    from wheelstats.plans import base, build, publish, sync
+    from wheelstats.plans import base, build, metrics_table, publish, sync
 
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
@@ -87,8 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "catalog":
         build.package_catalog_build(spark, args.data, args.catalog)
     elif args.command == "metrics":
-        counts = build.read_counts(spark, args.counts)
-        build.write_metrics(weekly_metrics(counts, base.catalog(spark, args.data)), args.metrics)
+        metrics_table.refresh_metrics(spark, args.counts, base.catalog(spark, args.data), args.metrics)
     elif args.command == "refresh":
         build.weekly_refresh(spark, args.data, args.counts, as_of, args.catalog, args.metrics)
     elif args.command == "sync":

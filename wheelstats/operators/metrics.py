@@ -78,33 +78,70 @@ def origin_week(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def weekly_metrics(counts: DataFrame, catalog: DataFrame) -> DataFrame:
+def weekly_metrics(counts: DataFrame, catalog: DataFrame, before: DataFrame | None = None,
+                   first_week: Column | None = None) -> DataFrame:
     """Weekly downloads with running total, origin week and age in weeks.
 
     The running total and the package's first week come from windows over
     the unjoined counts, so they cover the package's whole history; the
     global first week counts packages the catalogue join drops.  Age is the
     calendar distance in weeks from the origin, plus one.
+
+    With ``before`` (see ``package_totals``), ``counts`` go on from an earlier
+    week: each package's total and first week are carried forward, and
+    ``first_week`` is the earliest week of the whole history.
     """
     running = _by_package().orderBy("package_downloaded_week").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    windowed = counts.where(F.col("package_name").isNotNull()).select(
+    total = F.sum("downloads").over(running)
+    package_first = F.min("package_downloaded_week").over(_by_package())
+    named = counts.where(F.col("package_name").isNotNull())
+    if before is not None:
+        named = named.join(before.select("package_name", "total", "first_week"), "package_name", "left")
+        total = total + F.coalesce("total", F.lit(0))
+        package_first = F.least(package_first, "first_week")
+    windowed = named.select(
         "package_name",
         "package_downloaded_week",
         "downloads",
-        F.sum("downloads").over(running).alias("cumulative_downloads"),
-        F.min("package_downloaded_week").over(_by_package()).alias("_package_first"),
+        total.alias("cumulative_downloads"),
+        package_first.alias("_package_first"),
     )
     releases = catalog.select(
         "package_name", week_start("first_package_uploaded_at").alias("_release_week")
     )
     joined = windowed.join(releases, "package_name", "inner")
-    origin = origin_expr(
-        F.col("_release_week"), global_first_week_value(counts), F.col("_package_first")
-    )
+    if first_week is None:
+        first_week = global_first_week_value(counts)
+    origin = origin_expr(F.col("_release_week"), first_week, F.col("_package_first"))
     return joined.withColumn("first_distribution_week", origin).select(
         *schemas.METRIC_COLUMNS[:-1],
         (weeks_between("package_downloaded_week", "first_distribution_week") + F.lit(1))
         .alias("weeks_since_first_distribution"),
     )
+
+
+def package_totals(counts: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Per named package its downloads so far (``total``) and its earliest week (``first_week``).
+
+    ``before`` holds such totals of earlier weeks, which are added.
+    """
+    rows = counts.where(F.col("package_name").isNotNull()).select(
+        "package_name", F.col("downloads").alias("total"), F.col("package_downloaded_week").alias("first_week")
+    )
+    if before is not None:
+        rows = rows.unionByName(before.select(rows.columns))
+    return rows.groupBy("package_name").agg(F.sum("total").alias("total"), F.min("first_week").alias("first_week"))
+
+
+def with_origin(totals: DataFrame, catalog: DataFrame, first_week: Column) -> DataFrame:
+    """Package totals with ``served`` (whether the catalogue has the package) and its ``origin`` week."""
+    releases = catalog.select(
+        "package_name", F.lit(True).alias("served"), week_start("first_package_uploaded_at").alias("_release_week")
+    )
+    return totals.join(releases, "package_name", "left").select(
+        *totals.columns,
+        F.coalesce("served", F.lit(False)).alias("served"),
+        origin_expr(F.col("_release_week"), first_week, F.col("first_week")).alias("origin"),
+    )

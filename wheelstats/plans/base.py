@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelstats import schemas
 from wheelstats.operators.catalog import package_catalog
 from wheelstats.operators.counts import weekly_downloads
 from wheelstats.operators.metrics import weekly_metrics
 from wheelstats.operators.staging import stage_distributions
+from wheelstats.plans.metrics_table import read_metrics
 from wheelstats.session import stored, use_utc
 from wheelstats.sources import tables
 
@@ -53,7 +53,7 @@ def metrics(spark: SparkSession, data_dir: str, stored_table: str | None = None)
     """
     if stored_table:
         use_utc(spark)
-        return spark.read.parquet(stored_table).select(*schemas.METRIC_COLUMNS)
+        return read_metrics(spark, stored_table)
     return weekly_metrics(stored_counts(spark, data_dir), catalog(spark, data_dir))
 
 

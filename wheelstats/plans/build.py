@@ -1,10 +1,9 @@
 """Model builds: weekly counts loads, the catalogue, weekly metrics and tests.
 
-The weekly counts table is partitioned by week.  A load counts only the
-events of its range (the timestamp bounds reach the Parquet scan) and
-replaces exactly the weeks of that range; weekly metrics are always
-recomputed from the whole counts table, because running totals and origin
-weeks depend on every earlier week.
+The weekly counts table is stored by week.  A load counts only the events of
+its range (the timestamp bounds reach the Parquet scan) and replaces exactly
+the weeks of that range, all at once.  The scheduled run then brings the
+weekly metrics up to date (``metrics_table``).
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from wheelstats.operators.metrics import weekly_metrics
 from wheelstats.operators.staging import filter_allow_list, filter_week_range, load_weeks
 from wheelstats.plans import base
 from wheelstats.session import new_run_dir, stored, timed, use_utc
-from wheelstats.sources import sinks
+from wheelstats.plans.metrics_table import read_metrics, refresh_metrics, write_metrics
+from wheelstats.sources import sinks, week_tables
 
 log = logging.getLogger("wheelstats")
 
@@ -34,13 +34,7 @@ WEEK = "package_downloaded_week"
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The stored weekly counts table (empty if nothing was loaded yet)."""
-    from wheelstats.sources import files
-
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schemas.WEEKLY_COUNTS)
-    return sinks.read_partitioned(spark, path, schemas.WEEKLY_COUNTS).select(
-        "package_name", WEEK, "downloads"
-    )
+    return week_tables.read(spark, path, schemas.WEEKLY_COUNTS)
 
 
 def load_counts(events: DataFrame, path: str, start_date=None, end_date=None,
@@ -53,7 +47,7 @@ def load_counts(events: DataFrame, path: str, start_date=None, end_date=None,
     start, end = load_weeks(start_date, end_date, as_of)
     weeks = week_list(start, end)
     selected = filter_allow_list(filter_week_range(events, start, end), names)
-    sinks.overwrite_weeks(weekly_downloads(selected), path, weeks)
+    week_tables.overwrite_weeks(weekly_downloads(selected), path, weeks)
     return weeks
 
 
@@ -129,23 +123,13 @@ def write_catalog(spark: SparkSession, data_dir: str, table: str | None = None)
     return read_catalog(spark, path).select(*schemas.CATALOG_COLUMNS, "uploaded_month")
 
 
-def write_metrics(metrics: DataFrame, path: str) -> None:
-    """Write weekly metrics, clustered by package name.
-
-    The metrics already come out hash-partitioned by package (their windows
-    and the catalogue join shuffle by it), so sorting within partitions
-    clusters the files without another shuffle.
-    """
-    metrics.sortWithinPartitions("package_name", WEEK).write.mode("overwrite").parquet(path)
-
-
 def weekly_metrics_build(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Flagship build: weekly metrics from the raw events and the catalogue."""
     path = table or new_run_dir(spark, "weekly_metrics")
     with timed("weekly metrics build", spark):
         metrics = weekly_metrics(base.stored_counts(spark, data_dir), base.catalog(spark, data_dir))
         write_metrics(metrics, path)
-    return spark.read.parquet(path).select(*schemas.METRIC_COLUMNS)
+    return read_metrics(spark, path)
 
 
 def data_tests(catalog: DataFrame, counts: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -179,7 +163,7 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_refresh(spark: SparkSession, data_dir: str, counts_table: str, as_of: str,
                    catalog_table: str | None = None, metrics_table: str | None = None) -> DataFrame:
-    """The scheduled run: load last week, rebuild catalogue and metrics, test.
+    """The scheduled run: load last week, rebuild the catalogue, refresh metrics, test.
 
     Test failures are logged and returned in the log, not raised.
     """
@@ -189,10 +173,9 @@ def weekly_refresh(spark: SparkSession, data_dir: str, counts_table: str, as_of:
     with timed("rebuild catalogue", spark):
         catalog = package_catalog_build(spark, data_dir, catalog_table)
     metrics_path = metrics_table or new_run_dir(spark, "weekly_metrics")
-    with timed("rebuild weekly metrics", spark):
-        counts = read_counts(spark, counts_table)
-        write_metrics(weekly_metrics(counts, catalog), metrics_path)
-    metrics = spark.read.parquet(metrics_path).select(*schemas.METRIC_COLUMNS)
+    with timed("refresh weekly metrics", spark):
+        refresh_metrics(spark, counts_table, catalog, metrics_path)
+    counts, metrics = read_counts(spark, counts_table), read_metrics(spark, metrics_path)
     with timed("data tests", spark):
         for row in data_tests(catalog, counts, metrics).collect():
             if not row["passed"]:

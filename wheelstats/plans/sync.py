@@ -1,8 +1,9 @@
 """Serving-copy sync jobs: catalogue upserts and weekly-metric range swaps.
 
-Serving tables are immutable snapshots (see ``sources.sinks``): a sync
-validates the whole load first, then writes the next snapshot, so a rejected
-or failed load leaves the current snapshot in place.
+A sync validates the whole load first and then makes it visible at once, so a
+rejected or failed load leaves the serving copy as it was.  The catalogue is
+kept as snapshots (``sources.sinks``); of the weekly metrics only the loaded
+weeks are written (``sources.week_tables``).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from wheelstats.operators.metrics import weekly_metrics
 from wheelstats.plans import base
 from wheelstats.plans.build import package_catalog_build, read_catalog, read_counts
 from wheelstats.session import new_run_dir, stored, timed, use_utc
-from wheelstats.sources import sinks
+from wheelstats.sources import sinks, week_tables
 
 log = logging.getLogger("wheelstats")
 
@@ -51,6 +52,19 @@ def limit_extract(spark: SparkSession, data_dir: str, n: int = 10,
     return ops.limit_extract(ops.catalog_changes(base.catalog(spark, data_dir), empty, as_of), n)
 
 
+def served_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The serving copy of the weekly metrics."""
+    return week_tables.read(spark, root, schemas.SERVING_METRICS)
+
+
+def seed_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """The serving metrics at ``root``, seeded from the data folder's serving table if they have no version yet."""
+    root = root or new_run_dir(spark, "served_downloads")
+    if not week_tables.current(spark, root).number:
+        week_tables.replace(base.table(spark, data_dir, "served_downloads"), root, lambda week: True)
+    return root
+
+
 def seed_snapshot(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> str:
     """The snapshot store of a serving table, seeded from the data folder.
 
@@ -152,9 +166,7 @@ def apply_metrics_sync(spark: SparkSession, rows: DataFrame, root: str, start: d
     except quality.ContractViolation as exc:
         log.error("metrics sync rejected: %s", exc)
         return False
-    target = sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
-    swapped = ops.replace_week_range(target, rows, start, end)
-    sinks.write_snapshot(swapped.repartition("package_name"), root, "package_name")
+    week_tables.replace(rows, root, lambda week: start <= week <= end)
     return True
 
 
@@ -163,13 +175,11 @@ def replace_week_range(spark: SparkSession, data_dir: str, start_date: str = "20
                        root: str | None = None) -> DataFrame:
     """Swap a week range of the serving metrics for freshly extracted rows."""
     start, end = ops.snapped_range(start_date, end_date)
-    root = seed_snapshot(spark, data_dir, "served_downloads", root)
-    rows = ops.extract_metrics(base.metrics(spark, data_dir), start_date, end_date, as_of)
-    rows = stored(rows)
+    root = seed_metrics(spark, data_dir, root)
+    rows = stored(ops.extract_metrics(base.metrics(spark, data_dir), start_date, end_date, as_of))
     if not rows.isEmpty():
-        target = sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
-        sinks.write_snapshot(ops.replace_week_range(target, rows, start, end), root, "package_name")
-    return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
+        week_tables.replace(rows, root, lambda week: start <= week <= end)
+    return served_metrics(spark, root)
 
 
 def sync_downloads(spark: SparkSession, data_dir: str, start_date: str = "2024-08-21",
@@ -178,11 +188,11 @@ def sync_downloads(spark: SparkSession, data_dir: str, start_date: str = "2024-0
     """Sync the serving metrics: validated range swap with the stored metrics
     table, or with freshly computed metrics without one."""
     start, end = ops.snapped_range(start_date, end_date)
-    root = seed_snapshot(spark, data_dir, "served_downloads", root)
+    root = seed_metrics(spark, data_dir, root)
     with timed("sync downloads", spark):
         rows = ops.extract_metrics(base.metrics(spark, data_dir, metrics_table), start_date, end_date, as_of)
         apply_metrics_sync(spark, rows, root, start, end)
-    return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
+    return served_metrics(spark, root)
 
 
 def resync_after_backfill(spark: SparkSession, counts_table: str, catalog: DataFrame, root: str,
@@ -201,7 +211,7 @@ def resync_after_backfill(spark: SparkSession, counts_table: str, catalog: DataF
     rows = weekly_metrics(counts, catalog).where(F.col("first_distribution_week").isNotNull())
     rows = ops.extract_metrics(rows, first_week, dt.date(9999, 12, 27), as_of)
     apply_metrics_sync(spark, rows, root, first_week, dt.date(9999, 12, 27))
-    return sinks.read_snapshot(spark, root, schemas.SERVING_METRICS)
+    return served_metrics(spark, root)
 
 
 def sync(spark: SparkSession, data_dir: str, what: str = "both", *, start_date: str,

@@ -1,35 +1,22 @@
 """Table writers.
 
-* Week-partitioned tables (weekly counts, the public export) use one folder
-  per week and dynamic partition overwrite, so a load replaces exactly the
-  weeks it writes and keeps all others.  Rerunning a load after a failure
-  rewrites the same partitions with the same rows.
-* Range weeks that a load gives no rows are cleared by overwriting that
-  week's folder with an empty result.
-* Serving tables are immutable snapshots ``version=N``; a load writes the
-  next version and readers take the newest version whose write committed,
-  so a switch is all-or-nothing.
+* The public export uses one folder per week and dynamic partition overwrite,
+  so a run replaces exactly the weeks it writes and keeps all others.  Running
+  it again after a failure rewrites the same partitions with the same rows.
+* The serving catalogue is kept as immutable snapshots ``version=N``; a load
+  writes the next version and readers take the newest version whose write
+  committed, so a switch is all-or-nothing.
+* Weekly counts and metrics are ``week_tables``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wheelstats.session import stored
 from wheelstats.sources import files
 
-WEEK = "package_downloaded_week"
-
-
-def _data_schema(df: DataFrame, partition: str) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != partition])
-
-
 def write_partitions(rows: DataFrame, path: str, partition: str, replace: str = "dynamic") -> None:
     """Write ``rows`` into one folder per value of ``partition``, in name order.
 
@@ -48,31 +35,6 @@ def write_partitions(rows: DataFrame, path: str, partition: str, replace: str =
     )
 
 
-def overwrite_weeks(rows: DataFrame, path: str, weeks: Iterable[dt.date],
-                    partition: str = WEEK) -> None:
-    """Replace the listed week partitions of ``path`` with ``rows``.
-
-    Weeks of the list that get no rows end up empty; weeks outside the list
-    are untouched, whether ``rows`` has them or not.  An empty list changes
-    nothing.
-    """
-    weeks = sorted(set(weeks))
-    if not weeks:
-        return
-    spark = rows.sparkSession
-    # Counts of a load are small next to the events: stored once, the write
-    # and the list of weeks it covers read them without counting again.
-    rows = stored(rows.where(F.col(partition).isin(weeks)))
-    covered = {r[0] for r in rows.select(partition).distinct().collect()}
-    write_partitions(rows, path, partition)
-    on_disk = set(files.list_dirs(spark, path))
-    empty = spark.createDataFrame([], _data_schema(rows, partition))
-    for w in weeks:
-        folder = f"{partition}={w.isoformat()}"
-        if w not in covered and folder in on_disk:
-            empty.write.mode("overwrite").parquet(f"{path}/{folder}")
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      merge_schema: bool = False) -> DataFrame:
     """Read a partitioned Parquet table; ``merge_schema`` unions file schemas."""
