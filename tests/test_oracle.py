@@ -63,6 +63,8 @@ JOBS = {
     "apply_selection_edits": requests.apply_selection_edits,
     "package_list_edits": requests.package_list_edits,
     "python_version_downloads": reports.python_version_downloads,
+    "stale_version_downloads": reports.stale_version_downloads,
+    "download_totals_cube": reports.download_totals_cube,
 }
 
 SLOW = {"weekly_build_replay"}

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wheelstats.functions.dates import week_start
 from wheelstats.functions.text import normalize_name
 from wheelstats.functions.urls import with_state
 from wheelstats.session import keep_rows
@@ -170,3 +171,23 @@ def download_forecast(counts: DataFrame, first_week: dt.date, weeks: int = 4, me
     coming = F.array(*[F.lit(first_week + dt.timedelta(weeks=k)) for k in range(weeks)])
     levels = past.groupBy("package_name").agg(level.alias("forecast"))
     return levels.select("package_name", F.explode(coming).alias("week"), "forecast")
+
+
+def download_totals_cube(events: DataFrame) -> DataFrame:
+    """Downloads per week by country, Python version and installer, with the sums over each of them.
+
+    Events are counted by all three first, so subtotals add up counts, not events.
+    A summed dimension is null and has its ``all_`` flag set; a missing value is
+    null without it.
+    """
+    finest = events.groupBy(
+        week_start("timestamp").alias("week"),
+        "country_code",
+        F.substring_index("details.python", ".", 2).alias("python_minor"),
+        F.col("details.installer.name").alias("installer"),
+    ).agg(F.count("*").alias("n"))
+    sides = {"country_code": "all_countries", "python_minor": "all_python_versions", "installer": "all_installers"}
+    sets = [["week", *[side for k, side in enumerate(sides) if number >> k & 1]] for number in range(8)]
+    flags = [(F.grouping(side) == 1).alias(flag) for side, flag in sides.items()]
+    totals = finest.groupingSets([[F.col(name) for name in one] for one in sets], "week", *sides)
+    return totals.agg(*flags, F.sum("n").alias("downloads")).select("week", *sides, *sides.values(), "downloads")

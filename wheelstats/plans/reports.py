@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wheelstats.functions.dates import parse_instant, timestamp_lit
 from wheelstats.operators import catalog as cat
 from wheelstats.operators import metrics as met
-from wheelstats.operators import insights, quality, stats
+from wheelstats.operators import dependencies, insights, quality, releases, stats
 from wheelstats.operators import counts as cnt
 from wheelstats.operators.counts import week_spine as spine
 from wheelstats.plans import base
@@ -226,3 +226,23 @@ def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unknown_name_suggestions(
         *[base.table(spark, data_dir, name) for name in ("page_requests", "package_edits", "served_packages")]
     )
+
+
+def stale_version_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package and week, the share of downloads that take an already replaced release."""
+    return releases.stale_version_downloads(base.events(spark, data_dir), base.table(spark, data_dir, "distributions"))
+
+
+def release_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases uploaded after a higher version."""
+    return releases.release_order_mismatch(cat.dedupe_versions(base.staged_distributions(spark, data_dir), cat.CATALOG_INPUT))
+
+
+def dependency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packages by how much others depend on them."""
+    return dependencies.dependency_rank(base.table(spark, data_dir, "release_requirements"))
+
+
+def download_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly downloads by country, Python version and installer, with all subtotals."""
+    return insights.download_totals_cube(base.events(spark, data_dir))

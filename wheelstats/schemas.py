@@ -205,6 +205,16 @@ USAGE_EVENT = T.StructType(
     ]
 )
 
+RELEASE_REQUIREMENTS = T.StructType(
+    [
+        T.StructField("release_id", T.LongType()),
+        T.StructField("package_name", _S),
+        T.StructField("version", _S),
+        T.StructField("released_at", T.TimestampType()),
+        T.StructField("requires_dist", T.ArrayType(_S)),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "download_events": DOWNLOAD_EVENTS,
     "distributions": DISTRIBUTIONS,
@@ -213,4 +223,5 @@ TABLE_SCHEMAS = {
     "package_edits": PACKAGE_EDITS,
     "served_packages": SERVING_CATALOG,
     "served_downloads": SERVING_METRICS,
+    "release_requirements": RELEASE_REQUIREMENTS,
 }
