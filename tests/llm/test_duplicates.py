@@ -128,3 +128,11 @@ def test_no_benchmark_finds_nothing(spark, frame):
     empty = spark.createDataFrame([], "item_id int, text string")
     row = frame(["a b c"]).select(decontaminate.find_passages(spark, "text", empty).alias("f")).select("f.*").first()
     assert tuple(row) == (3, [], [])
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, ids of two different texts, and copies without an id."""
+    a, b, c = ("one two three four five", "six seven eight nine ten", "red green blue white black")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (None, c), (None, c), (None, a), (4, None), (5, "")]
+    kept = simhash.first_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (4, None)], key=str)

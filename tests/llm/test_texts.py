@@ -158,3 +158,19 @@ def test_conversations_are_read_back(spark):
     assert [tuple(x) for x in got[2]["turns"]] == [("user", "b"), ("user", "a"), ("user", "a")]
     assert got[2]["formatted"].count(chat.SPEAKER) == 1 and got[2]["learnt"] == "" and got[None]["learnt"] == "alone"
     assert chat.format_conversations(rows.limit(0)).count() == 0
+
+
+def test_quality_reads_the_end_of_unspaced_text(spark, frame):
+    """Two texts of one long word each differ only far behind its start."""
+    chance = random.Random(9)
+    good = lambda: "。".join("".join(chance.choices("山川日月水火木金土", k=9)) for _ in range(30))
+    texts = [good() + ("#|#|=<>" * 40 if k % 2 else good()) for k in range(200)]
+    rows = frame(texts)
+    model = quality.fit(rows, rows.select("doc_id", (F.col("doc_id") % 2).alias("label")))
+    assert accuracy(rows.withColumn("s", model.score("text")).withColumn("label", F.col("doc_id") % 2), 1) == 1
+
+
+def test_columns_named_like_labels(spark, frame):
+    rows = frame([f"plain text {k}" for k in range(20)]).withColumn("toxic", F.lit("x")).withColumn("label", F.lit(3))
+    labels = rows.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    assert rows.withColumn("s", toxicity.fit(rows, labels).score("text")).count() == 20

@@ -99,6 +99,37 @@ def test_shards_hold_all_tokens_in_slot_order(spark, frame, tokenizers_dir):
     assert set().union(*(row["doc_ids"] for row in placed.values())) == set(range(1, len(texts) + 1))
 
 
+def test_other_splits_between_both_readings(spark, frame, tokenizers_dir, monkeypatch):
+    """Cores come and go between the count and the encoding; every sequence is written once all the same."""
+    path, folder = os.path.join(tokenizers_dir, "byte_bpe_50k.json"), tempfile.mkdtemp(prefix="splits-")
+    texts = odd_texts(400)
+    frame(texts).repartition(6).write.parquet(f"{folder}/in")
+
+    def stored(df):
+        out = plain_stored(df)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+        return out
+
+    plain_stored = training_order.stored
+    monkeypatch.setattr(training_order, "stored", stored)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "16")
+    try:
+        placed = training_order.write_shards(spark.read.parquet(f"{folder}/in"), path, f"{folder}/out", length=64, per_shard=50)
+        slots = sorted(row["slot"] for row in placed.collect())
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    back = {row["slot"]: row["tokens"] for row in training_order.read_shards(spark, f"{folder}/out", 64, 50).collect()}
+    assert slots == sorted(back) == list(range(len(slots)))
+    known = library(tokenizers_dir, "byte_bpe_50k.json")
+    holding = {row["slot"]: row["doc_ids"] for row in placed.collect()}
+    for slot, ids in holding.items():
+        if len(ids) > 2:  # a document in the middle stands whole in its record
+            tokens = " ".join(map(str, np.frombuffer(back[slot], "<u2").tolist()))
+            whole = [k for k in ids if " ".join(map(str, known.encode(texts[k - 1], add_special_tokens=False).ids)) in tokens]
+            assert len(whole) >= len(ids) - 2
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_no_documents_give_no_shards(frame, tokenizers_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="shards-"), "out")
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")

@@ -10,6 +10,7 @@ hinge-loss model is fitted to a bounded sample of them.
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,34 +27,39 @@ from wheelstats.session import stored
 FEATURES = 1 << 18
 ORDERS = (1, 2, 3)
 REPEATED = text_hash("repeated word")
-#: Words whose form a worker remembers; beyond it the memory is emptied.
-REMEMBERED = 150_000
+#: Signs of a word's form that make one feature; longer forms have several.
+SIGNS = 12
+#: Words whose form a worker remembers, and their characters; beyond either the memory is emptied.
+REMEMBERED, CHARACTERS = 150_000, 8 << 20
 RUNS = regex.compile(r"(\p{Lu}+)|(\p{L}+)|(\p{N}+)|(.)\4{3,}")
 
 
 def form(word: str) -> str:
     """A word with runs of capitals, small letters and digits as one sign each, and at most three of a mark."""
-    return RUNS.sub(lambda run: "Aa0"[run.lastindex - 1] if run.lastindex < 4 else run[4] * 3, word)[:12]
+    return RUNS.sub(lambda run: "Aa0"[run.lastindex - 1] if run.lastindex < 4 else run[4] * 3, word)
 
 
 class Forms(dict):
-    """Numbers words, and keeps the hash of each word's form."""
+    """Numbers words, and keeps the hashes of the pieces of each word's form."""
 
     def __init__(self) -> None:
-        self.hashes: list[int] = []
+        self.hashes, self.ends, self.size = array("Q"), array("q", [0]), 0
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
-        self.hashes.append(text_hash(form(word)))
+        own = form(word)
+        self.hashes.extend(text_hash(own[start : start + SIGNS]) for start in range(0, len(own), SIGNS))
+        self.ends.append(len(self.hashes))
+        self.size += len(word)
         return number
 
 
 def features(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, one text after the other, and how many each has."""
     forms = kept("word forms", Forms)
-    if len(forms) > REMEMBERED:
+    if len(forms) > REMEMBERED or forms.size > CHARACTERS:
         forms.clear()
-        forms.hashes.clear()
+        forms.__init__()
     words: list[str] = []
     sizes = []
     for text in batch:
@@ -62,8 +68,13 @@ def features(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         sizes.append(len(own))
     number = np.fromiter(map(forms.__getitem__, words), np.int64, len(words))
     owner = np.repeat(np.arange(len(batch)), sizes)
-    token = np.array(forms.hashes, np.uint64)[number] if len(words) else np.empty(0, np.uint64)
-    token[1:][(number[1:] == number[:-1]) & (owner[1:] == owner[:-1])] = REPEATED
+    ends, repeated = np.array(forms.ends), np.zeros(len(words), bool)
+    repeated[1:] = (number[1:] == number[:-1]) & (owner[1:] == owner[:-1])
+    first, pieces = ends[number], ends[number + 1] - ends[number]
+    before = np.cumsum(pieces) - pieces
+    token = np.array(forms.hashes, np.uint64)[np.repeat(first - before, pieces) + np.arange(pieces.sum())]
+    token[np.repeat(repeated, pieces)] = REPEATED
+    owner = np.repeat(owner, pieces)
     keys, gram = [], np.zeros(len(token), np.uint64)
     for order in ORDERS:
         whole = max(0, len(token) - order + 1)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelstats.llm.batches import slices
@@ -223,6 +223,14 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("value"), F.col("b").alias("root"))
 
 
+def _rooted(distinct: DataFrame, distance: int) -> DataFrame:
+    """Distinct fingerprints, each with its ``first_id`` and its group's ``root`` fingerprint."""
+    linked = components(links(distinct.select("fingerprint"), distance))
+    return distinct.join(linked, distinct["fingerprint"] == linked["value"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, length: int = 3, distance: int = 3, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -234,18 +242,29 @@ def near_duplicates(
     the whole group has no id (then null). Repeated rows get a row each.
     """
     marked = stored(documents.select(F.col(id_column), fingerprint(text, length).alias("fingerprint")))
-    distinct = marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
-    linked = components(links(distinct.select("fingerprint"), distance))
-    rooted = distinct.join(linked, distinct["fingerprint"] == linked["value"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _rooted(marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")), distance)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(id_column, "fingerprint", "component_id")
 
 
-def first_of_each(documents: DataFrame, length: int = 3, distance: int = 3, id_column: str = "doc_id") -> DataFrame:
-    """The documents without those that near-duplicate one of a smaller id; rows without an id stay."""
-    groups = near_duplicates(documents, length, distance, id_column)
-    later = groups.filter(F.col(id_column) != F.col("component_id")).select(id_column)
-    return documents.join(later, id_column, "left_anti").select(documents.columns)
+def first_of_each(
+    documents: DataFrame, length: int = 3, distance: int = 3, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Exactly one document of each near-duplicate group: that of the smallest id.
+
+    Of rows that share this id the one whose text has the smallest hash stays, of
+    repeated rows one. Rows without an id stay only if their group has no id.
+    """
+    # An id and a text's hash name a row; the empty name stands for no id.
+    own_id, own_text = F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.xxhash64(text)
+    name = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), own_text.alias("text"))
+    marked = stored(documents.select(name.alias("name"), fingerprint(text, length).alias("fingerprint")))
+    rooted = _rooted(marked.groupBy("fingerprint").agg(F.min("name").alias("first_id")), distance)
+    first = rooted.groupBy("root").agg(F.min("first_id").alias("first")).select(
+        F.coalesce(F.col("first.id").cast("string"), F.lit("")).alias("_own_id"), F.col("first.text").alias("_own_text")
+    )
+    named = documents.select(F.struct("*").alias("_row"), own_id.alias("_own_id"), own_text.alias("_own_text"))
+    repeats = Window.partitionBy("_own_id", "_own_text").orderBy("_own_id")
+    kept = named.join(first, ["_own_id", "_own_text"], "left_semi").withColumn("_repeat", F.row_number().over(repeats))
+    return kept.where("_repeat = 1").select("_row.*")

@@ -207,7 +207,7 @@ def examples(documents: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     a common passage nor a small vocabulary makes any. ``chosen`` is a sample of bounded
     size, so every task gets all of it and its sketches are compared in one place.
     """
-    rows = documents.join(F.broadcast(chosen), key).select("toxic", found("text").alias("found"))
+    rows = documents.select(key, "text").join(F.broadcast(chosen), key).select("toxic", found("text").alias("found"))
     rows = stored(rows.groupBy("toxic", "found.sketch").agg(F.min("found.words").alias("words")))
     sketches = rows.select("toxic", "sketch").orderBy("toxic", "sketch").toPandas()
     kept = []
@@ -274,7 +274,8 @@ def fit(
     chosen = telling_words(seen, vocabulary, evidence)
     number = {word: k for k, word in enumerate(chosen)}
     keep = F.array(*[F.lit(word) for word in chosen]).cast("array<string>")
-    rows = seen.select("toxic", F.array_intersect("words", keep).alias("words")).orderBy(F.xxhash64("words")).toPandas()
+    rows = seen.select("toxic", F.array_intersect("words", keep).alias("words")).withColumn("at", F.xxhash64("words"))
+    rows = rows.toPandas().sort_values(["at", "toxic"])
     if rows["toxic"].nunique() < 2:
         return Model({}, 1.0 if rows["toxic"].any() else -1.0)
     own = [np.array(sorted(number[word] for word in row), np.int64) for row in rows["words"]]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm.batches import Shipped, shipped, slices, texts
+from wheelstats.llm.batches import Shipped, forget, shipped, slices, texts
 from wheelstats.llm.bpe import Bpe
 from wheelstats.llm.token_counts import Transducer, character_classes, word_starts
 from wheelstats.session import stored
@@ -122,23 +123,53 @@ class WordEncoder(Bpe):
         return (sums[begins + lengths] - sums[begins]) * back[begins]
 
 
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Spark cuts files by the number of cores that it has just then; inside, it goes on as at the start."""
+    names = ("spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name, None) for name in names}
+    fixed = before | {names[0]: before[names[0]] or str(spark.sparkContext.defaultParallelism)}
+
+    def put(values: dict[str, str | None]) -> None:
+        for name, value in values.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+    put(fixed)
+    try:
+        yield
+    finally:
+        put(before)
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Runs of rows from one part of an input file (column ``block``); other input goes by its partition."""
+    names = batch.column(2).to_pylist()
+    starts = [k for k, name in enumerate(names) if not k or name != names[k - 1]]
+    for start, stop in zip(starts, [*starts[1:], len(names)], strict=True):
+        name = names[start] if not names[start].startswith(":") else f"partition {TaskContext.get().partitionId()}"
+        yield name, batch.slice(start, stop - start)
+
+
 def _counted(documents: DataFrame, file: Shipped) -> DataFrame:
-    """Per document its place in the token stream of its input partition; an end token follows each."""
+    """Per document its place in the token stream of its input block; an end token follows each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at = TaskContext.get().partitionId(), 0
+        forget()
+        at, last = 0, None
         transducer = file.load(Transducer)
         for batch in batches:
-            sizes = [transducer.count(texts(run)) + 1 for run in slices(batch.column(1), SLICE_BYTES)]
-            sizes = np.concatenate(sizes) if sizes else np.empty(0, np.int64)
-            ends = at + np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(sizes), part)), batch.column(0), pa.array(ends - sizes), pa.array(ends)],
-                ["part", "doc_id", "first", "end"],
-            )
-            at = int(ends[-1]) if len(ends) else at
+            for block, rows in _blocks(batch):
+                at = at if block == last else 0
+                last = block
+                sizes = np.concatenate([transducer.count(texts(run)) + 1 for run in slices(rows.column(1), SLICE_BYTES)])
+                ends = at + np.cumsum(sizes)
+                at = int(ends[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(rows)), rows.column(0), pa.array(ends - sizes), pa.array(ends)],
+                    ["block", "doc_id", "first", "end"],
+                )
 
-    return documents.mapInArrow(count, "part long, doc_id long, first long, end long")
+    return documents.mapInArrow(count, "block string, doc_id long, first long, end long")
 
 
 def write_shards(
@@ -147,28 +178,38 @@ def write_shards(
     """Writes all ``documents`` (doc_id, text) as token records in training order below ``path``.
 
     Documents follow one another in the sequences, each with an end token; the
-    last sequence of an input partition is filled up. Null texts are empty and
-    give their end token only. ``tokenizer`` is a byte-level BPE file of fewer
-    than 65,536 ids whose first special token ends texts. Input partitions must
-    come out alike when computed again, as those of stored files do.
+    last sequence of an input block (a part of a file) is filled up. Null texts
+    are empty and give their end token only; documents without an id are written
+    but not listed. ``tokenizer`` is a byte-level BPE file of fewer than 65,536 ids
+    whose first special token ends texts. The documents are read twice, from the
+    same blocks; a block that the first reading didn't have is an error. Input
+    that isn't read from files must come out alike when it is computed again.
 
     Returns a row per sequence: ``slot``, ``shard``, ``byte_offset`` in the shard's
     file, ``n_tokens`` in use, and ``doc_ids`` of the documents it holds parts of.
     """
     spark, file = documents.sparkSession, shipped(documents.sparkSession, tokenizer)
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    block = F.concat_ws(":", F.input_file_name(), F.input_file_block_start())
+    documents = documents.select(F.col("doc_id").cast("long"), "text", block.alias("block"))
+    with _same_splits(spark):
+        return _write(documents, file, path, key, length, per_shard)
+
+
+def _write(documents: DataFrame, file: Shipped, path: str, key: int, length: int, per_shard: int) -> DataFrame:
+    spark = documents.sparkSession
     placed = stored(_counted(documents, file))
-    # One number for each input partition.
-    totals = placed.groupBy("part").agg(F.max("end")).orderBy("part").collect()
+    # One number for each input block.
+    totals = placed.groupBy("block").agg(F.max("end")).orderBy("block").collect()
     starts, count = {}, 0
-    for part, tokens in totals:
-        starts[part] = count
+    for block, tokens in totals:
+        starts[block] = count
         count += -(-tokens // length)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         tokenizer = file.load(WordEncoder)
         end = next(iter(tokenizer.special.values()))
-        number, rest = starts.get(TaskContext.get().partitionId(), 0), np.empty(0, np.uint16)
+        number, rest, last = 0, np.empty(0, np.uint16), None
 
         def rows(tokens: np.ndarray) -> pa.RecordBatch:
             nonlocal number
@@ -180,22 +221,29 @@ def write_shards(
             return pa.RecordBatch.from_arrays([pa.array(slots), data], ["slot", "tokens"])
 
         for batch in batches:
-            for run in slices(batch.column(1), SLICE_BYTES):
-                ids, ends = tokenizer.encode(texts(run))
-                stream = np.concatenate([rest, np.insert(ids, ends, end).astype(np.uint16)])
-                whole = len(stream) // length * length
-                rest = stream[whole:]
-                if whole:
-                    yield rows(stream[:whole])
+            for block, own in _blocks(batch):
+                if block != last:
+                    if len(rest):
+                        yield rows(np.pad(rest, (0, length - len(rest)), constant_values=end))
+                    number, rest, last = starts[block], np.empty(0, np.uint16), block
+                for run in slices(own.column(1), SLICE_BYTES):
+                    ids, ends = tokenizer.encode(texts(run))
+                    stream = np.concatenate([rest, np.insert(ids, ends, end).astype(np.uint16)])
+                    whole = len(stream) // length * length
+                    rest = stream[whole:]
+                    if whole:
+                        yield rows(stream[:whole])
         if len(rest):
             yield rows(np.pad(rest, (0, length - len(rest)), constant_values=end))
 
     shards = max(1, -(-count // per_shard))
+    # A task writes many neighbouring shards in turn.
+    writers = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shard = F.floor(F.col("slot") / per_shard).cast("int")
     (
         documents.mapInArrow(records, "slot long, tokens binary")
         .withColumn("shard", shard)
-        .repartitionById(shards, F.col("shard"))
+        .repartitionById(writers, F.floor(F.col("shard") * writers / shards).cast("int"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("tokens").cast("string"))
         .write.partitionBy("shard")
@@ -207,19 +255,19 @@ def write_shards(
     def slot(number: pa.Array) -> pa.Array:
         return pa.array(permute(number.to_numpy(), count, key))
 
-    before = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]) if starts else F.lit(None).cast("map<bigint,bigint>")
     parts = placed.select(
-        "part",
+        "block",
         "doc_id",
         "first",
         "end",
         F.explode(F.sequence(F.floor(F.col("first") / length), F.floor((F.col("end") - 1) / length))).alias("k"),
     )
     used = F.least("end", (F.col("k") + 1) * length) - F.greatest("first", F.col("k") * length)
-    sequences = parts.groupBy("part", "k").agg(
+    sequences = parts.groupBy("block", "k").agg(
         F.sum(used).alias("n_tokens"), F.sort_array(F.collect_set("doc_id")).alias("doc_ids")
     )
-    sequences = sequences.select(slot(before[F.col("part")] + F.col("k")).alias("slot"), "n_tokens", "doc_ids")
+    numbers = spark.createDataFrame(list(starts.items()), "block string, start long")
+    sequences = sequences.join(numbers, "block").select(slot(F.col("start") + F.col("k")).alias("slot"), "n_tokens", "doc_ids")
     return sequences.select(
         "slot", shard.alias("shard"), (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset"), "n_tokens", "doc_ids"
     )
