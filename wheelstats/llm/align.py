@@ -45,8 +45,6 @@ BLANK = "▁"
 class ByteTokens(WordEncoder):
     """A byte-level BPE vocabulary; special tokens inside texts are plain text."""
 
-    KNOWN = 1 << 18
-
     def __init__(self, spec: bytes) -> None:
         super().__init__(spec)
         self.special = {}

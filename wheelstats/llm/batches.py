@@ -70,8 +70,10 @@ class Shipped(NamedTuple):
     digest: str
     data: Broadcast
 
-    def load(self, build: Callable[[bytes], Any]) -> Any:
-        """What ``build`` makes of the bytes, made once per worker."""
+    def load(self, build: Callable[[bytes], Any], alone: bool = False) -> Any:
+        """What ``build`` makes of the bytes, made once per worker; ``alone`` frees what earlier steps left before."""
+        if alone and (build, self.digest) not in _kept:
+            forget()
         return kept((build, self.digest), lambda: build(self.data.value))
 
 

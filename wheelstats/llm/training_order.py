@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelstats.llm.batches import Shipped, forget, shipped, slices, texts
+from wheelstats.llm.batches import Shipped, shipped, slices, texts
 from wheelstats.llm.bpe import Bpe
 from wheelstats.llm.token_counts import Transducer, character_classes, word_starts
 from wheelstats.session import stored
@@ -66,7 +66,7 @@ class WordEncoder(Bpe):
     once; only words not met before are encoded.
     """
 
-    KNOWN = 1 << 20
+    KNOWN = 1 << 18
     BASE = 0x9E3779B97F4A7C15
 
     def __init__(self, spec: bytes) -> None:
@@ -154,9 +154,8 @@ def _counted(documents: DataFrame, file: Shipped) -> DataFrame:
     """Per document its place in the token stream of its input block; an end token follows each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget()
         at, last = 0, None
-        transducer = file.load(Transducer)
+        transducer = file.load(Transducer, alone=True)
         for batch in batches:
             for block, rows in _blocks(batch):
                 at = at if block == last else 0
@@ -206,8 +205,7 @@ def _write(documents: DataFrame, file: Shipped, path: str, key: int, length: int
         count += -(-tokens // length)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget()
-        tokenizer = file.load(WordEncoder)
+        tokenizer = file.load(WordEncoder, alone=True)
         end = next(iter(tokenizer.special.values()))
         number, rest, last = 0, np.empty(0, np.uint16), None
 
