@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 from collections.abc import Callable, Iterator
@@ -30,8 +31,10 @@ def kept(key: Any, build: Callable[[], Any]) -> Any:
 
 
 def forget() -> None:
-    """Frees what earlier steps left in this worker."""
+    """Frees what earlier steps left in this worker, and gives the memory back."""
     _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
