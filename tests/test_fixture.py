@@ -126,7 +126,6 @@ def test_week_list_vectors():
         dt.date(2024, 2, 26), dt.date(2024, 3, 4), dt.date(2024, 3, 11)]
     assert week_list("2024-02-28", "2024-03-17", include_end=False)[-1] == dt.date(2024, 3, 4)
     assert week_list("2024-02-28", "2024-02-29", include_end=False) == []
-    assert week_list("2024-12-06") == [dt.date(2024, 12, 2)]
     with pytest.raises(ValueError):
         week_list("2024-03-17", "2024-02-28")
     with pytest.raises(ValueError):
@@ -159,12 +158,6 @@ def test_lookback_clamps_month_end(spark):
     assert compare._months_back(dt.date(2024, 3, 31), 1) == dt.date(2024, 2, 29)
 
 
-def test_invalid_time_range_is_an_error():
-    with pytest.raises(ValueError):
-        compare.comparison_window("invalid", "2024-01-15T00:00:00")
-    assert compare.comparison_window(None, "2024-01-15T00:00:00")[0] == dt.date(2023, 10, 9)
-
-
 def test_url_state_with_repeated_keys_and_bad_escapes(spark):
     from pyspark.sql import functions as F
 

@@ -78,10 +78,7 @@ def scan_published(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_files(published: DataFrame) -> DataFrame:
     """One row per exported file holding rows, with its week."""
-    paths = published.select("file_path").distinct()
-    return paths.select(
-        F.regexp_extract("file_path", r"week=([0-9\-]+)", 1).alias("week"), "file_path"
-    )
+    return published.select(F.col("week").cast("string").alias("week"), "file_path").distinct()
 
 
 def manifest_rows(spark: SparkSession, root: str, public_base: str) -> DataFrame:
