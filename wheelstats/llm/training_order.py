@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from wheelstats.llm.batches import Shipped, shipped, slices, texts
 from wheelstats.llm.bpe import Bpe
-from wheelstats.llm.token_counts import Transducer, character_classes, word_starts
+from wheelstats.llm.token_counts import character_classes, word_starts
 from wheelstats.session import stored
 
 ROUNDS = 6
-#: Text bytes handled at once; a worker holds tables for counting and for encoding, so it takes small steps.
+#: Text bytes handled at once; a worker's arrays take about 60 times as much.
 SLICE_BYTES = 1 << 20
 
 
@@ -155,12 +155,13 @@ def _counted(documents: DataFrame, file: Shipped) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, last = 0, None
-        transducer = file.load(Transducer, alone=True)
+        tokenizer = file.load(WordEncoder, alone=True)
         for batch in batches:
             for block, rows in _blocks(batch):
                 at = at if block == last else 0
                 last = block
-                sizes = np.concatenate([transducer.count(texts(run)) + 1 for run in slices(rows.column(1), SLICE_BYTES)])
+                runs = [tokenizer.encode(texts(run))[1] for run in slices(rows.column(1), SLICE_BYTES)]
+                sizes = np.concatenate([np.diff(run, prepend=0) + 1 for run in runs])
                 ends = at + np.cumsum(sizes)
                 at = int(ends[-1])
                 yield pa.RecordBatch.from_arrays(
