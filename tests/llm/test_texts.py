@@ -140,6 +140,32 @@ def test_an_article_in_two_containers_stays_whole(spark):
     assert html.main_text(page, None) == want
 
 
+STORY = "<h1>The mill</h1><p>The old mill by the river turns again after a long and quiet winter.</p>"
+REMARK = "<p>What a fine long remark about this mill, longer than the story itself, as remarks sometimes are here.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [  # comments made up for the test
+        f"<body><article>{STORY}</article><section class='comments'><h2>2 comments</h2><article>{REMARK}</article><article>{REMARK}</article></section>",
+        f"<body><article>{STORY}<ol class='comment-list'><li><article>{REMARK}</article></li></ol></article>",
+        f"<body><main><article class='comments-open'>{STORY}</article><article class='comment' id='comment-7'>{REMARK}</article></main>",
+        f"<body><main>{STORY}<div id='comments'><article>{REMARK}</article></div></main>",
+        f"<body><div class='has-comments right-sidebar'><article>{STORY}</article><div id='disqus'><article>{REMARK}</article></div></div>",
+    ],
+)
+def test_comments_marked_up_as_articles_go(page):
+    assert html.main_text(page, None) == "The mill\n\nThe old mill by the river turns again after a long and quiet winter."
+
+
+def test_page_columns_of_any_name(spark):
+    pages = spark.createDataFrame(
+        [("http://a.net/1", f"<article>{STORY}</article>", 5, "x", "y")], "url string, html string, _path long, path string, host string"
+    )
+    (found,) = html.extract(pages).collect()
+    assert found[:5] == pages.first()[:5] and found["text"].startswith("The mill\n\n")
+
+
 def test_conversations_are_read_back(spark):
     """Made-up turns with control strings, missing values, ties and repeats."""
     turns = [

@@ -41,6 +41,13 @@ ASIDE_NAMES = re.compile(
     r"|subscribe|signup|popup|modal|related|recommended|widgets?|toolbar|pagination|pager|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these names, those of places for reader comments (not "comments-open" or "has-comments"), and names of one comment.
+COMMENT_LISTS = re.compile(
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?:comments?|replies|respond|disqus)"
+    r"(?:$|\s|[_-](?!(?:open|closed|on|off|enabled|disabled)\b))",
+    re.IGNORECASE,
+)
+COMMENT = re.compile(r"(?:^|\s)(?:div-)?(?:comment|reply)(?:[_-](?:body|item|\d+))?(?:$|\s)", re.IGNORECASE)
 #: Headers belong to the page unless they stand inside the article.
 HEADERS, ARTICLES = {"header"}, ("article", "main")
 VOID = {"hr"}
@@ -52,16 +59,22 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
     """The path, text and number of linked characters of each block outside menus, notices and the like.
 
     An element whose name says that it is set aside stays if an article or main element stands in it.
+    Comments may be marked up as articles too; these count only if the page has no others.
     """
-    holders: set[int] = set()
-    found = list(all_blocks(page, holders))
+    articles: list[tuple[int, ...]] = []
+    comments: set[int] = set()
+    found = list(all_blocks(page, articles, comments))
+    holders = set().union(*([named for named in articles if comments.isdisjoint(named)] or articles))
     return ((path, text, linked) for path, text, linked, named in found if holders.issuperset(named))
 
 
-def all_blocks(page: str, holders: set[int]) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+def all_blocks(
+    page: str, articles: list[tuple[int, ...]], comments: set[int]
+) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
     """Blocks with the places of the elements around them that have a name of ``ASIDE_NAMES``.
 
-    ``holders`` receives those places whose element holds an article or main element.
+    ``articles`` receives these places for each article or main element, and
+    ``comments`` those of them that hold reader comments.
     """
     stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, set aside, named
     text: list[str] = []
@@ -108,9 +121,14 @@ def all_blocks(page: str, holders: set[int]) -> Iterator[tuple[str, str, int, tu
         inside = any(f"/{name}" in path for name in ARTICLES)
         aside = aside or tag in ASIDE or tag in HEADERS and not inside
         if tag in ARTICLES:
-            holders.update(named)
+            if names and COMMENT.search(names):
+                named = (*named, part.start())
+                comments.add(part.start())
+            articles.append(named)
         elif names and tag not in ("html", "body") and ASIDE_NAMES.search(names):
             named = (*named, part.start())
+            if COMMENT_LISTS.search(names):
+                comments.add(part.start())
         if tag in HOLDERS and tag != "html":
             name = CLASS.search(part["more"])
             name = re.sub(r"\d+", "", name[1]) if name else ""
@@ -223,8 +241,8 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", text: str =
     gain.groupBy("host", "best.path").agg(F.min("holder").alias("holder")).write.parquet(table)
     winners = spark.read.schema("host string, path string, holder string").parquet(table)
     article = F.regexp_extract("path", r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)", 1)
-    winners = winners.select(
-        F.col("host").alias("_host"), F.when(article != "", article).otherwise(F.col("holder")).alias("_path")
-    )
-    joined = pages.withColumn("_host", host).join(winners, "_host", "left")
-    return joined.select(*columns, extracted(page, "_path").alias(text))
+    winners = winners.select("host", F.when(article != "", article).otherwise(F.col("holder")).alias("path"))
+    # The pages' columns travel as one, so that none of their names clashes.
+    row = F.col("row")
+    joined = pages.select(F.struct(*pages.columns).alias("row"), host.alias("host")).join(winners, "host", "left")
+    return joined.select(*(row[name].alias(name) for name in columns), extracted(row[page], "path").alias(text))
