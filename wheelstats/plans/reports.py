@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wheelstats.functions.dates import parse_instant, timestamp_lit
 from wheelstats.operators import catalog as cat
 from wheelstats.operators import metrics as met
-from wheelstats.operators import dependencies, insights, quality, releases, stats
+from wheelstats.operators import dependencies, insights, levels, quality, releases, stats
 from wheelstats.operators import counts as cnt
 from wheelstats.operators.counts import week_spine as spine
 from wheelstats.plans import base
@@ -246,3 +246,8 @@ def dependency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly downloads by country, Python version and installer, with all subtotals."""
     return insights.download_totals_cube(base.events(spark, data_dir))
+
+
+def download_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a package's downloads shift to a lasting new level."""
+    return levels.download_change_points(base.stored_counts(spark, data_dir))
