@@ -9,10 +9,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from packaging.specifiers import InvalidSpecifier, SpecifierSet
 from packaging.version import InvalidVersion, Version
 
 from wheelstats import schemas
-from wheelstats.functions.versions import reversed_key, version_key
+from wheelstats.functions.versions import accepts, reversed_key, version_clauses, version_key, version_parts
 from wheelstats.operators import dependencies
 from wheelstats.operators.releases import release_order_mismatch, stale_version_downloads
 from wheelstats.plans import reports
@@ -146,3 +147,46 @@ def test_ranks_of_circles_and_odd_entries(spark):
     for order in (rows, chance.sample(rows, len(rows))):
         check_ranks(dependencies.dependency_rank(spark.createDataFrame(order, schemas.RELEASE_REQUIREMENTS)), plain_rank(rows))
     assert dependencies.dependency_rank(spark.createDataFrame([], schemas.RELEASE_REQUIREMENTS)).count() == 0
+
+
+def plain_accepts(requirement, version):
+    try:
+        return SpecifierSet(requirement or "").contains(version, prereleases=True)
+    except InvalidSpecifier:
+        return True
+
+
+def test_accepted_versions(spark):
+    versions = ["3.8", "3.8.0", "3.8.1", "3.9rc1", "3.9.0a2.dev3", "3.9.dev1", "3.9", "3.9.post1", "3.9-2", "3.9+here", "3.9.post1+here.2",
+                "v3.10", "3", "4", "1!3.9", "03.09", "2.7.18", "3.0.1", "3.0rc1"]
+    operands = ["3.8", "3.9", "3.9.0", "3", "3.9rc1", "3.9.post1", "3.9.dev1", "1!3", "3.9.1", "v3.9", "3.9.0.post1.dev2", "03.9"]
+    clauses = [operator + gap + operand for operator in ("<", "<=", ">", ">=", "==", "!=", "~=") for operand in operands for gap in ("", " ")]
+    clauses += [f"{operator}{x}.*" for operator in ("==", "!=", ">=", "~=") for x in ("3", "3.0", "3.9", "3.9.0", "1!3.9", "3.9rc1")]
+    clauses += ["==3.9+here", "!=3.9+here", ">=3.9+here", "===3.9", "=== 3.9rc1", "===other"]
+    clauses += [">=2.7, !=3.0.*", ">=3.8,<4", ",>=3.8,, ", " ", "", None, ">=3.8;<4", "3.8", ">3.8 <4", "=>3.8", ">=3.8,x", "~=3", "==*", "> = 3"]
+    rows = spark.createDataFrame(list(itertools.product(clauses, versions)), "clause string, version string").repartition(8)
+    found = rows.select("clause", "version", accepts(version_clauses("clause"), version_parts("version"))).collect()
+    assert len(found) == len(clauses) * len(versions)
+    wrong = [tuple(row) for row in found if row[2] != plain_accepts(row[0], row[1])]
+    assert not wrong, wrong[:20]
+
+
+@both
+def test_unsupported_python_downloads(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
+    latest = {}
+    for name, version, at, needs in spark.read.parquet(f"{data_dir}/distributions.parquet").select(
+        "name", "version", "upload_time", "requires_python").collect():
+        if name is not None:
+            latest.setdefault(name.lower(), []).append((at or dt.datetime.min, version, needs))
+    latest = {name: max(files, key=lambda row: row[:2])[2] for name, files in latest.items()}
+    want = defaultdict(lambda: [0, 0, 0])
+    for name, at, python in spark.read.parquet(f"{data_dir}/download_events.parquet").select("project", "timestamp", "details.python").collect():
+        if name in latest:
+            counts = want[name, at.date() - dt.timedelta(at.weekday())]
+            known = parsed(python) is not None
+            for k, add in enumerate((True, known, known and not plain_accepts(latest[name], python))):
+                counts[k] += add
+    found = {(row[0], row[1]): list(row[2:]) for row in reports.unsupported_python_downloads(spark, data_dir).collect()}
+    assert any(counts[2] for counts in want.values())
+    assert found == {key: [*counts, counts[2] / counts[1] if counts[1] else None] for key, counts in want.items()}

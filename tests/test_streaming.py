@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wheelstats.sources import tables
 from wheelstats.streaming import catalog as catalog_stream
 from wheelstats.streaming import events as events_stream
 from wheelstats.streaming import late as late_stream
+from wheelstats.streaming import milestones as milestone_stream
 from wheelstats.streaming import weekly as weekly_stream
 
 
@@ -98,3 +100,33 @@ def test_late_rows_are_those_the_engine_drops(spark):
         late_stream.start_watermarked_counts(spark, source, counts, ckpt).awaitTermination()
     got = late_stream.late_drop_counts(spark.read.parquet(source), counts).collect()
     assert [tuple(row) for row in got] == [(dt.date(2024, 1, 1), 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_every_mark_is_reported_once(spark, request, scale):
+    source, sink, ckpt = _dirs("src", "sink", "ckpt")
+    events, seen = base.events(spark, request.getfixturevalue(scale)), []
+
+    def start():
+        if seen:  # the first lot's reports are there before the second one is read
+            seen[0] = milestone_stream.read_milestones(spark, sink).collect()
+        seen.append(None)
+        return milestone_stream.start_milestones(spark, source, sink, ckpt, 2)
+
+    _arrive(events, source, start)
+    start().awaitTermination()  # nothing new has arrived
+    times = defaultdict(set)
+    for project, at in events.select("project", "timestamp").collect():
+        times[project].add(at)
+    counts = Counter(row[0] for row in events.select("project").collect() if row[0] is not None)
+    want = Counter((name, 10**k) for name, n in counts.items() for k in range(1, 9) if 10**k <= n)
+    found = milestone_stream.read_milestones(spark, sink).collect()
+    assert want and Counter(tuple(row)[:2] for row in found) == want
+    assert seen[0] and set(seen[0]) <= set(found)
+    assert all(row["reached_at"] in times[row["package_name"]] for row in found)
+
+
+def test_marks_between_two_totals():
+    assert milestone_stream.passed_marks(0, 9) == milestone_stream.passed_marks(10, 99) == []
+    assert milestone_stream.passed_marks(9, 1000) == [10, 100, 1000]
+    assert milestone_stream.passed_marks(99, 100) == [100]

@@ -15,14 +15,12 @@ from wheelstats.session import keep_rows
 WEEK = "package_downloaded_week"
 
 
-def growth_by_age(metrics: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per week of life, how many packages are observed and quartiles of their total downloads.
+def totals_by_age(metrics: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each package's total downloads in every week of its life.
 
     Packages are observed from their origin week to the latest week of
     ``counts``; a week without downloads carries the total forward, and the
-    total is 0 before the first download.  Quantiles are the totals at rank
-    ``ceil(p * packages)``, counted per distinct total so that they combine
-    before the shuffle.
+    total is 0 before the first download.
     """
     rows = metrics.where(F.col("first_distribution_week").isNotNull())
     last = F.datediff(counts.agg(F.max(WEEK)).scalar(), "first_distribution_week") / 7 + 1
@@ -30,6 +28,7 @@ def growth_by_age(metrics: DataFrame, counts: DataFrame) -> DataFrame:
     by_age = Window.partitionBy("package_name").orderBy(age)
     # A row stands for the ages up to the next row; the first also for those before it.
     spans = rows.select(
+        "package_name",
         age.alias("since"),
         "cumulative_downloads",
         F.when(F.lag(age).over(by_age).isNull(), F.lit(1)).otherwise(age).alias("first"),
@@ -37,12 +36,20 @@ def growth_by_age(metrics: DataFrame, counts: DataFrame) -> DataFrame:
     )
     lived = spans.select("*", F.explode(F.sequence("first", "last")).alias("age"))
     total = F.when(F.col("age") < F.col("since"), F.lit(0)).otherwise(F.col("cumulative_downloads"))
+    return lived.select("package_name", F.col("age").cast("bigint").alias("age_weeks"), total.alias("total"))
+
+
+def growth_by_age(metrics: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per week of life, how many packages are observed and quartiles of their total downloads.
+
+    Quantiles are the totals at rank ``ceil(p * packages)``, counted per distinct
+    total so that they combine before the shuffle.
+    """
     ranked = [
         F.expr(f"percentile_disc({p / 100}) within group (order by total)").cast("bigint").alias(f"p{p}")
         for p in (25, 50, 75, 90)
     ]
-    totals = lived.select(F.col("age").cast("bigint").alias("age_weeks"), total.alias("total"))
-    return totals.groupBy("age_weeks").agg(F.count("*").alias("packages"), *ranked)
+    return totals_by_age(metrics, counts).groupBy("age_weeks").agg(F.count("*").alias("packages"), *ranked)
 
 
 def _listed(requests: DataFrame) -> DataFrame:

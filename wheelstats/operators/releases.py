@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelstats.functions.dates import week_start
-from wheelstats.functions.versions import reversed_key, version_key
+from wheelstats.functions.versions import accepts, reversed_key, version_clauses, version_key, version_parts
 from wheelstats.operators.catalog import latest_release
 
 
@@ -62,3 +62,35 @@ def release_order_mismatch(versions: DataFrame) -> DataFrame:
         F.col("_highest.version").alias("highest_earlier_version"),
         F.col("version").eqNullSafe(F.col("_latest")).alias("shown_as_latest"),
     )
+
+
+def unsupported_python_downloads(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per package and week, the share of downloads from Python versions that its latest release doesn't accept.
+
+    ``versions`` holds the kept file of each (package, version), with
+    ``package_requires_python``. Downloads without a valid Python version don't
+    count in the share. Events are counted per version before they meet the
+    releases, so a popular package is as cheap as any other, and each
+    requirement and each Python version is taken apart once.
+    """
+    latest = F.max(F.struct("package_uploaded_at", "package_version", "package_requires_python"))
+    required = versions.where(F.col("package_name").isNotNull()).groupBy("package_name").agg(latest.alias("_latest"))
+    required = required.select("package_name", version_clauses("_latest.package_requires_python").alias("_clauses"))
+    loads = events.groupBy(
+        F.col("project").alias("package_name"), week_start("timestamp").alias("week"), F.col("details.python").alias("_python")
+    ).agg(F.count("*").alias("_downloads"))
+    pythons = events.select(F.col("details.python").alias("_python")).distinct().withColumn("_version", version_parts("_python"))
+    judged = loads.join(required, "package_name").join(pythons, "_python", "left").select(
+        "package_name",
+        "week",
+        "_downloads",
+        F.when(F.col("_version").isNotNull(), F.col("_downloads")).otherwise(0).alias("_known"),
+        F.when(F.col("_version").isNotNull() & ~accepts("_clauses", "_version"), F.col("_downloads")).otherwise(0).alias("_refused"),
+    )
+    counted = judged.groupBy("package_name", "week").agg(
+        F.sum("_downloads").alias("downloads"),
+        F.sum("_known").alias("known_downloads"),
+        F.sum("_refused").alias("unsupported_downloads"),
+    )
+    share = F.when(F.col("known_downloads") > 0, F.col("unsupported_downloads") / F.col("known_downloads"))
+    return counted.withColumn("unsupported_share", share)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wheelstats.functions.dates import parse_instant, timestamp_lit
 from wheelstats.operators import catalog as cat
 from wheelstats.operators import metrics as met
-from wheelstats.operators import dependencies, insights, levels, quality, releases, stats
+from wheelstats.operators import dependencies, growth, insights, levels, quality, releases, stats
 from wheelstats.operators import counts as cnt
 from wheelstats.operators.counts import week_spine as spine
 from wheelstats.plans import base
@@ -204,6 +204,13 @@ def growth_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.growth_by_age(met.weekly_metrics(counts, base.catalog(spark, data_dir)), counts)
 
 
+def similar_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every package, the ten whose downloads grew most alike in their first year."""
+    counts = base.stored_counts(spark, data_dir)
+    totals = insights.totals_by_age(met.weekly_metrics(counts, base.catalog(spark, data_dir)), counts)
+    return growth.similar_growth(growth.growth_curves(totals))
+
+
 def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly users move to each new release."""
     return insights.release_adoption(base.events(spark, data_dir), base.table(spark, data_dir, "distributions"))
@@ -238,6 +245,13 @@ def release_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_order_mismatch(cat.dedupe_versions(base.staged_distributions(spark, data_dir), cat.CATALOG_INPUT))
 
 
+def unsupported_python_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package and week, the share of downloads from Python versions that its latest release doesn't accept."""
+    columns = ["package_name", "package_version", "package_uploaded_at", "package_filename", "package_requires_python"]
+    versions = cat.dedupe_versions(base.staged_distributions(spark, data_dir), columns)
+    return releases.unsupported_python_downloads(base.events(spark, data_dir), versions)
+
+
 def dependency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packages by how much others depend on them."""
     return dependencies.dependency_rank(base.table(spark, data_dir, "release_requirements"))
