@@ -60,24 +60,25 @@ def similar_growth(curves: DataFrame, wanted: int = 10, probes: int | None = 16)
         if len(points) and len(queries):
             known, names = np.stack(points["curve"]), points["names"].tolist()
             for start in range(0, len(queries), 1024):
-                part = queries["curve"].iloc[start : start + 1024]
-                asked = np.stack(part)
+                part = queries.iloc[start : start + 1024]
+                asked = np.stack(part["curve"])
                 order = np.argsort(distances(asked, known), axis=1, kind="stable")[:, : wanted + 1]
                 exact = np.sqrt(((asked[:, None] - known[order]) ** 2).sum(axis=2))
-                found += [(curve, names[at], far) for curve, *row in zip(part, order, exact) for at, far in zip(*row)]
-        return pd.DataFrame(found, columns=["curve", "names", "distance"])
+                found += [(owner, names[at], far) for owner, *row in zip(part["owner"], order, exact) for at, far in zip(*row)]
+        return pd.DataFrame(found, columns=["owner", "names", "distance"])
 
     placed = stored(distinct.mapInPandas(nearest, "curve array<double>, names array<string>, cells array<int>"))
     points = placed.select("curve", "names", F.col("cells")[0].alias("cell"))
-    queries = placed.select("curve", F.explode("cells").alias("cell"))
+    owner = F.col("names")[0].alias("owner")  # the first name stands for the curve, as a shorter key
+    queries = placed.select(owner, "curve", F.explode("cells").alias("cell"))
     pairs = points.groupBy("cell").cogroup(queries.groupBy("cell")).applyInPandas(
-        search, "curve array<double>, names array<string>, distance double"
+        search, "owner string, names array<string>, distance double"
     )
-    best = Window.partitionBy("curve").orderBy("distance", "similar_package")
-    ranked = pairs.select("curve", F.explode("names").alias("similar_package"), "distance")
+    best = Window.partitionBy("owner").orderBy("distance", "similar_package")
+    ranked = pairs.select("owner", F.explode("names").alias("similar_package"), "distance")
     ranked = ranked.withColumn("_k", F.row_number().over(best)).where(F.col("_k") <= wanted + 1)
-    lists = ranked.groupBy("curve").agg(F.array_sort(F.collect_list(F.struct("distance", "similar_package"))).alias("_near"))
-    own = curves.join(lists, "curve")
+    lists = ranked.groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("distance", "similar_package"))).alias("_near"))
+    own = curves.join(distinct.select("curve", owner).join(lists, "owner"), "curve")
     others = F.slice(F.filter("_near", lambda one: one["similar_package"] != F.col("package_name")), 1, wanted)
     return own.select("package_name", F.explode(others).alias("_one")).select("package_name", "_one.similar_package", "_one.distance")
 
