@@ -28,6 +28,11 @@ def test_metric_windows_are_partitioned_by_package(spark, sf001):
     assert windows and all("[package_name" in line.split("windowspecdefinition(")[1] for line in windows)
 
 
+def test_parts_of_names_are_not_broadcast(spark, sf001):
+    joins = [line for line in _plan(reports.unknown_name_suggestions(spark, sf001)).splitlines() if "Join [part#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("job", [
     reports.weekly_metrics, reports.package_catalog, reports.uncatalogued_downloads,
     requests.compare_requests, requests.search_requests, requests.package_list_edits,

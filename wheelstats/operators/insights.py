@@ -143,7 +143,8 @@ def unknown_name_suggestions(requests: DataFrame, edits: DataFrame, catalog: Dat
 
     Names within two edits share what is left after taking at most two
     characters from each, so candidates come from an equi-join on that; the
-    edit distance then decides.
+    edit distance then decides. A name gives a hundred such parts and more, so
+    both sides are spread over tasks first, and neither is broadcast.
     """
     typed = edits.where(F.col("action").isin("add", "check")).select(normalize_name("package_name").alias("name"))
     asked = _listed(requests).select(F.explode("names").alias("name")).union(typed)
@@ -152,8 +153,10 @@ def unknown_name_suggestions(requests: DataFrame, edits: DataFrame, catalog: Dat
     unknown = asked.join(served, asked["name"] == served["served"], "left_anti")
     # A name longer than any served one by more than two characters has no neighbour.
     near = unknown.where(F.length("name") <= served.agg(F.max(F.length("served"))).scalar() + 2)
-    near = near.select("name", F.explode(_shortened(F.col("name"))).alias("part"))
-    pairs = near.join(served.select("served", F.explode(_shortened(F.col("served"))).alias("part")), "part")
+    tasks = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = near.repartition(tasks, "name").select("name", F.explode(_shortened(F.col("name"))).alias("part"))
+    parts = served.repartition(tasks, "served").select("served", F.explode(_shortened(F.col("served"))).alias("part"))
+    pairs = near.join(parts.hint("merge"), "part")
     pairs = pairs.select("name", "served").distinct().withColumn("distance", F.levenshtein("name", "served", 2))
     lists = pairs.where(F.col("distance") >= 0).groupBy("name", "distance").agg(
         F.array_sort(F.collect_list("served")).alias("suggestions")
