@@ -40,6 +40,22 @@ def test_a_load_writes_only_its_weeks(spark, root):
     assert got == {week: 2 if week == WEEKS[3] else 1 for week in WEEKS if week != WEEKS[4]}
 
 
+def test_ranges_follow_the_number_of_rows(spark, root, monkeypatch):
+    """A small load is one range, for which no sample is drawn; a large week still has several files, in name order."""
+    small = counts(spark, [("a", WEEKS[0], 1), ("b", WEEKS[0], 1)])
+    large = counts(spark, [(f"p{k:03}", WEEKS[1], 1) for k in range(900)])
+    ranges, original = [], type(small).repartitionByRange
+    monkeypatch.setattr(type(small), "repartitionByRange", lambda df, *args: ranges.append(args[0]) or original(df, *args))
+    week_tables.overwrite_weeks(small, root, WEEKS[:1])
+    assert ranges == [1]
+    monkeypatch.setattr(week_tables, "TASK_ROWS", 300)
+    week_tables.overwrite_weeks(large, root, WEEKS[1:2])
+    folder = f"{root}/{week_tables.current(spark, root).weeks[WEEKS[1].isoformat()]}/package_downloaded_week={WEEKS[1]}"
+    names = [spark.read.parquet(f"{folder}/{file}").toPandas()["package_name"].tolist()
+             for file in files.list_files(spark, folder) if file.endswith(".parquet")]
+    assert len(names) > 2 and sum(names, []) == [f"p{k:03}" for k in range(900)]
+
+
 @pytest.mark.parametrize("stop", ["list_dirs", "create_text"])
 def test_a_stopped_load_shows_the_old_table(spark, root, monkeypatch, stop):
     week_tables.overwrite_weeks(counts(spark, [("a", week, 1) for week in WEEKS]), root, WEEKS)

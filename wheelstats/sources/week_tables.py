@@ -28,6 +28,8 @@ from wheelstats.session import stored
 from wheelstats.sources import files
 
 WEEK = "package_downloaded_week"
+#: Rows that one task writes, about.
+TASK_ROWS = 250_000
 
 
 class Version(NamedTuple):
@@ -77,13 +79,16 @@ def replace(
 
     All rows must lie in such weeks, and weeks without rows end up empty. Rows
     are dealt out by ranges of week and package name, so a large week is written
-    by several tasks and its files follow one another by name. If two loads
-    finish at the same time, the second fails and changes nothing.
+    by several tasks and its files follow one another by name. Spark draws a sample
+    of the rows for each range, so there are only as many ranges as the rows need.
+    If two loads finish at the same time, the second fails and changes nothing.
     """
     spark = rows.sparkSession
     before, number = current(spark, root), _next_number(spark, root)
     load = f"load={uuid.uuid4().hex}"
-    ordered = stored(rows).repartitionByRange(partition, "package_name").sortWithinPartitions(partition, "package_name")
+    rows = stored(rows)
+    ranges = rows.count() // TASK_ROWS + 1
+    ordered = rows.repartitionByRange(ranges, partition, "package_name").sortWithinPartitions(partition, "package_name")
     ordered.write.partitionBy(partition).parquet(f"{root}/{load}")
     written = [name.split("=", 1)[1] for name in files.list_dirs(spark, f"{root}/{load}")]
     strays = [week for week in written if not replaced(dt.date.fromisoformat(week))]
