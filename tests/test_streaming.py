@@ -126,6 +126,26 @@ def test_every_mark_is_reported_once(spark, request, scale):
     assert all(row["reached_at"] in times[row["package_name"]] for row in found)
 
 
+def test_totals_are_kept_without_a_python_call_for_each_package(spark, sf001):
+    source, sink, ckpt = _dirs("src", "sink", "ckpt")
+    base.events(spark, sf001).limit(50).write.parquet(source)
+    query = milestone_stream.start_milestones(spark, source, sink, ckpt)
+    query.awaitTermination()
+    kinds = {state["operatorName"] for progress in query.recentProgress for state in progress["stateOperators"]}
+    assert kinds == {"stateStoreSave"}
+
+
+def test_a_stopped_batch_reports_its_marks_again(spark):
+    (sink,) = _dirs("sink")
+    totals = lambda *rows: spark.createDataFrame(
+        [(*row, dt.datetime(2024, 1, 1)) for row in rows], "package_name string, total bigint, reached_at timestamp")
+    milestone_stream.report(totals(("a", 12), ("b", 9)), 0, sink)
+    milestone_stream.report(totals(("a", 1000)), 1, sink)
+    milestone_stream.report(totals(("a", 1000), ("b", 10)), 1, sink)
+    found = milestone_stream.read_milestones(spark, sink).collect()
+    assert sorted(tuple(row)[:2] for row in found) == [("a", 10), ("a", 100), ("a", 1000), ("b", 10)]
+
+
 def test_marks_between_two_totals():
     assert milestone_stream.passed_marks(0, 9) == milestone_stream.passed_marks(10, 99) == []
     assert milestone_stream.passed_marks(9, 1000) == [10, 100, 1000]
